@@ -75,9 +75,7 @@ def fit_forest(
     psi = max(1, min(sample_size, n_rows))
     height_limit = max(1, math.ceil(math.log2(psi))) if psi > 1 else 1
     pool_share = min(1.0, 2.0 * n_trees * psi / max(n_rows, 1))
-    uniform = (F.xxhash64(F.lit(seed).cast("long"), F.col(row_id)) & F.lit(0x7FFFFFFFFFFFFFFF)).cast("double") / F.lit(
-        float(2**63)
-    )
+    uniform = F.pmod(F.xxhash64(F.lit(seed).cast("long"), F.col(row_id)), F.lit(1 << 53)).cast("double") / F.lit(float(1 << 53))
     pool = df.filter(uniform < F.lit(pool_share)).select(row_id, *features)
     trees = pool.select(F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))).alias("tree"), row_id, *features)
     w = Window.partitionBy("tree").orderBy("__h", row_id)
