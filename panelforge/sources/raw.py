@@ -191,3 +191,22 @@ def ingest_raw_records(spark: SparkSession, path: str) -> DataFrame:
     if "date" in frame.columns:
         frame = with_parsed_date(frame)
     return frame
+
+
+# A plain decimal number: optional sign, digits with an optional fraction, optional exponent.
+_PLAIN_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
+
+
+def coerce_number(c: str) -> "F.Column":
+    """Text to double when it is a plain decimal number; junk, ``nan`` or empty text gives NULL."""
+    col = F.col(c)
+    return F.when(col.rlike(_PLAIN_NUMBER), col.try_cast("double"))
+
+
+def coerce_types(df: DataFrame, numeric: list[str], text: list[str], row_id: str = "record_id") -> DataFrame:
+    """Text-typed raw columns as numbers and labels; a value that is not a number becomes NULL."""
+    return df.select(
+        row_id,
+        *[F.col(c).cast("string").alias(c) for c in text],
+        *[coerce_number(c).alias(c) for c in numeric],
+    )
