@@ -210,27 +210,19 @@ def lag_previous(
     return joined.select(*keep).unionByName(passed.select(*keep))
 
 
-def dense_keys(
-    df: DataFrame,
-    key_name: str,
-    order_cols: list[str],
-    bucket: Column,
-    broadcast_limit: int = 200_000,
-) -> DataFrame:
+def dense_keys(df: DataFrame, key_name: str, order_cols: list[str], bucket: Column) -> DataFrame:
     """Number rows 1 to N without gaps in ``order_cols`` order, without a single-task sort.
 
     ``bucket`` must be monotone in the order (a range of the first ordering column). Rows are
     counted per bucket, the small count table is prefix-summed, and each row's key is its
-    bucket offset plus its ``row_number`` inside the bucket. The count table is broadcast only
-    when the number of buckets is below ``broadcast_limit``; otherwise it is shuffle-joined.
+    bucket offset plus its ``row_number`` inside the bucket. The offsets table has one row per
+    bucket; adaptive execution broadcasts it once its real size is known, and the numbered
+    rows are already partitioned by bucket, so the join moves only the offsets.
     """
     base = df.withColumn("__bucket", bucket)
     counts = base.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__n"))
     w_all = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("__bucket", F.coalesce(F.sum("__n").over(w_all), F.lit(0)).alias("__offset"))
-    n_buckets = counts.count()
-    if n_buckets <= broadcast_limit:
-        offsets = F.broadcast(offsets)
     w_in = Window.partitionBy("__bucket").orderBy(*order_cols)
     numbered = base.withColumn("__pos", F.row_number().over(w_in))
     out = numbered.join(offsets, "__bucket").withColumn(key_name, (F.col("__offset") + F.col("__pos")).cast("long"))

@@ -30,14 +30,31 @@ DERBY_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
 _TS = f"TIMESTAMP '{DEFAULT_RUN_TS:%Y-%m-%d %H:%M:%S}'"
 
 
-def clean_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The cleaned epidemic panel, prevention panel and entity table."""
+def clean_inputs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The cleaned epidemic panel, prevention panel and entity table: the warehouse's staging layer.
+
+    The three tables are written once as Parquet under ``out_dir`` (a fresh job folder by
+    default) and read back, so every dimension, fact and check built on them starts from the
+    written copy instead of repeating the cleaning.
+    """
+    out_dir = out_dir or job_dir(spark, "clean_layer")
     raw = panels.raw(spark, data_dir)
-    return (
-        panels.clean_epidemic_frame(raw).clean(),
-        panels.clean_prevention_frame(raw).clean(),
-        panels.clean_locations_frame(raw).clean(),
-    )
+    frames = {
+        "Epidemic_Trend": panels.clean_epidemic_frame(raw),
+        "Prevention_Measures": panels.clean_prevention_frame(raw),
+        "Locations": panels.clean_locations_frame(raw),
+    }
+    out = []
+    for name, frame in frames.items():
+        path = os.path.join(out_dir, name)
+        frame.clean().write.mode("overwrite").parquet(path)
+        out.append(spark.read.parquet(path))
+    return out[0], out[1], out[2]
+
+
+def _staged(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def _keyed_rows(df: DataFrame) -> DataFrame:
@@ -47,10 +64,11 @@ def _keyed_rows(df: DataFrame) -> DataFrame:
 def build_star(
     spark: SparkSession, data_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS, log: RunLog | None = None
 ) -> dict[str, DataFrame]:
-    """Dimensions and enriched fact (lazy), with the fact's repaired-cell count column kept."""
-    epidemic, prevention, locations = clean_inputs(spark, data_dir)
-    day = warehouse.dim_time(epidemic, run_ts)
-    loc = warehouse.dim_location(locations, run_ts)
+    """Dimensions (written) and the enriched fact (lazy), with the fact's repaired-cell count kept."""
+    out_dir = job_dir(spark, "star")
+    epidemic, prevention, locations = clean_inputs(spark, data_dir, os.path.join(out_dir, "clean"))
+    day = _staged(spark, warehouse.dim_time(epidemic, run_ts), os.path.join(out_dir, "Dim_Time"))
+    loc = _staged(spark, warehouse.dim_location(locations, run_ts), os.path.join(out_dir, "Dim_Location_Context"))
     fact, _ = warehouse.fact_enriched(_keyed_rows(epidemic), _keyed_rows(prevention), loc, day, run_ts)
     return {"Dim_Time": day, "Dim_Location_Context": loc, "Fact_Daily_Trend": fact}
 
