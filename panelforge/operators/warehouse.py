@@ -152,9 +152,23 @@ def join_panels(left: DataFrame, right: DataFrame, keys: list[str], how: str = "
     return left.join(right_renamed, cond, how).drop(*[f"__r_{k}" for k in keys])
 
 
+def _side_by_side(epidemic: DataFrame, prevention: DataFrame | None, measures: list[str]) -> DataFrame:
+    """Epidemic rows with the prevention measures of the same (code, date) attached.
+
+    With ``prevention=None`` the epidemic rows already carry those measures (both panels were
+    cleaned in one pass), and no join is needed.
+    """
+    if prevention is None:
+        return epidemic
+    prev = prevention.select(F.col("iso_code").alias("__p_code"), F.col("date").alias("__p_date"), *measures)
+    return epidemic.join(
+        prev, (epidemic["iso_code"] == prev["__p_code"]) & (epidemic["date"] == prev["__p_date"]), "left"
+    ).drop("__p_code", "__p_date")
+
+
 def fact_enriched(
     epidemic: DataFrame,
-    prevention: DataFrame,
+    prevention: DataFrame | None,
     dim_loc: DataFrame,
     dim_day: DataFrame,
     run_ts: dt.datetime,
@@ -168,16 +182,7 @@ def fact_enriched(
     repaired values and the dimension's population; ``fact_sk`` is 1..N in (location, date)
     order.
     """
-    prev = prevention.select(
-        F.col("iso_code").alias("__p_code"),
-        F.col("date").alias("__p_date"),
-        "new_tests",
-        "people_vaccinated",
-        "stringency_index",
-    )
-    joined = epidemic.join(
-        prev, (epidemic["iso_code"] == prev["__p_code"]) & (epidemic["date"] == prev["__p_date"]), "left"
-    ).drop("__p_code", "__p_date")
+    joined = _side_by_side(epidemic, prevention, ["new_tests", "people_vaccinated", "stringency_index"])
     keyed = orphan_gate(lookup_keys(joined, dim_loc, dim_day), ["location_sk", "time_sk"], orphan_policy)
     cumulative = ["total_cases", "total_deaths", "people_vaccinated"]
     # after the key lookup each (location, date) is one row, so a location holds at most one row
@@ -220,17 +225,12 @@ def fact_enriched(
     return fact, F.col("__repairs")
 
 
-def fact_lenient(epidemic: DataFrame, prevention: DataFrame, dim_loc: DataFrame, dim_day: DataFrame) -> DataFrame:
+def fact_lenient(epidemic: DataFrame, prevention: DataFrame | None, dim_loc: DataFrame, dim_day: DataFrame) -> DataFrame:
     """First-cut fact: panels joined, keys resolved, unresolved rows dropped; measures copied.
 
     ``fact_sk`` numbers the kept rows 1..N in the epidemic row's ``record_id`` order.
     """
-    prev = prevention.select(
-        F.col("iso_code").alias("__p_code"), F.col("date").alias("__p_date"), "people_vaccinated", "stringency_index"
-    )
-    joined = epidemic.join(
-        prev, (epidemic["iso_code"] == prev["__p_code"]) & (epidemic["date"] == prev["__p_date"]), "left"
-    ).drop("__p_code", "__p_date")
+    joined = _side_by_side(epidemic, prevention, ["people_vaccinated", "stringency_index"])
     kept = orphan_gate(lookup_keys(joined, dim_loc, dim_day), ["location_sk", "time_sk"], "drop")
     keyed = scans.dense_keys(kept, "fact_sk", ["record_id"], scans.record_chunk("record_id", KEY_BUCKET_ROWS))
     return keyed.select(
@@ -246,21 +246,13 @@ def fact_lenient(epidemic: DataFrame, prevention: DataFrame, dim_loc: DataFrame,
     )
 
 
-def fact_zero_filled(epidemic: DataFrame, prevention: DataFrame, dim_loc: DataFrame, dim_day: DataFrame) -> DataFrame:
+def fact_zero_filled(epidemic: DataFrame, prevention: DataFrame | None, dim_loc: DataFrame, dim_day: DataFrame) -> DataFrame:
     """Integer fact of the reconciled panels; prevention measures zero-filled; fails on orphans.
 
-    ``epidemic`` must carry ``record_id`` (the first row's id of each key) for the key order.
+    ``epidemic`` must carry ``record_id`` (the first row's id of each key) for the key order;
+    with ``prevention=None`` it also carries the prevention measures.
     """
-    prev = prevention.select(
-        F.col("iso_code").alias("__p_code"),
-        F.col("date").alias("__p_date"),
-        "new_tests",
-        "people_vaccinated",
-        "stringency_index",
-    )
-    joined = epidemic.join(
-        prev, (epidemic["iso_code"] == prev["__p_code"]) & (epidemic["date"] == prev["__p_date"]), "left"
-    ).drop("__p_code", "__p_date")
+    joined = _side_by_side(epidemic, prevention, ["new_tests", "people_vaccinated", "stringency_index"])
     keyed = orphan_gate(lookup_keys(joined, dim_loc, dim_day), ["location_sk", "time_sk"], "fail")
     numbered = scans.dense_keys(keyed, "fact_sk", ["record_id"], scans.record_chunk("record_id", KEY_BUCKET_ROWS))
     return numbered.select(

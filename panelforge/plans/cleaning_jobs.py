@@ -335,12 +335,22 @@ def clean_reconciled_tables(spark: SparkSession, data_dir: str, out_dir: str | N
 
 
 def build_reconciled(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Script reconciliation of the epidemic table; all three reconciled tables are written."""
+    """Script reconciliation of the epidemic table; all three reconciled tables are written.
+
+    Both panels come out of one pass over the raw rows (``panels.reconciled_panels``); the
+    epidemic and prevention tables are written as projections of that staged copy.
+    """
     out_dir = out_dir or job_dir(spark, "build_reconciled")
     raw = panels.raw(spark, data_dir)
     _write_parquet(spark, panels.reconciled_locations(raw), os.path.join(out_dir, "Locations"))
-    _write_parquet(spark, panels.reconciled_prevention(raw), os.path.join(out_dir, "Prevention_Measures"))
-    return _write_parquet(spark, panels.reconciled_epidemic(raw), os.path.join(out_dir, "Epidemic_Trend"))
+    both = _write_parquet(spark, panels.reconciled_panels(raw), os.path.join(out_dir, "_panels"))
+    _write_parquet(
+        spark,
+        both.select("iso_code", "date", "people_vaccinated", "new_tests", "stringency_index"),
+        os.path.join(out_dir, "Prevention_Measures"),
+    )
+    epidemic = both.select("iso_code", "date", "new_cases", "total_cases", "new_deaths", "total_deaths")
+    return _write_parquet(spark, epidemic, os.path.join(out_dir, "Epidemic_Trend"))
 
 
 BUILD_RECONCILED_SQL = f"""

@@ -92,6 +92,29 @@ def clean_prevention_frame(records: DataFrame) -> AuditedFrame:
     )
 
 
+PANEL_COLUMNS = ["record_id", "iso_code", "date", *EPIDEMIC_MEASURES, "people_vaccinated", "new_tests", "stringency_index"]
+
+
+def clean_panels_frame(records: DataFrame) -> AuditedFrame:
+    """Both daily panels cleaned in one pass over the raw rows.
+
+    The epidemic and prevention presets touch disjoint columns and remove the same rows
+    (aggregates, then all but the first row per key), so one chain with the union of their
+    steps yields, column for column, the rows of both presets: one scan and one duplicate
+    grouping instead of two, and the two panels need no join to be put side by side.
+    """
+    return (
+        AuditedFrame.start(records.select(*PANEL_COLUMNS), "Daily_Panels")
+        .remove_aggregates()
+        .parse_dates()
+        .clip([*EPIDEMIC_MEASURES, "new_tests"], 0.0)
+        .forward_fill(["people_vaccinated"])
+        .zero_fill_leading(["people_vaccinated"])
+        .zero_impute([*FLOW_MEASURES, "new_tests"])
+        .deduplicate(["iso_code", "date"], "first")
+    )
+
+
 def clean_locations_frame(records: DataFrame) -> AuditedFrame:
     """Remove aggregates, then keep the first row per code."""
     return (
@@ -137,6 +160,29 @@ def reconciled_prevention(records: DataFrame) -> DataFrame:
     )
 
 
+def reconciled_panels(records: DataFrame) -> DataFrame:
+    """Both reconciled panels from one pass: the union of their steps on disjoint columns.
+
+    Columns: record_id (of the first row per key), iso_code, date, the four epidemic counts,
+    people_vaccinated and new_tests as whole numbers, stringency_index to 3 decimals.
+    """
+    carried = ["total_cases", "total_deaths", "people_vaccinated", "stringency_index"]
+    df = parsed(without_aggregates(records)).select(*PANEL_COLUMNS)
+    df = clip_values(df, [*EPIDEMIC_MEASURES, "new_tests"], 0.0)
+    df = zero_fill(df, [*FLOW_MEASURES, "new_tests"])
+    df = scans.forward_fill(df, carried, "iso_code", "record_id").drop(*[f"__filled_{c}" for c in carried])
+    df = zero_fill(df, carried)
+    first = scans.first_per_key(df, ["iso_code", "date"], "record_id")
+    counts = ["new_cases", "total_cases", "new_deaths", "total_deaths", "people_vaccinated", "new_tests"]
+    return first.select(
+        "record_id",
+        "iso_code",
+        "date",
+        *[F.rint(c).cast("long").alias(c) for c in counts],
+        round_half_even("stringency_index", 3).alias("stringency_index"),
+    )
+
+
 def reconciled_locations(records: DataFrame, keep_record_id: bool = False) -> DataFrame:
     """First row per code, then drop rows without code or name; population whole, NULL as 0."""
     first = locations_table(without_aggregates(records))

@@ -31,25 +31,21 @@ _TS = f"TIMESTAMP '{DEFAULT_RUN_TS:%Y-%m-%d %H:%M:%S}'"
 
 
 def clean_inputs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The cleaned epidemic panel, prevention panel and entity table: the warehouse's staging layer.
+    """The cleaned daily panels and entity table: the warehouse's staging layer.
 
-    The three tables are written once as Parquet under ``out_dir`` (a fresh job folder by
-    default) and read back, so every dimension, fact and check built on them starts from the
-    written copy instead of repeating the cleaning.
+    Both daily panels come out of one cleaning pass and are written once as a single Parquet
+    table under ``out_dir`` (a fresh job folder by default), the entity table beside it; every
+    dimension, fact and check built on them reads the written copy instead of repeating the
+    cleaning. The returned epidemic frame also carries the prevention measures of its row.
     """
     out_dir = out_dir or job_dir(spark, "clean_layer")
     raw = panels.raw(spark, data_dir)
-    frames = {
-        "Epidemic_Trend": panels.clean_epidemic_frame(raw),
-        "Prevention_Measures": panels.clean_prevention_frame(raw),
-        "Locations": panels.clean_locations_frame(raw),
-    }
-    out = []
-    for name, frame in frames.items():
-        path = os.path.join(out_dir, name)
-        frame.clean().write.mode("overwrite").parquet(path)
-        out.append(spark.read.parquet(path))
-    return out[0], out[1], out[2]
+    panel_path = os.path.join(out_dir, "Daily_Panels")
+    panels.clean_panels_frame(raw).clean().write.mode("overwrite").parquet(panel_path)
+    loc_path = os.path.join(out_dir, "Locations")
+    panels.clean_locations_frame(raw).clean().write.mode("overwrite").parquet(loc_path)
+    both = spark.read.parquet(panel_path)
+    return both, both.select(*panels.PREVENTION_COLUMNS), spark.read.parquet(loc_path)
 
 
 def _staged(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
@@ -69,7 +65,7 @@ def build_star(
     epidemic, prevention, locations = clean_inputs(spark, data_dir, os.path.join(out_dir, "clean"))
     day = _staged(spark, warehouse.dim_time(epidemic, run_ts), os.path.join(out_dir, "Dim_Time"))
     loc = _staged(spark, warehouse.dim_location(locations, run_ts), os.path.join(out_dir, "Dim_Location_Context"))
-    fact, _ = warehouse.fact_enriched(_keyed_rows(epidemic), _keyed_rows(prevention), loc, day, run_ts)
+    fact, _ = warehouse.fact_enriched(_keyed_rows(epidemic), None, loc, day, run_ts)
     return {"Dim_Time": day, "Dim_Location_Context": loc, "Fact_Daily_Trend": fact}
 
 
@@ -165,7 +161,7 @@ def model_first_fact(spark: SparkSession, data_dir: str, out_dir: str | None = N
     measures = read_measure_catalog(spark, data_dir).filter("in_fact")
     levels.write.mode("overwrite").json(os.path.join(out_dir, "star_spec", "levels"))
     measures.write.mode("overwrite").json(os.path.join(out_dir, "star_spec", "measures"))
-    return warehouse.fact_lenient(epidemic, prevention, loc, day)
+    return warehouse.fact_lenient(epidemic, None, loc, day)
 
 
 MODEL_FIRST_FACT_SQL = f"""
@@ -181,17 +177,23 @@ def _loadable_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.filter(F.col("iso_code").isNotNull() & parse_iso_date("date").isNotNull())
 
 
-def zero_filled_star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The script's reconciled tables and star: three reconciled tables, two dimensions, the fact."""
+def zero_filled_star(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> dict[str, DataFrame]:
+    """The script's reconciled tables and star: three reconciled tables, two dimensions, the fact.
+
+    Both reconciled panels come out of one pass and are written once (with the entity table)
+    under ``out_dir``; the star is built from the written copies.
+    """
+    out_dir = out_dir or job_dir(spark, "reconciled_layer")
     raw = _loadable_raw(spark, data_dir)
-    epidemic = panels.reconciled_epidemic(raw, keep_record_id=True)
-    prevention = panels.reconciled_prevention(raw)
-    locations = panels.reconciled_locations(raw, keep_record_id=True)
+    both = _staged(spark, panels.reconciled_panels(raw), os.path.join(out_dir, "Daily_Panels"))
+    locations = _staged(spark, panels.reconciled_locations(raw, keep_record_id=True), os.path.join(out_dir, "Locations"))
+    epidemic = both.select("record_id", "iso_code", "date", "new_cases", "total_cases", "new_deaths", "total_deaths")
+    prevention = both.select("iso_code", "date", "people_vaccinated", "new_tests", "stringency_index")
     day = warehouse.dim_time(epidemic, None)
     loc = warehouse.dim_location(
         locations.withColumn("population", F.col("population").cast("double")), None, key_type="long"
     ).withColumn("population", F.col("population").cast("long"))
-    fact = warehouse.fact_zero_filled(epidemic, prevention, loc, day.select(F.col("time_sk").cast("long"), "date"))
+    fact = warehouse.fact_zero_filled(both, None, loc, day.select(F.col("time_sk").cast("long"), "date"))
     dim_day = day.select(
         F.col("time_sk").cast("long"),
         F.date_format("date", "yyyy-MM-dd").alias("date"),
@@ -379,13 +381,8 @@ def star_from_spec(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     levels = read_hierarchy_levels(spark, data_dir).collect()
     catalog = read_measure_catalog(spark, data_dir).filter(F.col("in_fact") & (F.col("source_table") != "derived"))
     measures = [r["measure"] for r in catalog.select("measure").collect()]
-    epidemic, prevention, locations = clean_inputs(spark, data_dir)
-    prev = prevention.select(
-        F.col("iso_code").alias("__c"), F.col("date").alias("__d"), *[m for m in measures if m in prevention.columns]
-    )
-    panel = _keyed_rows(epidemic).join(
-        prev, (F.col("iso_code") == F.col("__c")) & (F.col("date") == F.col("__d")), "left"
-    ).drop("__c", "__d")
+    epidemic, _, locations = clean_inputs(spark, data_dir)
+    panel = _keyed_rows(epidemic)
     hierarchies: dict[str, list] = {}
     for r in levels:
         hierarchies.setdefault(r["hierarchy"], []).append(r)
