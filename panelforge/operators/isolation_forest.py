@@ -1,8 +1,9 @@
 """Isolation forest (Liu, Ting and Zhou, ICDM 2008) as a distributed Spark job.
 
-1. Sampling: each tree draws up to ``sample_size`` rows without replacement. A seeded hash of
-   the row id first keeps a uniform pool of about ``2 * trees * sample_size`` rows; each tree
-   then takes the rows with the smallest per-tree hash from that pool. Only the pool moves.
+1. Sampling: each tree draws up to ``sample_size`` rows without replacement: the rows with the
+   smallest seeded hash of (tree, row id), which is a uniform sample independent per tree. A
+   hash threshold fused into the scan keeps about three times ``sample_size`` candidates per
+   tree, so only those move; a tree left with too few candidates raises the threshold.
 2. Fitting: trees are grown in parallel, one ``applyInPandas`` group per tree, each returning
    its nodes as rows. The forest has at most ``trees * (2 * sample_size - 1)`` nodes, a bound
    fixed by the parameters, so it is the one thing collected and shipped to every executor.
@@ -26,6 +27,18 @@ _EULER = 0.5772156649015329
 _NODE_SCHEMA = "tree int, node int, feature int, threshold double, left int, right int, size int"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over the cluster when the input has fewer partitions than cores.
+
+    Scoring is Python work per row, so an input read as one large split would otherwise run
+    in one task; inputs already split at least as finely as the cluster are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def average_path(n: int) -> float:
     """c(n): the mean path length of an unsuccessful search in a binary search tree of n items."""
     if n <= 1:
@@ -62,6 +75,12 @@ def _grow(points: np.ndarray, rng: np.random.Generator, height_limit: int) -> li
     return [tuple(n) for n in nodes]
 
 
+def _unit_hash(seed: int, *cols) -> "F.Column":
+    """A seeded hash of the columns as a uniform number in [0, 1)."""
+    h = F.xxhash64(F.lit(seed).cast("long"), *cols)
+    return F.pmod(h, F.lit(1 << 53)).cast("double") / F.lit(float(1 << 53))
+
+
 def fit_forest(
     df: DataFrame,
     features: list[str],
@@ -74,17 +93,22 @@ def fit_forest(
     """Grow the forest on Spark; one row per node (tree, node, feature, threshold, left, right, size)."""
     psi = max(1, min(sample_size, n_rows))
     height_limit = max(1, math.ceil(math.log2(psi))) if psi > 1 else 1
-    pool_share = min(1.0, 2.0 * n_trees * psi / max(n_rows, 1))
-    uniform = F.pmod(F.xxhash64(F.lit(seed).cast("long"), F.col(row_id)), F.lit(1 << 53)).cast("double") / F.lit(float(1 << 53))
-    pool = df.filter(uniform < F.lit(pool_share)).select(row_id, *features)
-    trees = pool.select(F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))).alias("tree"), row_id, *features)
-    w = Window.partitionBy("tree").orderBy("__h", row_id)
-    drawn = (
-        trees.withColumn("__h", F.xxhash64(F.lit(seed).cast("long"), F.col("tree"), F.col(row_id)))
-        .withColumn("__rank", F.row_number().over(w))
-        .filter(F.col("__rank") <= psi)
-        .select("tree", *features)
-    )
+    share = min(1.0, 3.0 * psi / max(n_rows, 1))
+    while True:
+        trees = df.select(F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))).alias("tree"), row_id, *features)
+        ranked = trees.withColumn("__u", _unit_hash(seed, F.col("tree"), F.col(row_id)))
+        if share >= 1.0:
+            candidates = ranked
+            break
+        # about 3 x psi candidates per tree; keep them while checking every tree has psi of them
+        candidates = ranked.filter(F.col("__u") < F.lit(share)).persist()
+        per_tree = {r["tree"]: r["count"] for r in candidates.groupBy("tree").count().collect()}
+        if len(per_tree) == n_trees and min(per_tree.values()) >= psi:
+            break
+        candidates.unpersist()
+        share = min(1.0, share * 2.0)
+    w = Window.partitionBy("tree").orderBy("__u", row_id)
+    drawn = candidates.withColumn("__rank", F.row_number().over(w)).filter(F.col("__rank") <= psi).select("tree", *features)
 
     def grow(pdf: pd.DataFrame) -> pd.DataFrame:
         tree = int(pdf["tree"].iloc[0])
@@ -98,46 +122,46 @@ def fit_forest(
 
 
 def score_rows(df: DataFrame, forest_nodes: list, features: list[str], row_id: str, psi: int) -> DataFrame:
-    """Anomaly score of every row of ``df`` against a collected forest (shipped in the closure)."""
-    by_tree: dict[int, list] = {}
-    for r in forest_nodes:
-        by_tree.setdefault(r["tree"], []).append(r)
-    packed = []
-    for tree in sorted(by_tree):
-        rows = sorted(by_tree[tree], key=lambda r: r["node"])
-        packed.append(
-            (
-                np.array([r["feature"] for r in rows], dtype=np.int64),
-                np.array([r["threshold"] for r in rows], dtype=np.float64),
-                np.array([r["left"] for r in rows], dtype=np.int64),
-                np.array([r["right"] for r in rows], dtype=np.int64),
-                np.array([average_path(r["size"]) for r in rows], dtype=np.float64),
-            )
-        )
+    """Anomaly score of every row of ``df`` against a collected forest (shipped in the closure).
+
+    All trees are packed into flat node arrays with per-tree offsets, and every batch of rows
+    walks all trees at once: one NumPy step per tree level, not per tree.
+    """
+    rows = sorted(forest_nodes, key=lambda r: (r["tree"], r["node"]))
+    trees = sorted({r["tree"] for r in rows})
+    offset = {}
+    for i, r in enumerate(rows):
+        offset.setdefault(r["tree"], i)
+    roots = np.array([offset[t] for t in trees], dtype=np.int64)
+    feat = np.array([r["feature"] for r in rows], dtype=np.int64)
+    thr = np.array([r["threshold"] for r in rows], dtype=np.float64)
+    left = np.array([offset[r["tree"]] + r["left"] if r["left"] >= 0 else -1 for r in rows], dtype=np.int64)
+    right = np.array([offset[r["tree"]] + r["right"] if r["right"] >= 0 else -1 for r in rows], dtype=np.int64)
+    leaf_adj = np.array([average_path(r["size"]) for r in rows], dtype=np.float64)
     norm = average_path(psi) or 1.0
+    n_trees = max(len(trees), 1)
 
     def score(batches):
         for pdf in batches:
             x = pdf[features].to_numpy(dtype="float64")
-            total = np.zeros(len(pdf))
-            for feat, thr, left, right, leaf_adj in packed:
-                node = np.zeros(len(pdf), dtype=np.int64)
-                depth = np.zeros(len(pdf))
+            node = np.broadcast_to(roots, (len(pdf), len(roots))).copy()
+            depth = np.zeros(node.shape)
+            rows_idx = np.arange(len(pdf))[:, None]
+            active = feat[node] >= 0
+            while active.any():
+                f = np.where(active, feat[node], 0)
+                go_left = x[rows_idx, f] < thr[node]
+                nxt = np.where(go_left, left[node], right[node])
+                node = np.where(active, nxt, node)
+                depth += active
                 active = feat[node] >= 0
-                while active.any():
-                    f = feat[node[active]]
-                    go_left = x[active, f] < thr[node[active]]
-                    node[active] = np.where(go_left, left[node[active]], right[node[active]])
-                    depth[active] += 1.0
-                    active = feat[node] >= 0
-                total += depth + leaf_adj[node]
-            mean_path = total / max(len(packed), 1)
+            mean_path = (depth + leaf_adj[node]).sum(axis=1) / n_trees
             yield pd.DataFrame({row_id: pdf[row_id].to_numpy(), "anomaly_score": np.power(2.0, -mean_path / norm)})
 
     return df.select(row_id, *features).mapInPandas(score, f"{row_id} long, anomaly_score double")
 
 
-def kth_largest(df: DataFrame, column: str, k: int, n: int, accuracy: int = 100_000) -> float:
+def kth_largest(df: DataFrame, column: str, k: int, n: int, accuracy: int = 10_000) -> float:
     """The exact k-th largest value of ``column`` (1-based), without sorting the whole column.
 
     Approximate quantiles give a bracket around the target rank; the rows above the bracket
@@ -174,7 +198,7 @@ def isolation_forest(
     seed: int = 42,
 ) -> DataFrame:
     """Rows of ``df`` (complete in ``features``) with ``anomaly_score`` and ``is_outlier``."""
-    complete = df.filter(" AND ".join(f"`{c}` IS NOT NULL" for c in features)).select(row_id, *features)
+    complete = spread(df.filter(" AND ".join(f"`{c}` IS NOT NULL" for c in features)).select(row_id, *features))
     n = complete.count()
     if n == 0:
         return complete.select(row_id, F.lit(None).cast("double").alias("anomaly_score"), F.lit(False).alias("is_outlier"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from panelforge.functions import is_aggregate, parse_iso_date, round_half_even
 from panelforge.operators import scans
 from panelforge.operators.cleaning import AuditedFrame, clip_values, zero_fill
+from panelforge.operators.isolation_forest import spread
 from panelforge.sources.raw import (
     EPIDEMIC_MEASURES,
     LOCATION_COLUMNS,
@@ -29,8 +30,8 @@ TOTAL_MEASURES = ["total_cases", "total_deaths"]
 
 
 def raw(spark: SparkSession, data_dir: str, nan_null: bool = True) -> DataFrame:
-    """The raw panel with NaN read as NULL (date still text)."""
-    df = read_daily_records(spark, data_dir)
+    """The raw panel with NaN read as NULL (date still text), spread over the cluster's cores."""
+    df = spread(read_daily_records(spark, data_dir))
     return nan_as_null(df) if nan_null else df
 
 
