@@ -307,3 +307,63 @@ def dq_compare_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dimension-by-table matrix of the two scorecards; a dimension a table did not score is NULL."""
     cards, _ = quality_scorecards(spark, data_dir)
     return quality.compare_tables(cards, ["Locations", "Epidemic_Trend"], ["locations_score", "epidemic_score"])
+
+
+_LOCATION_ROWS_SQL = f"""
+SELECT iso_code, continent, location, population, population_density, median_age, gdp_per_capita,
+       hospital_beds_per_thousand, human_development_index FROM (
+  SELECT iso_code, continent, location, {nn('population')} AS population, {nn('population_density')} AS population_density,
+         {nn('median_age')} AS median_age, {nn('gdp_per_capita')} AS gdp_per_capita,
+         {nn('hospital_beds_per_thousand')} AS hospital_beds_per_thousand,
+         {nn('human_development_index')} AS human_development_index,
+         row_number() OVER (PARTITION BY iso_code ORDER BY record_id) AS rn FROM daily_records) x WHERE rn = 1
+"""
+
+_LOCATION_SCORES_SQL = f"""
+SELECT 'Locations' AS table_name, * FROM (
+  SELECT 'Completeness' AS dimension, {_r4("1 - nulls / (n * 9.0)")} AS score, CAST(nulls AS BIGINT) AS issues FROM (
+    SELECT count(*) AS n, count(*) * 9 - count(iso_code) - count(continent) - count(location) - count(population)
+           - count(population_density) - count(median_age) - count(gdp_per_capita) - count(hospital_beds_per_thousand)
+           - count(human_development_index) AS nulls FROM l) c
+  UNION ALL
+  SELECT 'Uniqueness', {_r4("1 - coalesce(sum(k) FILTER (WHERE k > 1), 0) / sum(k)")}, CAST(coalesce(sum(k) FILTER (WHERE k > 1), 0) AS BIGINT)
+  FROM (SELECT count(*) AS k FROM l GROUP BY iso_code) u
+  UNION ALL
+  SELECT 'Validity', {_r4("1 - count(*) FILTER (WHERE NOT ok) / count(*)")}, CAST(count(*) FILTER (WHERE NOT ok) AS BIGINT) FROM (
+    SELECT coalesce({NATIONAL_CODE} OR starts_with(iso_code, 'AGG_'), false)
+           AND coalesce(continent IN ('Africa', 'Asia', 'Europe', 'North America', 'South America', 'Oceania'), false)
+           AND coalesce(population > 0, false) AND coalesce(gdp_per_capita > 0, true)
+           AND coalesce(hospital_beds_per_thousand BETWEEN 0 AND 30, true) AS ok FROM l) v
+  UNION ALL
+  SELECT 'Consistency', {_r4("1 - count(*) FILTER (WHERE NOT ok) / count(*)")}, CAST(count(*) FILTER (WHERE NOT ok) AS BIGINT) FROM (
+    SELECT ((iso_code IS NULL) = (location IS NULL)) AND NOT (coalesce({NATIONAL_CODE}, false) AND continent IS NULL) AS ok FROM l) c2
+) s
+"""
+
+_EPIDEMIC_REPORT_SCORES_SQL = f"""
+SELECT 'Epidemic_Trend' AS table_name, * FROM (
+  SELECT 'Completeness' AS dimension, score, issues FROM ({DQ_COMPLETENESS_SQL}) c
+  UNION ALL SELECT 'Uniqueness', score, issues FROM ({DQ_UNIQUENESS_SQL}) u
+  UNION ALL SELECT 'Validity', score, issues FROM ({DQ_VALIDITY_SQL}) v
+  UNION ALL SELECT 'Consistency', score, issues FROM ({DQ_CONSISTENCY_SQL}) c2
+  UNION ALL SELECT 'Timeliness', score, issues FROM ({DQ_TIMELINESS_SQL.replace("2024-06-30", "2025-06-30")}) t
+) s
+"""
+
+_REPORT_CARDS_SQL = f"""
+WITH l AS ({_LOCATION_ROWS_SQL}),
+cards AS (SELECT * FROM ({_LOCATION_SCORES_SQL}) a UNION ALL SELECT * FROM ({_EPIDEMIC_REPORT_SCORES_SQL}) b),
+withall AS (SELECT * FROM cards UNION ALL
+            SELECT table_name, 'Overall', {_r4("avg(score)")}, CAST(NULL AS BIGINT) FROM cards GROUP BY table_name)
+SELECT table_name, dimension, score, issues,
+       CASE WHEN score >= 0.95 THEN 'on_target' WHEN score >= 0.80 THEN 'warning' ELSE 'failing' END AS band
+FROM withall
+"""
+
+QUALITY_SCORECARD_REPORT_SQL = _REPORT_CARDS_SQL
+
+DQ_COMPARE_TABLES_SQL = f"""
+SELECT dimension, max(score) FILTER (WHERE table_name = 'Locations') AS locations_score,
+       max(score) FILTER (WHERE table_name = 'Epidemic_Trend') AS epidemic_score
+FROM ({_REPORT_CARDS_SQL}) r GROUP BY dimension
+"""

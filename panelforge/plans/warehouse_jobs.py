@@ -219,6 +219,48 @@ def fact_zero_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     return zero_filled_star(spark, data_dir)["Fact_Daily_Trend"]
 
 
+_RECONCILED_PANELS_SQL = f"""
+WITH r AS (SELECT record_id, iso_code, {PARSED_DATE} AS date,
+                  CASE WHEN coalesce({nn('new_cases')}, 0) < 0 THEN 0.0 ELSE coalesce({nn('new_cases')}, 0.0) END AS nc,
+                  CASE WHEN {nn('total_cases')} < 0 THEN 0.0 ELSE {nn('total_cases')} END AS tc,
+                  CASE WHEN coalesce({nn('new_deaths')}, 0) < 0 THEN 0.0 ELSE coalesce({nn('new_deaths')}, 0.0) END AS nd,
+                  CASE WHEN {nn('total_deaths')} < 0 THEN 0.0 ELSE {nn('total_deaths')} END AS td,
+                  coalesce(CASE WHEN {nn('new_tests')} < 0 THEN 0.0 ELSE {nn('new_tests')} END, 0.0) AS nt,
+                  {nn('people_vaccinated')} AS pv, {nn('stringency_index')} AS si
+           FROM daily_records WHERE {NOT_AGGREGATE} AND iso_code IS NOT NULL AND {PARSED_DATE} IS NOT NULL),
+f AS (SELECT record_id, iso_code, date, nc, nd, nt,
+             coalesce(coalesce(tc, last_value(tc IGNORE NULLS) OVER w), 0.0) AS tc,
+             coalesce(coalesce(td, last_value(td IGNORE NULLS) OVER w), 0.0) AS td,
+             coalesce(coalesce(pv, last_value(pv IGNORE NULLS) OVER w), 0.0) AS pv,
+             coalesce(coalesce(si, last_value(si IGNORE NULLS) OVER w), 0.0) AS si
+      FROM r WINDOW w AS (PARTITION BY iso_code ORDER BY record_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+k AS (SELECT *, row_number() OVER (PARTITION BY iso_code, date ORDER BY record_id) AS rn FROM f)
+SELECT * FROM k WHERE rn = 1
+"""
+
+_RECONCILED_LOCATIONS_SQL = f"""
+SELECT record_id, iso_code FROM (
+  SELECT record_id, iso_code, location, row_number() OVER (PARTITION BY iso_code ORDER BY record_id) AS rn
+  FROM daily_records WHERE {NOT_AGGREGATE} AND iso_code IS NOT NULL AND {PARSED_DATE} IS NOT NULL) x
+WHERE rn = 1 AND location IS NOT NULL
+"""
+
+FACT_ZERO_FILLED_SQL = f"""
+WITH p AS ({_RECONCILED_PANELS_SQL}),
+l AS (SELECT iso_code, row_number() OVER (ORDER BY record_id) AS location_sk FROM ({_RECONCILED_LOCATIONS_SQL}) x),
+b AS (SELECT min(date) AS lo FROM p)
+SELECT CAST(row_number() OVER (ORDER BY p.record_id) AS BIGINT) AS fact_sk, CAST(l.location_sk AS BIGINT) AS location_sk,
+       CAST(p.date - b.lo + 1 AS BIGINT) AS time_sk,
+       CAST(round_even(nc, 0) AS BIGINT) AS new_cases, CAST(round_even(tc, 0) AS BIGINT) AS total_cases,
+       CAST(round_even(nd, 0) AS BIGINT) AS new_deaths, CAST(round_even(td, 0) AS BIGINT) AS total_deaths,
+       CAST(round_even(nt, 0) AS BIGINT) AS new_tests, round_even(round_even(si * 1000, 0) / 1000 * 1000, 0) / 1000 AS stringency_index,
+       CAST(round_even(pv, 0) AS BIGINT) AS people_vaccinated
+FROM p JOIN l ON p.iso_code = l.iso_code, b
+"""
+
+SINK_JDBC_SQL = FACT_ZERO_FILLED_SQL
+
+
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows joined to both dimensions: code, continent, date and year with cases."""
     star = build_star(spark, data_dir)
