@@ -64,12 +64,16 @@ class AuditedFrame:
     table_name: str = "table"
     row_id: str = "record_id"
     steps: tuple[str, ...] = field(default_factory=tuple)
+    audited: bool = True
 
     @staticmethod
-    def start(df: DataFrame, table_name: str = "table", row_id: str = "record_id") -> "AuditedFrame":
+    def start(df: DataFrame, table_name: str = "table", row_id: str = "record_id", audited: bool = True) -> "AuditedFrame":
+        """Begin a chain. With ``audited=False`` the same steps run without records: removals
+        filter rows out and deduplication keeps the first row per key with one map-side
+        combined aggregate, for callers that only need the clean table."""
         empty = F.array().cast(T.ArrayType(AUDIT_ENTRY))
         annotated = df.withColumns({"_audit": empty, "_removed_by": F.lit(None).cast("string")})
-        return AuditedFrame(annotated, table_name, row_id, ())
+        return AuditedFrame(annotated, table_name, row_id, (), audited)
 
     @property
     def data_columns(self) -> list[str]:
@@ -80,9 +84,11 @@ class AuditedFrame:
         return F.col("_removed_by").isNull()
 
     def _with(self, df: DataFrame, step: str) -> "AuditedFrame":
-        return AuditedFrame(df, self.table_name, self.row_id, self.steps + (step,))
+        return AuditedFrame(df, self.table_name, self.row_id, self.steps + (step,), self.audited)
 
     def _append(self, entries: list[Column]) -> Column:
+        if not self.audited:
+            return F.col("_audit")
         return F.concat(F.col("_audit"), F.array_compact(F.array(*entries)))
 
     # -- row removals -------------------------------------------------------------------
@@ -90,6 +96,8 @@ class AuditedFrame:
     def remove_aggregates(self, code_col: str = "iso_code", prefix: str = AGGREGATE_PREFIX) -> "AuditedFrame":
         """Remove rows whose code starts with the aggregate prefix; NULL codes stay."""
         step = "remove_aggregates"
+        if not self.audited:
+            return self._with(self.df.filter(~is_aggregate(code_col, prefix)), step)
         hit = self.active & is_aggregate(code_col, prefix)
         entry = F.when(hit, _entry(step, code_col, F.col(code_col), F.lit(REMOVED_MARKER)))
         df = self.df.withColumns(
@@ -108,6 +116,9 @@ class AuditedFrame:
         causes no skewed join.
         """
         step = "deduplicate"
+        if not self.audited:
+            kept = scans.first_per_key(self.df.filter(self.active), keys, self.row_id, keep)
+            return self._with(kept, step)
         winners = scans.winner_ids(self.df.filter(self.active), keys, self.row_id, keep)
         marked = self.df.join(winners, self.df[self.row_id] == winners["__winner"], "left")
         dropped = self.active & F.col("__winner").isNull()

@@ -96,7 +96,7 @@ def clean_prevention_frame(records: DataFrame) -> AuditedFrame:
 PANEL_COLUMNS = ["record_id", "iso_code", "date", *EPIDEMIC_MEASURES, "people_vaccinated", "new_tests", "stringency_index"]
 
 
-def clean_panels_frame(records: DataFrame) -> AuditedFrame:
+def clean_panels_frame(records: DataFrame, audited: bool = True) -> AuditedFrame:
     """Both daily panels cleaned in one pass over the raw rows.
 
     The epidemic and prevention presets touch disjoint columns and remove the same rows
@@ -105,7 +105,7 @@ def clean_panels_frame(records: DataFrame) -> AuditedFrame:
     grouping instead of two, and the two panels need no join to be put side by side.
     """
     return (
-        AuditedFrame.start(records.select(*PANEL_COLUMNS), "Daily_Panels")
+        AuditedFrame.start(records.select(*PANEL_COLUMNS), "Daily_Panels", audited=audited)
         .remove_aggregates()
         .parse_dates()
         .clip([*EPIDEMIC_MEASURES, "new_tests"], 0.0)
@@ -116,10 +116,10 @@ def clean_panels_frame(records: DataFrame) -> AuditedFrame:
     )
 
 
-def clean_locations_frame(records: DataFrame) -> AuditedFrame:
+def clean_locations_frame(records: DataFrame, audited: bool = True) -> AuditedFrame:
     """Remove aggregates, then keep the first row per code."""
     return (
-        AuditedFrame.start(records.select(*LOCATION_TABLE_COLUMNS), "Locations")
+        AuditedFrame.start(records.select(*LOCATION_TABLE_COLUMNS), "Locations", audited=audited)
         .remove_aggregates()
         .deduplicate(["iso_code"], "first")
     )

@@ -41,9 +41,9 @@ def clean_inputs(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     out_dir = out_dir or job_dir(spark, "clean_layer")
     raw = panels.raw(spark, data_dir)
     panel_path = os.path.join(out_dir, "Daily_Panels")
-    panels.clean_panels_frame(raw).clean().write.mode("overwrite").parquet(panel_path)
+    panels.clean_panels_frame(raw, audited=False).clean().write.mode("overwrite").parquet(panel_path)
     loc_path = os.path.join(out_dir, "Locations")
-    panels.clean_locations_frame(raw).clean().write.mode("overwrite").parquet(loc_path)
+    panels.clean_locations_frame(raw, audited=False).clean().write.mode("overwrite").parquet(loc_path)
     both = spark.read.parquet(panel_path)
     return both, both.select(*panels.PREVENTION_COLUMNS), spark.read.parquet(loc_path)
 
