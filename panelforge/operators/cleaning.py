@@ -70,8 +70,14 @@ class AuditedFrame:
     def start(df: DataFrame, table_name: str = "table", row_id: str = "record_id", audited: bool = True) -> "AuditedFrame":
         """Begin a chain. With ``audited=False`` the same steps run without records: removals
         filter rows out and deduplication keeps the first row per key with one map-side
-        combined aggregate, for callers that only need the clean table."""
+        combined aggregate, for callers that only need the clean table.
+
+        Building audit records is per-row work, so an audited chain spreads an input that
+        arrives in fewer partitions than the cluster has cores.
+        """
         empty = F.array().cast(T.ArrayType(AUDIT_ENTRY))
+        if audited:
+            df = scans.spread(df, row_id)
         annotated = df.withColumns({"_audit": empty, "_removed_by": F.lit(None).cast("string")})
         return AuditedFrame(annotated, table_name, row_id, (), audited)
 

@@ -23,22 +23,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from panelforge.operators.scans import spread
+
 _EULER = 0.5772156649015329
 _NODE_SCHEMA = "tree int, node int, feature int, threshold double, left int, right int, size int"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over the cluster when the input has fewer partitions than cores.
-
-    Scoring is Python work per row, so an input read as one large split would otherwise run
-    in one task; inputs already split at least as finely as the cluster are left as they are.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def average_path(n: int) -> float:
     """c(n): the mean path length of an unsuccessful search in a binary search tree of n items."""
     if n <= 1:
@@ -198,7 +188,7 @@ def isolation_forest(
     seed: int = 42,
 ) -> DataFrame:
     """Rows of ``df`` (complete in ``features``) with ``anomaly_score`` and ``is_outlier``."""
-    complete = spread(df.filter(" AND ".join(f"`{c}` IS NOT NULL" for c in features)).select(row_id, *features))
+    complete = spread(df.filter(" AND ".join(f"`{c}` IS NOT NULL" for c in features)).select(row_id, *features), row_id)
     n = complete.count()
     if n == 0:
         return complete.select(row_id, F.lit(None).cast("double").alias("anomaly_score"), F.lit(False).alias("is_outlier"))

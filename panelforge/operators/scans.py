@@ -227,3 +227,16 @@ def dense_keys(df: DataFrame, key_name: str, order_cols: list[str], bucket: Colu
     numbered = base.withColumn("__pos", F.row_number().over(w_in))
     out = numbered.join(offsets, "__bucket").withColumn(key_name, (F.col("__offset") + F.col("__pos")).cast("long"))
     return out.drop("__bucket", "__pos", "__offset")
+
+
+def spread(df: DataFrame, key: str = "record_id") -> DataFrame:
+    """Hash the rows over the cluster's cores when the input has fewer partitions than cores.
+
+    An input read as one large split would otherwise run all its per-row work in one task;
+    inputs already split at least as finely as the cluster are left as they are. Hashing a
+    unique key keeps the placement deterministic, so a retried task sees the same rows.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, key)
+    return df
