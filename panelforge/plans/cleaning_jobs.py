@@ -271,6 +271,16 @@ def audit_replay_check(spark: SparkSession, data_dir: str, out_dir: str | None =
     return replay_audit(raw, audit, clean)
 
 
+def cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per audited preset: rows in, rows out, steps run and audit records, one aggregate each."""
+    raw = panels.raw(spark, data_dir)
+    frames = [panels.clean_locations_frame(raw), panels.clean_epidemic_frame(raw), panels.clean_prevention_frame(raw)]
+    out = frames[0].summary()
+    for frame in frames[1:]:
+        out = out.unionByName(frame.summary())
+    return out
+
+
 # -- before/after job ---------------------------------------------------------------------------
 
 _QUICK_KEYS = {"Locations": ["iso_code"], "Epidemic_Trend": ["iso_code", "date"], "Prevention_Measures": ["iso_code", "date"]}

@@ -452,16 +452,14 @@ def star_from_spec(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 # -- loads ---------------------------------------------------------------------------------
 
 
-def write_star(
-    spark: SparkSession, star: dict[str, DataFrame], out_dir: str, log: RunLog, tables: list[str] | None = None
-) -> dict[str, int]:
+def write_star(spark: SparkSession, star: dict, out_dir: str, log: RunLog, tables: list[str] | None = None) -> dict[str, int]:
     """Verify the fact's keys against the dimensions, then write the star tables as headed CSV.
 
     The distinct fact keys missing from each dimension must number zero before anything is
     written. Each table is written by one overwrite, so a rerun replaces it whole.
     """
     fact = star["Fact_Daily_Trend"]
-    with log.step("verify_keys", "check") as info:
+    with log.step("verify_keys", "check", rows_in=star.get("__rows", {}).get("Fact_Daily_Trend")) as info:
         missing = warehouse.orphan_keys(
             fact, [("location_sk", star["Dim_Location_Context"]), ("time_sk", star["Dim_Time"])]
         )
@@ -469,7 +467,7 @@ def write_star(
         info["note"] = "no fact key missing from its dimension"
     written = {}
     for name in tables or STAR_TABLES:
-        with log.step(f"write_{name}", "load") as info:
+        with log.step(f"write_{name}", "load", rows_in=star.get("__rows", {}).get(name)) as info:
             df = star[name]
             if name == "Fact_Daily_Trend":
                 df = df.drop("__repairs")
@@ -487,7 +485,8 @@ def star_etl_load(spark: SparkSession, data_dir: str, out_dir: str | None = None
     out_dir = out_dir or job_dir(spark, "star_etl_load")
     log = RunLog(run_ts)
     try:
-        with log.step("build_star", "transform") as info:
+        raw_rows = panels.raw(spark, data_dir).count()
+        with log.step("build_star", "transform", rows_in=raw_rows) as info:
             star = build_star(spark, data_dir, run_ts)
             staged = os.path.join(out_dir, "_staging", "fact")
             star["Fact_Daily_Trend"].write.mode("overwrite").parquet(staged)
@@ -495,12 +494,25 @@ def star_etl_load(spark: SparkSession, data_dir: str, out_dir: str | None = None
             stats = star["Fact_Daily_Trend"].agg(F.count(F.lit(1)).alias("n"), F.sum("__repairs").alias("r")).first()
             info["rows_out"] = int(stats["n"])
             info["note"] = f"{int(stats['r'] or 0)} cumulative cells repaired"
+            star["__rows"] = {
+                "Fact_Daily_Trend": int(stats["n"]),
+                "Dim_Time": star["Dim_Time"].count(),
+                "Dim_Location_Context": star["Dim_Location_Context"].count(),
+            }
         written = write_star(spark, star, out_dir, log)
     finally:
         log.to_dataframe(spark).write.mode("overwrite").parquet(os.path.join(out_dir, "run_log"))
     return spark.createDataFrame([(t, int(written[t])) for t in STAR_TABLES], "table_name string, rows_written bigint")
 
 
+
+def etl_run_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The star load's run log as written: one record per step with rows in and out and status."""
+    out_dir = out_dir or job_dir(spark, "etl_run_log")
+    star_etl_load(spark, data_dir, out_dir)
+    return spark.read.parquet(os.path.join(out_dir, "run_log"))
+
+
 def etl_end_to_end(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
     """Raw panel to reconciled tables to the integer star, appended to two databases, then checked.
 
