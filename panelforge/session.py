@@ -30,7 +30,7 @@ def shared_dir(spark: SparkSession) -> str:
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     folder = tempfile.mkdtemp(prefix="panelforge-")
-    spark.conf.set("spark.checkpoint.dir", folder)
+    # the context keeps the folder for later calls; the session setting may be read-only
     spark.sparkContext.setCheckpointDir(folder)
     return folder
 
