@@ -6,6 +6,7 @@ always overwriting, and returned as read back, so what a caller sees is what was
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from panelforge.plans import panels
 from panelforge.plans.sql import CLEAN_EPIDEMIC, CLEAN_LOCATIONS, CLEAN_PREVENTION, NOT_AGGREGATE, PARSED_DATE, nn
 from panelforge.session import DEFAULT_RUN_TS, job_dir
 
+LOG = logging.getLogger(__name__)
+
 EPIDEMIC_STEPS = ["remove_aggregates", "parse_dates", "clip_negatives", "zero_impute", "deduplicate"]
 MEASURES = ["new_cases", "total_cases", "new_deaths", "total_deaths"]
 
@@ -90,6 +93,8 @@ def clean_parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     The number of NULL dates after parsing is logged with the run.
     """
     frame = AuditedFrame.start(panels.raw(spark, data_dir).select("record_id", "date"), "daily_records").parse_dates()
+    null_dates = frame.df.agg(F.count_if(F.col("date").isNull()).alias("n")).first()["n"]
+    LOG.info("parse_dates: %d dates are NULL after parsing", null_dates)
     return frame.audit_log(DEFAULT_RUN_TS).select(*_AUDIT_COLUMNS)
 
 
@@ -101,9 +106,14 @@ WHERE date IS DISTINCT FROM strftime(d, '%Y-%m-%d')
 
 
 def clean_clip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four epidemic measures with values below 0 raised to 0 (NULL read as 0), cells changed per row."""
+    """The four epidemic measures with values below 0 raised to 0 (NULL read as 0), cells changed per row.
+
+    The clip runs as an audited step, so every changed cell has its record; the count per row
+    is the number of records the row carries.
+    """
     df = panels.raw(spark, data_dir).select("record_id", *MEASURES)
-    return cleaning.clip_values(df, MEASURES, 0.0, "clipped_cells").select("record_id", *MEASURES, "clipped_cells")
+    frame = AuditedFrame.start(df, "daily_records").clip(MEASURES, 0.0)
+    return frame.df.select("record_id", *MEASURES, F.size("_audit").alias("clipped_cells"))
 
 
 CLEAN_CLIP_SQL = f"""
@@ -114,11 +124,10 @@ FROM (SELECT record_id, {", ".join(f"{nn(c)} AS {c}" for c in MEASURES)} FROM da
 
 
 def clean_zero_impute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily flows with NULL replaced by 0 (negatives kept), cells imputed per row."""
+    """Daily flows with NULL replaced by 0 (negatives kept), cells imputed per row, each one audited."""
     df = panels.raw(spark, data_dir).select("record_id", "new_cases", "new_deaths")
-    return cleaning.zero_fill(df, ["new_cases", "new_deaths"], "imputed_cells").select(
-        "record_id", "new_cases", "new_deaths", "imputed_cells"
-    )
+    frame = AuditedFrame.start(df, "daily_records").zero_impute(["new_cases", "new_deaths"])
+    return frame.df.select("record_id", "new_cases", "new_deaths", F.size("_audit").alias("imputed_cells"))
 
 
 CLEAN_ZERO_IMPUTE_SQL = f"""

@@ -9,6 +9,7 @@ always stating the write mode, and keep a run log of every step.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import os
 import uuid
 
@@ -24,6 +25,8 @@ from panelforge.session import DEFAULT_RUN_TS, job_dir
 from panelforge.sources import files, jdbc
 from panelforge.sources.raw import read_hierarchy_levels, read_measure_catalog
 
+LOG = logging.getLogger(__name__)
+
 STAR_TABLES = ["Dim_Time", "Dim_Location_Context", "Fact_Daily_Trend"]
 DERBY_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
 
@@ -544,7 +547,9 @@ def etl_end_to_end(spark: SparkSession, data_dir: str, run_id: str | None = None
     counts = post_load_orphans(spark, urls["warehouse"])
     for r in counts.collect():
         if r["orphan_rows"]:
-            log.add("check_integrity", "check", None, None, 0.0, "warning", f"{r['orphan_rows']} fact rows with unknown {r['fk_column']}")
+            note = f"{r['orphan_rows']} fact rows with unknown {r['fk_column']}"
+            LOG.warning("check_integrity: %s", note)
+            log.add("check_integrity", "check", None, None, 0.0, "warning", note)
     return spark.createDataFrame([(n, appended[n]) for _, n in order], "table_name string, rows_appended bigint")
 
 
