@@ -20,7 +20,8 @@ EPIDEMIC_PANEL = ["iso_code", "date", "new_cases", "total_cases", "new_deaths",
 OUTLIER_COLUMNS = ["new_cases", "new_deaths"]
 
 
-def _national(spark: SparkSession, data_dir: str) -> DataFrame:
+def national_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows without aggregates, NaN as NULL, date parsed."""
     return panels.parsed(panels.without_aggregates(panels.raw(spark, data_dir)))
 
 
@@ -34,7 +35,7 @@ FROM daily_records WHERE {NOT_AGGREGATE}
 
 def missing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing counts and shares of the national epidemic panel's columns that have gaps, worst first."""
-    return missing.missing_summary(_national(spark, data_dir).select(*EPIDEMIC_PANEL))
+    return missing.missing_summary(national_rows(spark, data_dir).select(*EPIDEMIC_PANEL))
 
 
 MISSING_SUMMARY_SQL = f"""
@@ -80,7 +81,7 @@ NULL_PROFILE_SQL = "WITH n AS (SELECT count(*) AS n FROM daily_records) " + " UN
 
 def missing_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing rate of vaccination counts per calendar month of the national panel."""
-    df = _national(spark, data_dir)
+    df = national_rows(spark, data_dir)
     return missing.missing_by_period(df, month_label("date"), "people_vaccinated", "month")
 
 
@@ -125,7 +126,7 @@ SELECT * FROM (
 
 def missing_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing and present counts of daily new cases per continent label (NULL continents dropped)."""
-    return missing.missing_crosstab(_national(spark, data_dir), "new_cases", "continent")
+    return missing.missing_crosstab(national_rows(spark, data_dir), "new_cases", "continent")
 
 
 MISSING_CROSSTAB_SQL = f"""
@@ -139,19 +140,20 @@ def mcar_chi2(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing.chi2_test(spark, missing_crosstab(spark, data_dir))
 
 
-def _lagged(spark: SparkSession, data_dir: str) -> DataFrame:
+def lagged_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """National rows with the previous row's cumulative cases and deaths of the same code."""
     df = panels.without_aggregates(panels.raw(spark, data_dir)).select("record_id", "iso_code", "new_cases", "total_cases", "total_deaths")
     return scans.lag_previous(df, ["total_cases", "total_deaths"], "iso_code", "record_id")
 
 
 def mar_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic test of new-case missingness on the previous row's cumulative cases and deaths."""
-    return missing.logistic_missingness(spark, _lagged(spark, data_dir), "new_cases", ["total_cases_lag", "total_deaths_lag"])
+    return missing.logistic_missingness(spark, lagged_totals(spark, data_dir), "new_cases", ["total_cases_lag", "total_deaths_lag"])
 
 
 def mnar_ttest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pooled t-tests of new cases and total cases between rows with and without test counts."""
-    return missing.pooled_t_tests(spark, _national(spark, data_dir), "new_tests", ["new_cases", "total_cases"])
+    return missing.pooled_t_tests(spark, national_rows(spark, data_dir), "new_tests", ["new_cases", "total_cases"])
 
 
 def missingness_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -161,7 +163,7 @@ def missingness_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     folder; the report is returned.
     """
     out_dir = out_dir or job_dir(spark, "missingness_report")
-    df = _national(spark, data_dir)
+    df = national_rows(spark, data_dir)
     tables = {
         "Locations": panels.locations_table(df).drop("record_id"),
         "Epidemic_Trend": df.select(*EPIDEMIC_PANEL),
