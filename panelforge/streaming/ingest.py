@@ -72,6 +72,13 @@ def read_clean(spark: SparkSession, clean_dir: str) -> DataFrame:
     return rows.select("record_id", "iso_code", "date", "reported_at")
 
 
+def quarantine_summary(spark: SparkSession, quarantine_dir: str) -> DataFrame:
+    """Quarantined rows per arrival batch and failed rule (a row failing two rules counts for each)."""
+    rows = spark.read.schema("record_id long, failed_rules array<string>, batch long").parquet(quarantine_dir)
+    per_rule = rows.select("batch", F.explode("failed_rules").alias("rule"))
+    return per_rule.groupBy("batch", "rule").agg(F.count(F.lit(1)).alias("n_rows")).orderBy("batch", "rule")
+
+
 def read_quarantine(spark: SparkSession, quarantine_dir: str) -> DataFrame:
     rows = spark.read.schema(
         "record_id long, iso_code string, date string, reported_at timestamp_ntz, failed_rules array<string>"
