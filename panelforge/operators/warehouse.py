@@ -91,9 +91,13 @@ def dim_location(locations: DataFrame, run_ts: dt.datetime | None, row_id: str =
     return keyed.select(*cols)
 
 
-def lookup_keys(panel: DataFrame, dim_loc: DataFrame, dim_day: DataFrame) -> DataFrame:
-    """Resolve ``iso_code`` to ``location_sk`` and ``date`` to ``time_sk``; a miss gives NULL."""
-    loc = dim_loc.select(F.col("iso_code").alias("__code"), "location_sk")
+def lookup_keys(panel: DataFrame, dim_loc: DataFrame, dim_day: DataFrame, loc_extra: dict[str, str] | None = None) -> DataFrame:
+    """Resolve ``iso_code`` to ``location_sk`` and ``date`` to ``time_sk``; a miss gives NULL.
+
+    ``loc_extra`` maps location attributes to output names to bring along from the same join.
+    """
+    extra = [F.col(c).alias(n) for c, n in (loc_extra or {}).items()]
+    loc = dim_loc.select(F.col("iso_code").alias("__code"), "location_sk", *extra)
     day = dim_day.select(F.col("date").alias("__day"), "time_sk")
     out = panel.join(loc, panel["iso_code"] == loc["__code"], "left").drop("__code")
     return out.join(day, out["date"] == day["__day"], "left").drop("__day")
@@ -183,7 +187,7 @@ def fact_enriched(
     order.
     """
     joined = _side_by_side(epidemic, prevention, ["new_tests", "people_vaccinated", "stringency_index"])
-    keyed = orphan_gate(lookup_keys(joined, dim_loc, dim_day), ["location_sk", "time_sk"], orphan_policy)
+    keyed = orphan_gate(lookup_keys(joined, dim_loc, dim_day, {"population": "__pop"}), ["location_sk", "time_sk"], orphan_policy)
     cumulative = ["total_cases", "total_deaths", "people_vaccinated"]
     # after the key lookup each (location, date) is one row, so a location holds at most one row
     # per calendar day; chunks of 512 days keep every window small whatever the date span
@@ -195,13 +199,11 @@ def fact_enriched(
     ).drop(*[f"__repaired_{c}" for c in cumulative], "__any_repair")
     flows = ["new_cases", "new_deaths", "new_tests"]
     clipped = repaired.withColumns({c: F.when(F.col(c) < 0, F.lit(0.0)).otherwise(F.col(c)) for c in flows})
-    pops = dim_loc.select(F.col("location_sk").alias("__loc"), F.col("population").alias("__pop"))
-    with_pop = clipped.join(pops, clipped["location_sk"] == pops["__loc"], "left").drop("__loc")
     derived = per_capita(
         F.col("total_cases"), F.col("total_deaths"), F.col("new_tests"), F.col("people_vaccinated"), F.col("__pop")
     )
     derived["cfr_pct"] = fatality_ratio(F.col("total_cases"), F.col("total_deaths"))
-    enriched = with_pop.withColumns(derived)
+    enriched = clipped.withColumns(derived)
     keyed_fact = scans.dense_keys(enriched, "fact_sk", ["location_sk", "date"], F.floor(F.col("location_sk") / F.lit(1024)))
     fact = keyed_fact.select(
         F.col("fact_sk").cast("long"),
