@@ -151,27 +151,35 @@ def score_rows(df: DataFrame, forest_nodes: list, features: list[str], row_id: s
     return df.select(row_id, *features).mapInPandas(score, f"{row_id} long, anomaly_score double")
 
 
-def kth_largest(df: DataFrame, column: str, k: int, n: int, accuracy: int = 10_000) -> float:
+def kth_largest(df: DataFrame, column: str, k: int, n: int, accuracy: int = 10_000, sort_limit: int = 200_000) -> float:
     """The exact k-th largest value of ``column`` (1-based), without sorting the whole column.
 
     Approximate quantiles give a bracket around the target rank; the rows above the bracket
-    are counted and the few rows inside it are sorted. A bracket that misses falls back to a
-    wider one.
+    are counted. While the bracket still holds more than ``sort_limit`` rows, the search
+    narrows to the rows inside it (each round shrinks it by about ``accuracy``); once small,
+    the rows inside are sorted. A bracket that misses the rank is widened.
     """
-    target = 1.0 - (k - 0.5) / n
-    margin = 3.0 / accuracy + 1.0 / n
+    subset, k_left, n_left = df, k, n
+    margin = 3.0 / accuracy + 1.0 / n_left
     while True:
+        target = 1.0 - (k_left - 0.5) / n_left
         lo_q, hi_q = max(0.0, target - margin), min(1.0, target + margin)
-        lo, hi = df.agg(F.percentile_approx(column, [lo_q, hi_q], accuracy).alias("b")).first()["b"]
-        stats = df.agg(
+        lo, hi = subset.agg(F.percentile_approx(column, [lo_q, hi_q], accuracy).alias("b")).first()["b"]
+        stats = subset.agg(
             F.count_if(F.col(column) > F.lit(hi)).alias("above"),
             F.count_if(F.col(column).between(lo, hi)).alias("inside"),
         ).first()
         above, inside = int(stats["above"]), int(stats["inside"])
-        if above < k <= above + inside:
-            need = k - above
-            picked = df.filter(F.col(column).between(lo, hi)).orderBy(F.col(column).desc()).limit(need)
-            return float(picked.agg(F.min(column)).first()[0])
+        if above < k_left <= above + inside:
+            bracket = subset.filter(F.col(column).between(lo, hi))
+            if inside <= sort_limit or lo == hi:
+                if lo == hi:
+                    return float(lo)
+                picked = bracket.orderBy(F.col(column).desc()).limit(k_left - above)
+                return float(picked.agg(F.min(column)).first()[0])
+            subset, k_left, n_left = bracket, k_left - above, inside
+            margin = 3.0 / accuracy + 1.0 / n_left
+            continue
         if lo_q == 0.0 and hi_q == 1.0:
             raise RuntimeError("rank bracket could not be established")
         margin *= 8.0

@@ -94,3 +94,14 @@ def test_isolation_forest_finds_planted_anomalies(spark):
     cut = out.loc[out.is_outlier, "anomaly_score"].min()
     assert (out.loc[~out.is_outlier, "anomaly_score"] <= cut).all()
     assert out.anomaly_score.between(0.0, 1.0, inclusive="right").all()
+
+
+def test_kth_largest_is_exact_when_refining(spark):
+    from panelforge.operators.isolation_forest import kth_largest
+
+    rng = np.random.default_rng(11)
+    values = np.concatenate([rng.normal(0.0, 1.0, 20_000), np.full(50, 3.0)])
+    df = spark.createDataFrame(pd.DataFrame({"v": values}))
+    ordered = np.sort(values)[::-1]
+    for k in (1, 7, 50, 51, 400, 20_050):
+        assert kth_largest(df, "v", k, len(values), accuracy=100, sort_limit=300) == ordered[k - 1]
