@@ -105,3 +105,18 @@ def test_kth_largest_is_exact_when_refining(spark):
     ordered = np.sort(values)[::-1]
     for k in (1, 7, 50, 51, 400, 20_050):
         assert kth_largest(df, "v", k, len(values), accuracy=100, sort_limit=300) == ordered[k - 1]
+
+
+def test_star_from_spec_references_its_dimensions(spark, data_root, tmp_path):
+    from panelforge.plans import warehouse_jobs
+
+    folder = os.path.join(data_root, "odd")
+    fact = warehouse_jobs.star_from_spec(spark, folder, str(tmp_path))
+    geo = spark.read.parquet(str(tmp_path / "dim_geography"))
+    cal = spark.read.parquet(str(tmp_path / "dim_calendar"))
+    assert geo.select("geography_sk").distinct().count() == geo.count()
+    assert cal.select("calendar_sk").distinct().count() == cal.count()
+    assert fact.join(geo, "geography_sk", "left_anti").count() == 0
+    assert fact.join(cal, "calendar_sk", "left_anti").count() == 0
+    assert fact.count() == warehouse_jobs.model_first_fact(spark, folder, str(tmp_path / "m")).count()
+    assert {"new_cases", "total_cases", "people_vaccinated", "stringency_index"} <= set(fact.columns)
