@@ -290,6 +290,34 @@ def cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+_PREVENTION_AUDIT_COUNT_SQL = f"""
+WITH r AS (SELECT record_id, iso_code, date AS date_text, {PARSED_DATE} AS d, {nn('people_vaccinated')} AS pv,
+                  {nn('new_tests')} AS nt FROM daily_records),
+kept AS (SELECT * FROM r WHERE {NOT_AGGREGATE}),
+filled AS (SELECT *, CASE WHEN iso_code IS NULL THEN pv ELSE coalesce(pv, last_value(pv IGNORE NULLS) OVER (
+                  PARTITION BY iso_code ORDER BY record_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) END AS pv2 FROM kept)
+SELECT (SELECT count(*) FROM r WHERE starts_with(iso_code, 'AGG_'))
+     + (SELECT count(*) FROM kept WHERE date_text IS DISTINCT FROM strftime(d, '%Y-%m-%d'))
+     + (SELECT count(*) FROM kept WHERE nt < 0)
+     + (SELECT count(*) FROM filled WHERE pv IS NULL AND pv2 IS NOT NULL)
+     + (SELECT count(*) FROM filled WHERE pv2 IS NULL)
+     + (SELECT count(*) FROM kept WHERE nt IS NULL)
+     + (SELECT count(*) - count(DISTINCT (iso_code, d)) FROM kept) AS n
+"""
+
+CLEANING_SUMMARY_SQL = f"""
+SELECT 'Locations' AS table_name, CAST(count(*) AS BIGINT) AS rows_in,
+       CAST((SELECT count(*) FROM ({CLEAN_LOCATIONS}) l) AS BIGINT) AS rows_out, 2 AS steps_run,
+       CAST(count(*) - (SELECT count(*) FROM ({CLEAN_LOCATIONS}) l) AS BIGINT) AS audit_records FROM daily_records
+UNION ALL
+SELECT 'Epidemic_Trend', CAST(count(*) AS BIGINT), CAST((SELECT count(*) FROM ({CLEAN_EPIDEMIC}) e) AS BIGINT), 5,
+       CAST((SELECT count(*) FROM ({CLEANING_AUDIT_LOG_SQL}) a) AS BIGINT) FROM daily_records
+UNION ALL
+SELECT 'Prevention_Measures', CAST(count(*) AS BIGINT), CAST((SELECT count(*) FROM ({CLEAN_PREVENTION}) p) AS BIGINT), 7,
+       CAST((SELECT n FROM ({_PREVENTION_AUDIT_COUNT_SQL}) c) AS BIGINT) FROM daily_records
+"""
+
+
 # -- before/after job ---------------------------------------------------------------------------
 
 _QUICK_KEYS = {"Locations": ["iso_code"], "Epidemic_Trend": ["iso_code", "date"], "Prevention_Measures": ["iso_code", "date"]}
