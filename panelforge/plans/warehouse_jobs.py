@@ -509,6 +509,13 @@ def star_etl_load(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 
+STAR_ETL_LOAD_SQL = f"""
+SELECT 'Dim_Time' AS table_name, CAST(count(*) AS BIGINT) AS rows_written FROM ({DIM_TIME}) t
+UNION ALL SELECT 'Dim_Location_Context', CAST(count(*) AS BIGINT) FROM ({DIM_LOCATION}) l
+UNION ALL SELECT 'Fact_Daily_Trend', CAST(count(*) AS BIGINT) FROM ({FACT_ENRICHED_SQL}) f
+"""
+
+
 def etl_run_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The star load's run log as written: one record per step with rows in and out and status."""
     out_dir = out_dir or job_dir(spark, "etl_run_log")
@@ -553,6 +560,17 @@ def etl_end_to_end(spark: SparkSession, data_dir: str, run_id: str | None = None
     return spark.createDataFrame([(n, appended[n]) for _, n in order], "table_name string, rows_appended bigint")
 
 
+ETL_END_TO_END_SQL = f"""
+WITH p AS ({_RECONCILED_PANELS_SQL}), l AS ({_RECONCILED_LOCATIONS_SQL})
+SELECT 'Locations' AS table_name, CAST(count(*) AS BIGINT) AS rows_appended FROM l
+UNION ALL SELECT 'Epidemic_Trend', CAST(count(*) AS BIGINT) FROM p
+UNION ALL SELECT 'Prevention_Measures', CAST(count(*) AS BIGINT) FROM p
+UNION ALL SELECT 'Dim_Time', CAST(max(date) - min(date) + 1 AS BIGINT) FROM p
+UNION ALL SELECT 'Dim_Location_Context', CAST(count(*) AS BIGINT) FROM l
+UNION ALL SELECT 'Fact_Daily_Trend', CAST(count(*) AS BIGINT) FROM p
+"""
+
+
 def post_load_orphans(spark: SparkSession, url: str) -> DataFrame:
     """Fact rows per foreign key with no dimension row, counted by the database after loading."""
     parts = []
