@@ -24,6 +24,11 @@ _BASES = {"byte": 0x9E3779B97F4A7C1B, "word": 0xC2B2AE3D27D4EB4B}
 _powers: dict[str, tuple[np.ndarray, np.ndarray]] = {}
 
 
+def byte_codes(data: np.ndarray) -> np.ndarray:
+    """A random 64-bit value for each byte."""
+    return _BYTE_CODES[data]
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that every output bit depends on every input bit."""
     x = x ^ (x >> np.uint64(30))
