@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from panelforge.llm.frames import remainder
 from panelforge.llm.staging import staged
-from panelforge.llm.words import split_words, text_chunks
+from panelforge.llm.words import CHUNK_BYTES, split_words, text_chunks
 
 CLASSES, PER_CLASS = 32, 48
 SHORT_LIST = CLASSES * PER_CLASS
@@ -32,7 +32,7 @@ COMMON = 1 << 16
 EMBEDDING, STATE = 16, 24
 #: In each of ROUNDS passes the network learns from another one in SHARE of the training documents.
 ROUNDS, SHARE = 2, 8
-STEPS, LANES, RATE = 24, 64, 0.01
+STEPS, LANES, SCORING_LANES, RATE = 24, 64, 512, 0.01
 END, OTHER = 0, 1
 _END_HASH = np.uint64(0x656E64)
 
@@ -88,7 +88,7 @@ class Network:
         table = w["embed"] @ w["input"] + w["gates"]
         out = np.empty((*entries.shape, n), np.float32)
         for t in range(len(entries)):
-            before = state * ~fresh[t][:, None]
+            before = np.where(fresh[t][:, None], np.float32(0), state) if fresh[t].any() else state
             x, h = table[entries[t]], before @ w["state"]
             gates = _sigmoid(x[:, : 2 * n] + h[:, : 2 * n])
             update, reset = gates[:, :n], gates[:, n:]
@@ -137,7 +137,7 @@ class Network:
         grads = {k: np.zeros_like(v) for k, v in w.items()}
         by_state = np.zeros_like(states)
         by_state[real] = self.losses(states[real], targets[real], grads)[1]
-        by_table, back = np.zeros((SHORT_LIST, 3 * n), np.float32), np.zeros_like(state)
+        by_input, back = np.empty((*inputs.shape, 3 * n), np.float32), np.zeros_like(state)
         for t in range(len(inputs) - 1, -1, -1):
             before, h_new, update, reset, new = steps[t]
             d = by_state[t] + back
@@ -146,7 +146,11 @@ class Network:
             by_h = np.concatenate([d_update, d_reset, d_new * reset], 1)
             grads["state"] += before.T @ by_h
             back = (d * update + by_h @ w["state"].T) * ~fresh[t][:, None]
-            np.add.at(by_table, inputs[t], np.concatenate([d_update, d_reset, d_new], 1))
+            by_input[t] = np.concatenate([d_update, d_reset, d_new], 1)
+        order = np.argsort(inputs, axis=None, kind="stable")
+        entries, begins = np.unique(inputs.ravel()[order], return_index=True)
+        by_table = np.zeros((SHORT_LIST, 3 * n), np.float32)
+        by_table[entries] = np.add.reduceat(by_input.reshape(-1, 3 * n)[order], begins, axis=0)
         grads["gates"], grads["input"], grads["embed"] = by_table.sum(0), w["embed"].T @ by_table, by_table @ w["input"].T
         scale = 1 / max(1, int(real.sum()))
         return {k: g * scale for k, g in grads.items()}, states[-1]
@@ -254,10 +258,11 @@ def score_documents(docs: DataFrame, counts: DataFrame, known: Vocabulary, netwo
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, network = shared.value
-        for chunk in text_chunks(batches):
+        # a long document fills one lane, so larger chunks give each step more lanes
+        for chunk in text_chunks(batches, limit=2 * CHUNK_BYTES):
             tokens, first = _tokens(chunk["text"])
             count, entries = known.look_up(tokens)
-            inputs, targets, fresh, _, place = lanes(entries, first, 256)
+            inputs, targets, fresh, _, place = lanes(entries, first, SCORING_LANES)
             state, odds = np.zeros((inputs.shape[1], STATE), np.float32), []
             for at in range(0, len(inputs), 64):
                 states = network.run(inputs[at : at + 64], fresh[at : at + 64], state)
