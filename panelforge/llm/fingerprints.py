@@ -66,7 +66,10 @@ def fingerprints(texts: list[str]) -> np.ndarray:
     _, one, where = np.unique(mix(hashes) + counts.astype(np.uint64), return_index=True, return_inverse=True)
     begins = np.flatnonzero(np.concatenate([[True], owner[1:] != owner[:-1]]))
     for at in range(0, SAMPLES, 16):  # 16 samples at a time keep the arrays small
-        least = np.minimum.reduceat(_values(hashes[one], counts[one], _SALTS[at : at + 16])[where], begins, axis=0)
+        salts = _SALTS[at : at + 16]
+        # blocks that fit the processor's cache
+        values = np.concatenate([_values(hashes[one[i : i + 2048]], counts[one[i : i + 2048]], salts) for i in range(0, len(one), 2048)])
+        least = np.minimum.reduceat(values[where], begins, axis=0)
         out[owner[begins], at : at + 16] = 1 + (mix(least.view(np.uint32).astype(np.uint64)) % np.uint64(255)).astype(np.uint8)
     return out
 
