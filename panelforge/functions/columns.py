@@ -87,10 +87,16 @@ def quarter_label(d: str | Column) -> Column:
 def audit_text(c: str | Column) -> Column:
     """A number as plain decimal text with at least one fractional digit and no exponent.
 
-    ``-1500.0``, ``0.0`` and ``12.25`` stay as written; ``1.0E7`` becomes ``10000000.0``.
-    The value passes through a fixed decimal so no scientific notation can appear.
+    ``-1500.0``, ``0.0`` and ``12.25`` stay as written; ``1.0E7`` becomes ``10000000.0`` and
+    ``1.5E-4`` becomes ``0.00015``. All digits are kept, so the text reads back as the same double.
     """
-    c = _col(c)
-    fixed = c.cast("decimal(38,10)").cast("string")
-    trimmed = F.regexp_replace(F.regexp_replace(fixed, "0+\\z", ""), "\\.\\z", ".0")
-    return F.when(c.isNotNull(), trimmed)
+    text = _col(c).cast("double").cast("string")
+    parts = r"^(-?)([0-9])\.([0-9]+?)0*E(-?[0-9]+)\z"
+    power = F.regexp_extract(text, parts, 4).try_cast("int")
+    digits = F.concat(F.regexp_extract(text, parts, 2), F.regexp_extract(text, parts, 3))
+    whole = F.rpad(F.substring(digits, F.lit(1), power + 1), power + 1, "0")
+    rest = F.substring(digits, power + 2, F.length(digits))
+    large = F.concat(whole, F.lit("."), F.when(rest == "", "0").otherwise(rest))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), F.regexp_replace(digits, "0+\\z", ""))
+    plain = F.concat(F.regexp_extract(text, parts, 1), F.when(power >= 0, large).otherwise(small))
+    return F.when(text.contains("E"), plain).otherwise(text)

@@ -1,29 +1,30 @@
 """Isolation forest (Liu, Ting and Zhou, ICDM 2008) as a distributed Spark job.
 
-1. Sampling: each tree draws up to ``sample_size`` rows without replacement: the rows with the
-   smallest seeded hash of (tree, row id), which is a uniform sample independent per tree. A
-   hash threshold fused into the scan keeps about three times ``sample_size`` candidates per
-   tree, so only those move; a tree left with too few candidates raises the threshold.
+1. Sampling: a seeded hash of the row id picks one sample of the table, big enough for all
+   trees. Each tree draws up to ``sample_size`` of its rows without replacement, those with the
+   smallest seeded hash of (tree, row id).
 2. Fitting: trees are grown in parallel, one ``applyInPandas`` group per tree, each returning
    its nodes as rows. The forest has at most ``trees * (2 * sample_size - 1)`` nodes, a bound
    fixed by the parameters, so it is the one thing collected and shipped to every executor.
 3. Scoring: ``mapInPandas`` walks every batch of rows down all trees with NumPy; the score is
    ``2 ** (-mean path length / c(sample_size))``, a leaf of size m adding ``c(m)``.
 4. Labels: rows at or above the score of rank ``ceil(contamination * n)`` are outliers. That
-   cut is found exactly from approximate quantiles that bracket it, then a small sort of the
-   rows inside the bracket.
+   cut is found exactly by counting scores per value range.
 """
 
 from __future__ import annotations
 
 import math
+import os
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from panelforge.operators.ranks import values_at_ranks
 from panelforge.operators.scans import spread
+from panelforge.session import job_dir
 
 _EULER = 0.5772156649015329
 _NODE_SCHEMA = "tree int, node int, feature int, threshold double, left int, right int, size int"
@@ -83,20 +84,12 @@ def fit_forest(
     """Grow the forest on Spark; one row per node (tree, node, feature, threshold, left, right, size)."""
     psi = max(1, min(sample_size, n_rows))
     height_limit = max(1, math.ceil(math.log2(psi))) if psi > 1 else 1
-    share = min(1.0, 3.0 * psi / max(n_rows, 1))
-    while True:
-        trees = df.select(F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))).alias("tree"), row_id, *features)
-        ranked = trees.withColumn("__u", _unit_hash(seed, F.col("tree"), F.col(row_id)))
-        if share >= 1.0:
-            candidates = ranked
-            break
-        # about 3 x psi candidates per tree; keep them while checking every tree has psi of them
-        candidates = ranked.filter(F.col("__u") < F.lit(share)).persist()
-        per_tree = {r["tree"]: r["count"] for r in candidates.groupBy("tree").count().collect()}
-        if len(per_tree) == n_trees and min(per_tree.values()) >= psi:
-            break
-        candidates.unpersist()
-        share = min(1.0, share * 2.0)
+    # one sample of the table serves all trees; the margins make a shortage practically impossible
+    pool_share = min(1.0, (2.0 * n_trees * psi + 1000.0) / max(n_rows, 1))
+    tree_share = min(1.0, (3.0 * psi + 50.0) / max(pool_share * n_rows, 1.0))
+    pool = df.filter(_unit_hash(seed, F.col(row_id)) < F.lit(pool_share)).select(row_id, *features)
+    dealt = pool.select(F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))).alias("tree"), row_id, *features)
+    candidates = dealt.withColumn("__u", _unit_hash(seed, F.col("tree"), F.col(row_id))).filter(F.col("__u") < F.lit(tree_share))
     w = Window.partitionBy("tree").orderBy("__u", row_id)
     drawn = candidates.withColumn("__rank", F.row_number().over(w)).filter(F.col("__rank") <= psi).select("tree", *features)
 
@@ -151,38 +144,10 @@ def score_rows(df: DataFrame, forest_nodes: list, features: list[str], row_id: s
     return df.select(row_id, *features).mapInPandas(score, f"{row_id} long, anomaly_score double")
 
 
-def kth_largest(df: DataFrame, column: str, k: int, n: int, accuracy: int = 10_000, sort_limit: int = 200_000) -> float:
-    """The exact k-th largest value of ``column`` (1-based), without sorting the whole column.
-
-    Approximate quantiles give a bracket around the target rank; the rows above the bracket
-    are counted. While the bracket still holds more than ``sort_limit`` rows, the search
-    narrows to the rows inside it (each round shrinks it by about ``accuracy``); once small,
-    the rows inside are sorted. A bracket that misses the rank is widened.
-    """
-    subset, k_left, n_left = df, k, n
-    margin = 3.0 / accuracy + 1.0 / n_left
-    while True:
-        target = 1.0 - (k_left - 0.5) / n_left
-        lo_q, hi_q = max(0.0, target - margin), min(1.0, target + margin)
-        lo, hi = subset.agg(F.percentile_approx(column, [lo_q, hi_q], accuracy).alias("b")).first()["b"]
-        stats = subset.agg(
-            F.count_if(F.col(column) > F.lit(hi)).alias("above"),
-            F.count_if(F.col(column).between(lo, hi)).alias("inside"),
-        ).first()
-        above, inside = int(stats["above"]), int(stats["inside"])
-        if above < k_left <= above + inside:
-            bracket = subset.filter(F.col(column).between(lo, hi))
-            if inside <= sort_limit or lo == hi:
-                if lo == hi:
-                    return float(lo)
-                picked = bracket.orderBy(F.col(column).desc()).limit(k_left - above)
-                return float(picked.agg(F.min(column)).first()[0])
-            subset, k_left, n_left = bracket, k_left - above, inside
-            margin = 3.0 / accuracy + 1.0 / n_left
-            continue
-        if lo_q == 0.0 and hi_q == 1.0:
-            raise RuntimeError("rank bracket could not be established")
-        margin *= 8.0
+def kth_largest(df: DataFrame, column: str, k: int, n: int) -> float:
+    """The exact k-th largest (1-based) of the ``n`` values of ``column``, without sorting them."""
+    rank = n - k + 1
+    return values_at_ranks(df, {column: [rank]})[column][rank]
 
 
 def isolation_forest(
@@ -203,8 +168,10 @@ def isolation_forest(
     psi = min(sample_size, n)
     forest = fit_forest(complete, features, row_id, n, n_trees, sample_size, seed).collect()
     scored = score_rows(complete, forest, features, row_id, psi)
-    # the cut needs a few passes over the scores; keep them rather than re-walk the forest
-    scored = scored.persist()
+    # the cut needs a few passes over the scores; write them rather than walk the forest again
+    path = os.path.join(job_dir(spark, "isolation_forest"), "scores")
+    scored.write.parquet(path)
+    scored = spark.read.parquet(path)
     k = max(1, math.ceil(contamination * n))
     cut = kth_largest(scored, "anomaly_score", k, n)
     return scored.withColumn("is_outlier", F.col("anomaly_score") >= F.lit(cut))

@@ -164,7 +164,7 @@ def logistic_missingness(
         verdict = "MAR" if r2 > threshold else "not MAR"
         return spark.createDataFrame([(n, round(r2, 4), round(aic, 2), verdict, None)], schema)
     except Exception as exc:  # a failed fit is reported as a value, not raised
-        return spark.createDataFrame([(n, None, None, None, f"{type(exc).__name__}: {exc}"[:500])], schema)
+        return spark.createDataFrame([(n, None, None, None, f"{type(exc).__name__}: {exc}")], schema)
 
 
 def pooled_t_tests(

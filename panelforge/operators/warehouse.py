@@ -8,13 +8,16 @@ shuffle join otherwise. Nothing here forces a broadcast of a table that grows wi
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelforge.functions import month_label, quarter_label, round_half_even, safe_ratio
 from panelforge.operators import scans
 
+LOG = logging.getLogger(__name__)
+
 CALENDAR_EPOCH = dt.date(2020, 1, 1)
 
 # Buckets of row ids for dense key numbering (rows per bucket).
@@ -103,16 +106,21 @@ def lookup_keys(panel: DataFrame, dim_loc: DataFrame, dim_day: DataFrame, loc_ex
     return out.join(day, out["date"] == day["__day"], "left").drop("__day")
 
 
-def orphan_gate(df: DataFrame, keys: list[str], policy: str = "fail", examples: int = 3) -> DataFrame:
+def orphan_gate(
+    df: DataFrame, keys: list[str], policy: str = "fail", examples: int = 3, dropped: Observation | None = None
+) -> DataFrame:
     """Rows whose keys did not resolve: drop them (``drop``), or stop the job (``fail``).
 
     With ``fail`` the orphan count and up to ``examples`` example rows are in the error; no
-    write happens before the gate is passed. Otherwise the input is returned unchanged.
+    write happens before the gate is passed. Otherwise the input is returned unchanged. With
+    ``drop``, ``dropped`` receives the number of dropped rows as ``orphans`` once the rows are used.
     """
     orphan = F.lit(False)
     for k in keys:
         orphan = orphan | F.col(k).isNull()
     if policy == "drop":
+        if dropped is not None:
+            df = df.observe(dropped, F.count_if(orphan).alias("orphans"))
         return df.filter(~orphan)
     if policy != "fail":
         raise ValueError(f"policy must be 'fail' or 'drop', not {policy!r}")
@@ -170,33 +178,27 @@ def _side_by_side(epidemic: DataFrame, prevention: DataFrame | None, measures: l
     ).drop("__p_code", "__p_date")
 
 
-def fact_enriched(
-    epidemic: DataFrame,
-    prevention: DataFrame | None,
-    dim_loc: DataFrame,
-    dim_day: DataFrame,
-    run_ts: dt.datetime,
-    orphan_policy: str = "fail",
-) -> tuple[DataFrame, Column]:
-    """The main fact: panels joined, keys resolved, cumulatives repaired, flows clipped, derived measures.
-
-    Returns the fact and the repaired-cell count column name (``__repairs``) kept on it for
-    logging. Per location in date order, cumulatives become their running maximum (NULL
-    stays NULL); negative flows become 0; per-capita measures and the fatality ratio use the
-    repaired values and the dimension's population; ``fact_sk`` is 1..N in (location, date)
-    order.
+def fact_enriched(keyed: DataFrame, run_ts: dt.datetime, numbered: bool = True) -> DataFrame:
+    """The main fact from key-resolved panel rows: cumulatives repaired, flows clipped, derived measures.
+
+    ``keyed`` holds both panels' measures, ``location_sk``, ``time_sk`` and the population as
+    ``__pop``; write it before the call, because numbering reads it a second time. Per location in
+    date order, cumulatives become their running maximum (NULL stays NULL); negative flows
+    become 0; per-capita measures and the fatality ratio use the repaired values. ``fact_sk`` is 1..N
+    in (location, date) order; ``numbered=False`` leaves it out for callers that don't need
+    it. ``__repairs`` counts the repaired cells of a row.
+
+    A location has one row per day, so a window over one location never exceeds the calendar.
     """
-    joined = _side_by_side(epidemic, prevention, ["new_tests", "people_vaccinated", "stringency_index"])
-    keyed = orphan_gate(lookup_keys(joined, dim_loc, dim_day, {"population": "__pop"}), ["location_sk", "time_sk"], orphan_policy)
     cumulative = ["total_cases", "total_deaths", "people_vaccinated"]
-    # after the key lookup each (location, date) is one row, so a location holds at most one row
-    # per calendar day; chunks of 512 days keep every window small whatever the date span
-    repaired = scans.running_max(
-        keyed, cumulative, "location_sk", ["date", "record_id"], F.floor(F.col("time_sk") / F.lit(512)), "__any_repair"
+    if numbered:
+        keyed = scans.dense_keys(keyed, "fact_sk", ["date", "record_id"], F.col("location_sk"))
+    so_far = Window.partitionBy("location_sk").orderBy("date", "record_id").rowsBetween(Window.unboundedPreceding, 0)
+    best = keyed.withColumns({f"__max_{c}": F.max(c).over(so_far) for c in cumulative})
+    repairs = sum((F.coalesce((F.col(c) < F.col(f"__max_{c}")).cast("int"), F.lit(0)) for c in cumulative), F.lit(0))
+    repaired = best.withColumn("__repairs", repairs).withColumns(
+        {c: F.when(F.col(c).isNotNull(), F.col(f"__max_{c}")) for c in cumulative}
     )
-    repaired = repaired.withColumn(
-        "__repairs", sum((F.col(f"__repaired_{c}").cast("int") for c in cumulative), F.lit(0))
-    ).drop(*[f"__repaired_{c}" for c in cumulative], "__any_repair")
     flows = ["new_cases", "new_deaths", "new_tests"]
     clipped = repaired.withColumns({c: F.when(F.col(c) < 0, F.lit(0.0)).otherwise(F.col(c)) for c in flows})
     derived = per_capita(
@@ -204,9 +206,8 @@ def fact_enriched(
     )
     derived["cfr_pct"] = fatality_ratio(F.col("total_cases"), F.col("total_deaths"))
     enriched = clipped.withColumns(derived)
-    keyed_fact = scans.dense_keys(enriched, "fact_sk", ["location_sk", "date"], F.floor(F.col("location_sk") / F.lit(1024)))
-    fact = keyed_fact.select(
-        F.col("fact_sk").cast("long"),
+    return enriched.select(
+        *([F.col("fact_sk").cast("long")] if numbered else []),
         F.col("location_sk").cast("int"),
         F.col("time_sk").cast("int"),
         "new_cases",
@@ -224,7 +225,6 @@ def fact_enriched(
         F.lit(run_ts).cast("timestamp").alias("etl_loaded_at"),
         "__repairs",
     )
-    return fact, F.col("__repairs")
 
 
 def fact_lenient(epidemic: DataFrame, prevention: DataFrame | None, dim_loc: DataFrame, dim_day: DataFrame) -> DataFrame:
@@ -335,7 +335,10 @@ def constraint_checks(
 
 
 def orphan_row_counts(fact: DataFrame, dims: list[tuple[str, DataFrame]]) -> DataFrame:
-    """Per foreign key, fact rows (not distinct keys) whose value has no dimension row."""
+    """Per foreign key, fact rows (not distinct keys) whose value has no dimension row.
+
+    The counts are taken at once, one row per key, and any that is not zero is logged as a warning.
+    """
     parts = []
     for fk, dim in dims:
         keys = dim.select(F.col(fk).alias("__k")).distinct()
@@ -344,7 +347,11 @@ def orphan_row_counts(fact: DataFrame, dims: list[tuple[str, DataFrame]]) -> Dat
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    counted = out.collect()
+    for r in counted:
+        if r["orphan_rows"]:
+            LOG.warning("%d fact rows have no dimension row for %s", r["orphan_rows"], r["fk_column"])
+    return fact.sparkSession.createDataFrame(counted, "fk_column string, orphan_rows long")
 
 
 def orphan_keys(fact: DataFrame, dims: list[tuple[str, DataFrame]]) -> DataFrame:

@@ -43,6 +43,12 @@ def _materialise(spark: SparkSession, frame: AuditedFrame, out_dir: str) -> tupl
     return clean, audit
 
 
+def audited_rows(spark: SparkSession, frame: AuditedFrame, out_dir: str) -> DataFrame:
+    """Write the clean table and the audit log of ``frame``; returns its annotated rows as written."""
+    _materialise(spark, frame, out_dir)
+    return spark.read.parquet(os.path.join(out_dir, f"_annotated_{frame.table_name}"))
+
+
 def clean_epidemic(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The audited epidemic preset; the clean table and its audit log are written (overwriting)."""
     out_dir = out_dir or job_dir(spark, "clean_epidemic")
@@ -75,10 +81,11 @@ CLEAN_LOCATIONS_SQL = CLEAN_LOCATIONS
 _AUDIT_COLUMNS = ["step", "record_id", "column_name", "before_value", "after_value"]
 
 
-def clean_remove_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit records of the aggregate-row removal, one per removed row."""
-    frame = AuditedFrame.start(panels.raw(spark, data_dir).select("record_id", "iso_code"), "daily_records").remove_aggregates()
-    return frame.audit_log(DEFAULT_RUN_TS).select(*_AUDIT_COLUMNS)
+def clean_remove_aggregates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Audit records of the aggregate-row removal, one per removed row; the cleaned rows are written too."""
+    frame = AuditedFrame.start(panels.raw(spark, data_dir), "daily_records").remove_aggregates()
+    _, audit = _materialise(spark, frame, out_dir or job_dir(spark, "clean_remove_aggregates"))
+    return audit.select(*_AUDIT_COLUMNS)
 
 
 CLEAN_REMOVE_AGGREGATES_SQL = f"""
@@ -105,15 +112,16 @@ WHERE date IS DISTINCT FROM strftime(d, '%Y-%m-%d')
 """
 
 
-def clean_clip(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_clip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The four epidemic measures with values below 0 raised to 0 (NULL read as 0), cells changed per row.
 
-    The clip runs as an audited step, so every changed cell has its record; the count per row
-    is the number of records the row carries.
+    The clip runs as an audited step whose audit log is written with the clean table; the count
+    per row is the number of records the row carries.
     """
     df = panels.raw(spark, data_dir).select("record_id", *MEASURES)
     frame = AuditedFrame.start(df, "daily_records").clip(MEASURES, 0.0)
-    return frame.df.select("record_id", *MEASURES, F.size("_audit").alias("clipped_cells"))
+    rows = audited_rows(spark, frame, out_dir or job_dir(spark, "clean_clip"))
+    return rows.select("record_id", *MEASURES, F.size("_audit").alias("clipped_cells"))
 
 
 CLEAN_CLIP_SQL = f"""
@@ -123,11 +131,12 @@ FROM (SELECT record_id, {", ".join(f"{nn(c)} AS {c}" for c in MEASURES)} FROM da
 """
 
 
-def clean_zero_impute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily flows with NULL replaced by 0 (negatives kept), cells imputed per row, each one audited."""
+def clean_zero_impute(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Daily flows with NULL replaced by 0 (negatives kept), cells imputed per row; the audit log is written."""
     df = panels.raw(spark, data_dir).select("record_id", "new_cases", "new_deaths")
     frame = AuditedFrame.start(df, "daily_records").zero_impute(["new_cases", "new_deaths"])
-    return frame.df.select("record_id", "new_cases", "new_deaths", F.size("_audit").alias("imputed_cells"))
+    rows = audited_rows(spark, frame, out_dir or job_dir(spark, "clean_zero_impute"))
+    return rows.select("record_id", "new_cases", "new_deaths", F.size("_audit").alias("imputed_cells"))
 
 
 CLEAN_ZERO_IMPUTE_SQL = f"""
@@ -137,11 +146,15 @@ FROM (SELECT record_id, {nn('new_cases')} AS nc, {nn('new_deaths')} AS nd FROM d
 """
 
 
-def clean_deduplicate(spark: SparkSession, data_dir: str, keep: str = "first") -> DataFrame:
-    """Rows kept by deduplication on (code, parsed date): the first by record id of each key."""
+def clean_deduplicate(spark: SparkSession, data_dir: str, keep: str = "first", out_dir: str | None = None) -> DataFrame:
+    """Rows kept by deduplication on (code, parsed date): the first by record id of each key.
+
+    The clean table and an audit record per dropped row are written.
+    """
     df = panels.parsed(panels.raw(spark, data_dir)).select("record_id", "iso_code", "date")
     frame = AuditedFrame.start(df, "daily_records").deduplicate(["iso_code", "date"], keep)
-    return frame.clean()
+    clean, _ = _materialise(spark, frame, out_dir or job_dir(spark, "clean_deduplicate"))
+    return clean
 
 
 CLEAN_DEDUPLICATE_SQL = f"""

@@ -97,7 +97,7 @@ FROM ({_NATIONAL_PANEL_SQL}) p WHERE date IS NOT NULL GROUP BY 1 ORDER BY 1
 def missing_compare_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing percentage of each measure in the raw and the cleaned national epidemic panel."""
     raw_panel = panels.without_aggregates(panels.raw(spark, data_dir)).select(*EPIDEMIC_PANEL)
-    clean = panels.clean_epidemic_frame(panels.raw(spark, data_dir)).clean()
+    clean = panels.clean_epidemic_frame(panels.raw(spark, data_dir), audited=False).clean()
     measures = ["new_cases", "total_cases", "new_deaths", "total_deaths"]
     a = missing.missing_pct_by_column(raw_panel, measures).withColumnRenamed("pct", "raw_missing_pct")
     b = missing.missing_pct_by_column(clean, measures).withColumnRenamed("pct", "clean_missing_pct")

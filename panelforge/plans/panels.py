@@ -59,13 +59,13 @@ def locations_table(df: DataFrame) -> DataFrame:
 # -- audited presets -----------------------------------------------------------------------
 
 
-def clean_epidemic_frame(records: DataFrame) -> AuditedFrame:
+def clean_epidemic_frame(records: DataFrame, audited: bool = True) -> AuditedFrame:
     """Remove aggregates, parse dates, clip the four measures at 0, zero the flows, keep the first row per key.
 
     Totals keep their NULLs.
     """
     return (
-        AuditedFrame.start(epidemic_panel(records), "Epidemic_Trend")
+        AuditedFrame.start(epidemic_panel(records), "Epidemic_Trend", audited=audited)
         .remove_aggregates()
         .parse_dates()
         .clip(EPIDEMIC_MEASURES, 0.0)
@@ -127,21 +127,6 @@ def clean_locations_frame(records: DataFrame, audited: bool = True) -> AuditedFr
 # -- unaudited reconciliation, as the batch script does it ------------------------------------
 
 
-def reconciled_epidemic(records: DataFrame, keep_record_id: bool = False) -> DataFrame:
-    """Clip, zero the flows, forward-fill then zero the totals per code in ``record_id`` order,
-    keep the first row per (code, date), round to whole numbers."""
-    df = parsed(without_aggregates(records)).select(*EPIDEMIC_COLUMNS)
-    df = clip_values(df, EPIDEMIC_MEASURES, 0.0)
-    df = zero_fill(df, FLOW_MEASURES)
-    df = scans.forward_fill(df, TOTAL_MEASURES, "iso_code", "record_id").drop(*[f"__filled_{c}" for c in TOTAL_MEASURES])
-    df = zero_fill(df, TOTAL_MEASURES)
-    first = scans.first_per_key(df, ["iso_code", "date"], "record_id")
-    cols = ["iso_code", "date", *[F.rint(c).cast("long").alias(c) for c in ["new_cases", "total_cases", "new_deaths", "total_deaths"]]]
-    if keep_record_id:
-        cols.insert(0, "record_id")
-    return first.select(*cols)
-
-
 def reconciled_prevention(records: DataFrame) -> DataFrame:
     """Clip and zero tests, forward-fill then zero vaccinations and stringency, first row per key, round."""
     df = parsed(without_aggregates(records)).select(*PREVENTION_COLUMNS)

@@ -98,7 +98,7 @@ LOG_HISTOGRAM_SQL = _histogram_sql(
 
 def daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """New cases and deaths summed over all entities per day of the cleaned panel, in date order."""
-    clean = panels.clean_epidemic_frame(panels.raw(spark, data_dir)).clean()
+    clean = panels.clean_epidemic_frame(panels.raw(spark, data_dir), audited=False).clean()
     return profile.group_totals(clean, "date", ["new_cases", "new_deaths"])
 
 
@@ -110,7 +110,7 @@ FROM ({CLEAN_EPIDEMIC}) ce WHERE date IS NOT NULL GROUP BY date ORDER BY date
 
 def top_k_by_peak(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten codes with the highest peak cumulative case count in the cleaned panel."""
-    clean = panels.clean_epidemic_frame(panels.raw(spark, data_dir)).clean()
+    clean = panels.clean_epidemic_frame(panels.raw(spark, data_dir), audited=False).clean()
     return profile.top_k_by_max(clean, "iso_code", "total_cases", 10, "peak_total_cases")
 
 
@@ -124,7 +124,7 @@ ORDER BY peak_total_cases DESC, iso_code LIMIT 10
 
 def sort_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     """First 20 cleaned rows by deaths descending, then date, code and row id, NULLs last."""
-    clean = panels.clean_epidemic_frame(panels.raw(spark, data_dir)).clean()
+    clean = panels.clean_epidemic_frame(panels.raw(spark, data_dir), audited=False).clean()
     order = [
         F.col("total_deaths").desc_nulls_last(),
         F.col("date").asc_nulls_last(),

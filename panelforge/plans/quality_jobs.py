@@ -270,23 +270,21 @@ def _report_inputs(spark: SparkSession, data_dir: str):
     return locations, epidemic
 
 
-def quality_scorecards(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_AS_OF) -> tuple[DataFrame, DataFrame]:
-    """Scorecards of the entity table and the epidemic panel, and the epidemic panel's row flags."""
+def quality_scorecards(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_AS_OF) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Scorecards of the entity table and the epidemic panel, and the row flags of each table."""
     locations, epidemic = _report_inputs(spark, data_dir)
     all_rules = rules.domain_rules(date_parsed=True)
     cross = rules.cross_column_rules()
-    loc_card = quality.scorecard(
-        locations,
-        "Locations",
-        [c for c in locations.columns],
-        ["iso_code"],
-        rules.select_rules(all_rules, rules.LOCATION_VALIDITY),
-        rules.select_rules(cross, rules.LOCATION_CONSISTENCY),
+    loc_validity = rules.select_rules(all_rules, rules.LOCATION_VALIDITY)
+    loc_consistency = rules.select_rules(cross, rules.LOCATION_CONSISTENCY)
+    loc_card = quality.scorecard(locations, "Locations", locations.columns, ["iso_code"], loc_validity, loc_consistency)
+    loc_flags = quality.row_flags(
+        panels.locations_table(panels.parsed(panels.raw(spark, data_dir))), locations.columns, ["iso_code"], loc_validity, loc_consistency
     )
     validity, consistency = _panel_rules()
     epi_card = quality.scorecard(epidemic, "Epidemic_Trend", PANEL_COLUMNS, PANEL_KEYS, validity, consistency, "date", as_of, MAX_AGE_DAYS)
     flags = quality.row_flags(epidemic, PANEL_COLUMNS, PANEL_KEYS, validity, consistency, "date", as_of, MAX_AGE_DAYS)
-    return loc_card.unionByName(epi_card), flags
+    return loc_card.unionByName(epi_card), {"locations": loc_flags, "epidemic": flags}
 
 
 def quality_scorecard_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -299,7 +297,8 @@ def quality_scorecard_report(spark: SparkSession, data_dir: str, out_dir: str |
     cards, flags = quality_scorecards(spark, data_dir)
     card_path = os.path.join(out_dir, "scorecard")
     files.write_csv(cards.select("table_name", "dimension", "score", "issues", "band").coalesce(1), card_path)
-    flags.write.mode("overwrite").parquet(os.path.join(out_dir, "epidemic_row_flags"))
+    for table, rows in flags.items():
+        rows.write.mode("overwrite").parquet(os.path.join(out_dir, f"{table}_row_flags"))
     return files.read_csv(spark, card_path, SCORECARD_SCHEMA)
 
 

@@ -11,9 +11,8 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import os
-import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from panelforge.functions import parse_iso_date
@@ -28,7 +27,6 @@ from panelforge.sources.raw import read_hierarchy_levels, read_measure_catalog
 LOG = logging.getLogger(__name__)
 
 STAR_TABLES = ["Dim_Time", "Dim_Location_Context", "Fact_Daily_Trend"]
-DERBY_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
 
 _TS = f"TIMESTAMP '{DEFAULT_RUN_TS:%Y-%m-%d %H:%M:%S}'"
 
@@ -61,21 +59,30 @@ def _keyed_rows(df: DataFrame) -> DataFrame:
 
 
 def build_star(
-    spark: SparkSession, data_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS, log: RunLog | None = None
+    spark: SparkSession, data_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS, numbered: bool = True
 ) -> dict[str, DataFrame]:
-    """Dimensions (written) and the enriched fact (lazy), with the fact's repaired-cell count kept."""
+    """Dimensions (written) and the enriched fact (lazy), with the fact's repaired-cell count kept.
+
+    The key lookup is written once; the fact reads the written rows. ``numbered=False`` leaves out
+    ``fact_sk``.
+    """
     out_dir = job_dir(spark, "star")
-    epidemic, prevention, locations = clean_inputs(spark, data_dir, os.path.join(out_dir, "clean"))
+    epidemic, _, locations = clean_inputs(spark, data_dir, os.path.join(out_dir, "clean"))
     day = _staged(spark, warehouse.dim_time(epidemic, run_ts), os.path.join(out_dir, "Dim_Time"))
     loc = _staged(spark, warehouse.dim_location(locations, run_ts), os.path.join(out_dir, "Dim_Location_Context"))
-    fact, _ = warehouse.fact_enriched(_keyed_rows(epidemic), None, loc, day, run_ts)
-    return {"Dim_Time": day, "Dim_Location_Context": loc, "Fact_Daily_Trend": fact}
+    looked_up = warehouse.lookup_keys(_keyed_rows(epidemic), loc, day, {"population": "__pop"})
+    keyed = warehouse.orphan_gate(_staged(spark, looked_up, os.path.join(out_dir, "keyed")), ["location_sk", "time_sk"])
+    return {"Dim_Time": day, "Dim_Location_Context": loc, "Fact_Daily_Trend": warehouse.fact_enriched(keyed, run_ts, numbered)}
+
+
+def _cleaned_dates(raw: DataFrame) -> DataFrame:
+    """The dates of the cleaned panel, repeated as in the raw rows: deduplication loses no date."""
+    return panels.parsed(panels.without_aggregates(raw)).select("date")
 
 
 def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every calendar day between the first and last cleaned date, with calendar attributes."""
-    epidemic, _, _ = clean_inputs(spark, data_dir)
-    return warehouse.dim_time(epidemic, DEFAULT_RUN_TS)
+    return warehouse.dim_time(_cleaned_dates(panels.raw(spark, data_dir)), DEFAULT_RUN_TS)
 
 
 DIM_TIME_SQL = f"SELECT *, {_TS} AS etl_loaded_at FROM ({DIM_TIME}) d"
@@ -83,7 +90,7 @@ DIM_TIME_SQL = f"SELECT *, {_TS} AS etl_loaded_at FROM ({DIM_TIME}) d"
 
 def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per code with nine context attributes, keys in order of first appearance."""
-    _, _, locations = clean_inputs(spark, data_dir)
+    locations = panels.clean_locations_frame(panels.raw(spark, data_dir), audited=False).clean()
     return warehouse.dim_location(locations, DEFAULT_RUN_TS)
 
 
@@ -92,10 +99,9 @@ DIM_LOCATION_SQL = f"SELECT *, {_TS} AS etl_loaded_at FROM ({DIM_LOCATION}) d"
 
 def lookup_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Location and time keys of every cleaned epidemic row; a miss gives NULL."""
-    epidemic, _, locations = clean_inputs(spark, data_dir)
-    day = warehouse.dim_time(epidemic, DEFAULT_RUN_TS)
-    loc = warehouse.dim_location(locations, DEFAULT_RUN_TS)
-    return warehouse.lookup_keys(epidemic, loc, day).select("record_id", "location_sk", "time_sk")
+    epidemic = panels.clean_epidemic_frame(panels.raw(spark, data_dir), audited=False).clean()
+    looked_up = warehouse.lookup_keys(epidemic, dim_location(spark, data_dir), dim_time(spark, data_dir))
+    return looked_up.select("record_id", "location_sk", "time_sk")
 
 
 LOOKUP_SURROGATE_KEYS_SQL = f"""
@@ -105,16 +111,46 @@ FROM ({CLEAN_EPIDEMIC}) e LEFT JOIN ({DIM_LOCATION}) l ON e.iso_code = l.iso_cod
 
 
 def orphan_gate(spark: SparkSession, data_dir: str, policy: str = "drop") -> DataFrame:
-    """Key-resolved cleaned rows with unresolved rows dropped (or the job failed, with ``fail``)."""
-    return warehouse.orphan_gate(lookup_surrogate_keys(spark, data_dir), ["location_sk", "time_sk"], policy)
+    """Key-resolved cleaned rows with unresolved rows dropped (or the job failed, with ``fail``).
+
+    The passed rows are written and read back; the number of dropped rows is logged.
+    """
+    dropped = Observation("orphan_gate")
+    passed = warehouse.orphan_gate(lookup_surrogate_keys(spark, data_dir), ["location_sk", "time_sk"], policy, dropped=dropped)
+    kept = _staged(spark, passed, os.path.join(job_dir(spark, "orphan_gate"), "passed"))
+    if policy == "drop":
+        LOG.warning("orphan_gate: %d rows with unresolved keys dropped", dropped.get["orphans"])
+    return kept
 
 
 ORPHAN_GATE_SQL = f"SELECT * FROM ({LOOKUP_SURROGATE_KEYS_SQL}) k WHERE location_sk IS NOT NULL AND time_sk IS NOT NULL"
 
 
-def fact_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main fact: repaired cumulatives, clipped flows and five derived measures."""
-    return build_star(spark, data_dir)["Fact_Daily_Trend"].drop("__repairs")
+def _write_fact(spark: SparkSession, data_dir: str, path: str, log: RunLog, run_ts: dt.datetime) -> dict[str, DataFrame]:
+    """The star with its fact written to ``path``; rows in and out and repaired cells go to the log."""
+    raw_rows = panels.raw(spark, data_dir).count()
+    with log.step("build_star", "transform", rows_in=raw_rows) as info:
+        star = build_star(spark, data_dir, run_ts)
+        seen = Observation("fact_enriched")
+        fact = star["Fact_Daily_Trend"].observe(seen, F.count(F.lit(1)).alias("rows"), F.sum("__repairs").alias("repairs"))
+        star["Fact_Daily_Trend"] = _staged(spark, fact, path).drop("__repairs")
+        info["rows_out"] = int(seen.get["rows"])
+        info["note"] = f"{int(seen.get['repairs'] or 0)} cumulative cells repaired"
+        LOG.info("fact_enriched: %s", info["note"])
+    return star
+
+
+def fact_enriched(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The main fact: repaired cumulatives, clipped flows and five derived measures.
+
+    The fact and a run log with its rows in and out and repaired cells are written.
+    """
+    out_dir = out_dir or job_dir(spark, "fact_enriched")
+    log = RunLog(DEFAULT_RUN_TS)
+    try:
+        return _write_fact(spark, data_dir, os.path.join(out_dir, "fact"), log, DEFAULT_RUN_TS)["Fact_Daily_Trend"]
+    finally:
+        log.to_dataframe(spark).write.mode("overwrite").parquet(os.path.join(out_dir, "run_log"))
 
 
 _FACT_ENRICHED_SQL_BODY = f"""
@@ -261,8 +297,6 @@ SELECT CAST(row_number() OVER (ORDER BY p.record_id) AS BIGINT) AS fact_sk, CAST
 FROM p JOIN l ON p.iso_code = l.iso_code, b
 """
 
-SINK_JDBC_SQL = FACT_ZERO_FILLED_SQL
-
 
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows joined to both dimensions: code, continent, date and year with cases."""
@@ -283,7 +317,10 @@ FROM ({FACT_ENRICHED_SQL}) f JOIN ({DIM_LOCATION}) l ON f.location_sk = l.locati
 
 def olap_cases_by_continent_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """New cases by continent and year over the star built from the raw panel; year, then cases."""
-    rows = star_join(spark, data_dir).filter(F.col("continent").isNotNull())
+    star = build_star(spark, data_dir, numbered=False)
+    rows = warehouse.star_join(
+        star["Fact_Daily_Trend"], star["Dim_Location_Context"], star["Dim_Time"], ["continent", "year", "new_cases"]
+    ).filter(F.col("continent").isNotNull())
     grouped = rows.groupBy("continent", "year").agg(F.sum("new_cases").alias("new_cases"))
     return grouped.orderBy(F.col("year").asc(), F.col("new_cases").desc(), F.col("continent").asc())
 
@@ -296,7 +333,7 @@ WHERE continent IS NOT NULL GROUP BY continent, year ORDER BY year, new_cases DE
 
 def additivity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact measures rolled up to continent and year by their additivity class from the catalog."""
-    star = build_star(spark, data_dir)
+    star = build_star(spark, data_dir, numbered=False)
     rows = warehouse.star_join(
         star["Fact_Daily_Trend"],
         star["Dim_Location_Context"],
@@ -459,7 +496,7 @@ def write_star(spark: SparkSession, star: dict, out_dir: str, log: RunLog, table
     """Verify the fact's keys against the dimensions, then write the star tables as headed CSV.
 
     The distinct fact keys missing from each dimension must number zero before anything is
-    written. Each table is written by one overwrite, so a rerun replaces it whole.
+    written. Each table is published whole or not at all, so a rerun after a failure is safe.
     """
     fact = star["Fact_Daily_Trend"]
     with log.step("verify_keys", "check", rows_in=star.get("__rows", {}).get("Fact_Daily_Trend")) as info:
@@ -471,10 +508,7 @@ def write_star(spark: SparkSession, star: dict, out_dir: str, log: RunLog, table
     written = {}
     for name in tables or STAR_TABLES:
         with log.step(f"write_{name}", "load", rows_in=star.get("__rows", {}).get(name)) as info:
-            df = star[name]
-            if name == "Fact_Daily_Trend":
-                df = df.drop("__repairs")
-            written[name] = files.write_csv(df, os.path.join(out_dir, name))
+            written[name] = files.write_csv(star[name].drop("__repairs"), os.path.join(out_dir, name))
             info["rows_out"] = written[name]
     return written
 
@@ -488,20 +522,8 @@ def star_etl_load(spark: SparkSession, data_dir: str, out_dir: str | None = None
     out_dir = out_dir or job_dir(spark, "star_etl_load")
     log = RunLog(run_ts)
     try:
-        raw_rows = panels.raw(spark, data_dir).count()
-        with log.step("build_star", "transform", rows_in=raw_rows) as info:
-            star = build_star(spark, data_dir, run_ts)
-            staged = os.path.join(out_dir, "_staging", "fact")
-            star["Fact_Daily_Trend"].write.mode("overwrite").parquet(staged)
-            star["Fact_Daily_Trend"] = spark.read.parquet(staged)
-            stats = star["Fact_Daily_Trend"].agg(F.count(F.lit(1)).alias("n"), F.sum("__repairs").alias("r")).first()
-            info["rows_out"] = int(stats["n"])
-            info["note"] = f"{int(stats['r'] or 0)} cumulative cells repaired"
-            star["__rows"] = {
-                "Fact_Daily_Trend": int(stats["n"]),
-                "Dim_Time": star["Dim_Time"].count(),
-                "Dim_Location_Context": star["Dim_Location_Context"].count(),
-            }
+        star = _write_fact(spark, data_dir, os.path.join(out_dir, "_staging", "fact"), log, run_ts)
+        star["__rows"] = {name: star[name].count() for name in STAR_TABLES}
         written = write_star(spark, star, out_dir, log)
     finally:
         log.to_dataframe(spark).write.mode("overwrite").parquet(os.path.join(out_dir, "run_log"))
@@ -523,44 +545,43 @@ def etl_run_log(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return spark.read.parquet(os.path.join(out_dir, "run_log"))
 
 
-def etl_end_to_end(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+def load_databases(
+    spark: SparkSession, data_dir: str, reconciled: jdbc.Database, star: jdbc.Database, out_dir: str | None = None
+) -> DataFrame:
     """Raw panel to reconciled tables to the integer star, appended to two databases, then checked.
 
-    The six tables are appended (explicit append mode, batches of 10,000 rows) to two embedded
-    databases private to this process: the reconciled tables to one, the star to the other,
-    dimensions before the fact. Fact rows whose keys have no dimension row are then counted
-    by the star database and reported as a warning.
+    The reconciled tables go to one database and the star to the other, dimensions before the
+    fact. The star's database then counts fact rows whose keys have no dimension row, which are
+    reported as a warning. The run log is written under ``out_dir``, also when a step fails.
     """
-    run_id = run_id or uuid.uuid4().hex[:12]
+    out_dir = out_dir or job_dir(spark, "load_databases")
     log = RunLog(DEFAULT_RUN_TS)
-    tables = zero_filled_star(spark, data_dir)
-    urls = {
-        "reconciled": f"jdbc:derby:memory:reconciled_{run_id};create=true",
-        "warehouse": f"jdbc:derby:memory:warehouse_{run_id};create=true",
-    }
     order = [
-        ("reconciled", "Locations"),
-        ("reconciled", "Epidemic_Trend"),
-        ("reconciled", "Prevention_Measures"),
-        ("warehouse", "Dim_Time"),
-        ("warehouse", "Dim_Location_Context"),
-        ("warehouse", "Fact_Daily_Trend"),
+        (reconciled, "Locations"),
+        (reconciled, "Epidemic_Trend"),
+        (reconciled, "Prevention_Measures"),
+        (star, "Dim_Time"),
+        (star, "Dim_Location_Context"),
+        (star, "Fact_Daily_Trend"),
     ]
     appended = {}
-    for db, name in order:
-        with log.step(f"append_{name}", "load") as info:
-            appended[name] = jdbc.append_table(tables[name], urls[db], name, DERBY_DRIVER)
-            info["rows_out"] = appended[name]
-    counts = post_load_orphans(spark, urls["warehouse"])
-    for r in counts.collect():
-        if r["orphan_rows"]:
-            note = f"{r['orphan_rows']} fact rows with unknown {r['fk_column']}"
-            LOG.warning("check_integrity: %s", note)
-            log.add("check_integrity", "check", None, None, 0.0, "warning", note)
+    try:
+        tables = zero_filled_star(spark, data_dir)
+        for database, name in order:
+            with log.step(f"append_{name}", "load") as info:
+                appended[name] = info["rows_out"] = jdbc.append_table(tables[name], database, name)
+        for r in post_load_orphans(spark, star).collect():
+            if r["orphan_rows"]:
+                note = f"{r['orphan_rows']} fact rows with unknown {r['fk_column']}"
+                LOG.warning("check_integrity: %s", note)
+                log.add("check_integrity", "check", None, None, 0.0, "warning", note)
+    finally:
+        log.to_dataframe(spark).write.mode("overwrite").parquet(os.path.join(out_dir, "run_log"))
     return spark.createDataFrame([(n, appended[n]) for _, n in order], "table_name string, rows_appended bigint")
 
 
-ETL_END_TO_END_SQL = f"""
+#: Rows per table that ``load_databases`` appends.
+LOADED_ROW_COUNTS_SQL = f"""
 WITH p AS ({_RECONCILED_PANELS_SQL}), l AS ({_RECONCILED_LOCATIONS_SQL})
 SELECT 'Locations' AS table_name, CAST(count(*) AS BIGINT) AS rows_appended FROM l
 UNION ALL SELECT 'Epidemic_Trend', CAST(count(*) AS BIGINT) FROM p
@@ -571,7 +592,7 @@ UNION ALL SELECT 'Fact_Daily_Trend', CAST(count(*) AS BIGINT) FROM p
 """
 
 
-def post_load_orphans(spark: SparkSession, url: str) -> DataFrame:
+def post_load_orphans(spark: SparkSession, database: jdbc.Database) -> DataFrame:
     """Fact rows per foreign key with no dimension row, counted by the database after loading."""
     parts = []
     for fk, dim in [("location_sk", "Dim_Location_Context"), ("time_sk", "Dim_Time")]:
@@ -579,16 +600,14 @@ def post_load_orphans(spark: SparkSession, url: str) -> DataFrame:
             f'SELECT COUNT(*) AS "orphan_rows" FROM Fact_Daily_Trend f '
             f'WHERE NOT EXISTS (SELECT 1 FROM {dim} d WHERE d."{fk}" = f."{fk}")'
         )
-        counted = jdbc.read_query(spark, url, query, DERBY_DRIVER)
+        counted = jdbc.read_query(spark, database, query)
         parts.append(counted.select(F.lit(fk).alias("fk_column"), F.col("orphan_rows").cast("long")))
     return parts[0].unionByName(parts[1])
 
 
-def sink_jdbc(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
-    """The script star appended to an empty embedded database (dimensions first) and the fact read back."""
-    run_id = run_id or uuid.uuid4().hex[:12]
-    url = f"jdbc:derby:memory:sink_{run_id};create=true"
+def load_star_database(spark: SparkSession, data_dir: str, database: jdbc.Database) -> DataFrame:
+    """The integer star appended to a database (dimensions first) and the fact read back in key ranges."""
     tables = zero_filled_star(spark, data_dir)
     for name in ["Dim_Location_Context", "Dim_Time", "Fact_Daily_Trend"]:
-        jdbc.append_table(tables[name], url, name, DERBY_DRIVER)
-    return jdbc.read_table(spark, url, "Fact_Daily_Trend", DERBY_DRIVER)
+        jdbc.append_table(tables[name], database, name)
+    return jdbc.read_table(spark, database, "Fact_Daily_Trend", "fact_sk")

@@ -22,9 +22,15 @@ from panelforge.sources.raw import RAW_SCHEMA
 STREAM_COLUMNS = ["record_id", "iso_code", "date", "reported_at"]
 
 
-def raw_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Raw panel Parquet files arriving in ``source_dir``, read as a stream with the declared schema."""
-    return spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
+def raw_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Raw panel Parquet files arriving in ``source_dir``, read as a stream with the declared schema.
+
+    A micro-batch takes every file that has arrived, unless ``files_per_batch`` sets a limit.
+    """
+    reader = spark.readStream.schema(RAW_SCHEMA)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source_dir)
 
 
 def with_verdicts(df: DataFrame) -> DataFrame:
@@ -53,7 +59,7 @@ def start_validated_ingest(
     clean_dir: str,
     quarantine_dir: str,
     checkpoint_dir: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the validating ingestion; with ``available_now`` it stops once the backlog is done."""

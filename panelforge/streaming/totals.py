@@ -37,7 +37,12 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
 
 
 def start_first_arrivals(
-    spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str, files_per_batch: int = 1, available_now: bool = True
+    spark: SparkSession,
+    source_dir: str,
+    sink_dir: str,
+    checkpoint_dir: str,
+    files_per_batch: int | None = None,
+    available_now: bool = True,
 ) -> StreamingQuery:
     """Maintain first arrivals from the files arriving in ``source_dir``."""
 

@@ -40,6 +40,10 @@ def test_lenient_dates(spark):
 def test_audit_text(spark):
     df = spark.createDataFrame([(-1500.0,), (0.0,), (1e7,), (12.25,), (None,)], "v double")
     assert [r.t for r in df.select(audit_text("v").alias("t")).collect()] == ["-1500.0", "0.0", "10000000.0", "12.25", None]
+    exact = [1e30, -1.5e-4, 1e-12, 12345678.9, 1.23456789012e8, 0.1 + 0.2, 1e7 / 3, 5e-324, -1.7976931348623157e308]
+    texts = [r.t for r in spark.createDataFrame([(v,) for v in exact], "v double").select(audit_text("v").alias("t")).collect()]
+    assert [float(t) for t in texts] == exact and not any("E" in t for t in texts)
+    assert texts[1] == "-0.00015" and texts[3] == "12345678.9"
 
 
 def test_completeness_counts_cells(spark):
@@ -105,8 +109,8 @@ def test_script_block_fill_then_dedup(spark):
     df = spark.createDataFrame(
         [(1, "QAB", "2021-01-01", 10.0), (2, "QAB", "2021-01-01", 20.0), (3, "QAB", "2021-01-02", None)],
         "record_id long, iso_code string, date string, total_cases double",
-    ).withColumns({"new_cases": F.lit(1.0), "new_deaths": F.lit(0.0), "total_deaths": F.lit(0.0)})
-    out = panels.reconciled_epidemic(df).orderBy("date")
+    ).withColumns({c: F.lit(0.0) for c in ["new_cases", "new_deaths", "total_deaths", "people_vaccinated", "new_tests", "stringency_index"]})
+    out = panels.reconciled_panels(df).orderBy("date")
     assert rows(out, "date", "total_cases") == [(dt.date(2021, 1, 1), 10), (dt.date(2021, 1, 2), 20)]
 
 

@@ -96,7 +96,7 @@ def test_isolation_forest_finds_planted_anomalies(spark):
     assert out.anomaly_score.between(0.0, 1.0, inclusive="right").all()
 
 
-def test_kth_largest_is_exact_when_refining(spark):
+def test_kth_largest_is_exact_with_ties(spark):
     from panelforge.operators.isolation_forest import kth_largest
 
     rng = np.random.default_rng(11)
@@ -104,7 +104,25 @@ def test_kth_largest_is_exact_when_refining(spark):
     df = spark.createDataFrame(pd.DataFrame({"v": values}))
     ordered = np.sort(values)[::-1]
     for k in (1, 7, 50, 51, 400, 20_050):
-        assert kth_largest(df, "v", k, len(values), accuracy=100, sort_limit=300) == ordered[k - 1]
+        assert kth_largest(df, "v", k, len(values)) == ordered[k - 1]
+    blocks = spark.createDataFrame([(float(i % 2),) for i in range(1000)], "v double")
+    assert [kth_largest(blocks, "v", k, 1000) for k in (1, 500, 501, 1000)] == [1.0, 1.0, 0.0, 0.0]
+
+
+def test_percentiles_equal_sorting(spark):
+    from panelforge.operators.ranks import percentiles, values_at_ranks
+
+    rng = np.random.default_rng(5)
+    a = np.concatenate([np.zeros(3000), np.exp(rng.normal(0.0, 6.0, 4001)), [-1e12, 1e300]])
+    df = spark.createDataFrame(pd.DataFrame({"a": a})).withColumn("b", F.lit(None).cast("double"))
+    probs = [0.0, 0.25, 0.5, 0.9, 1.0]
+    got = percentiles(df, ["a", "b"], probs)
+    assert np.allclose(got["a"], np.quantile(a, probs), rtol=1e-12) and got["b"] == [None] * 5
+    near = percentiles(df, ["a"], [0.25, 0.75], rank_error=0.01)["a"]
+    assert near == percentiles(df.repartition(7), ["a"], [0.25, 0.75], rank_error=0.01)["a"]
+    assert abs((a <= near[1]).mean() - 0.75) <= 0.011
+    odd = spark.createDataFrame([(float("inf"),), (float("-inf"),), (1.0,), (float("nan"),), (2.0,)], "v double")
+    assert [values_at_ranks(odd, {"v": [r]})["v"][r] for r in (1, 2, 3, 4)] == [float("-inf"), 1.0, 2.0, float("inf")]
 
 
 def test_star_from_spec_references_its_dimensions(spark, data_root, tmp_path):

@@ -7,12 +7,15 @@ import io
 import os
 import zipfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from panelforge.plans import warehouse_jobs
 from panelforge.sources import files, jdbc
 from panelforge.sources.raw import coerce_types
 from panelforge.sources.workbooks import read_first_sheet, scan_workbooks
 from panelforge.streaming import ingest, totals
+from tests.conftest import duck_views
 
 RAW_ROWS = [
     # made-up raw rows for the tests: valid, bad date, lower-case code, aggregate, NULL code
@@ -42,6 +45,30 @@ def test_csv_round_trip_overwrites(spark, tmp_path):
     assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
 
 
+def test_failed_csv_write_leaves_the_table_whole(spark, tmp_path):
+    path = str(tmp_path / "t")
+    rows = spark.range(0, 100, 1, 4).toDF("k")
+    files.write_csv(rows, path)
+    broken = rows.select(F.when(F.col("k") == 60, F.raise_error(F.lit("stopped"))).otherwise(F.col("k") + 1000).alias("k"))
+    with pytest.raises(Exception, match="stopped"):
+        files.write_csv(broken, path)
+    assert sorted(r.k for r in files.read_csv(spark, path, "k long").collect()) == list(range(100))
+    assert files.write_csv(rows.limit(3), path) == 3
+    assert files.read_csv(spark, path, "k long").count() == 3
+
+
+def test_databases_are_loaded_and_read_back_in_ranges(spark, data_root, tmp_path):
+    folder = os.path.join(data_root, "sf0.001")
+    targets = [jdbc.Database(f"jdbc:derby:memory:pf_test_{n};create=true", "org.apache.derby.jdbc.EmbeddedDriver") for n in "ab"]
+    got = sorted(map(tuple, warehouse_jobs.load_databases(spark, folder, *targets, str(tmp_path)).collect()))
+    assert got == sorted(duck_views(folder).execute(warehouse_jobs.LOADED_ROW_COUNTS_SQL).fetchall())
+    log = spark.read.parquet(str(tmp_path / "run_log")).collect()
+    assert len(log) == 6 and all(r.status == "ok" for r in log)
+    back = jdbc.read_table(spark, targets[1], "Fact_Daily_Trend", "fact_sk", rows_per_task=500)
+    assert back.rdd.getNumPartitions() > 1
+    assert back.select("fact_sk").distinct().count() == back.count() == dict(got)["Fact_Daily_Trend"]
+
+
 def test_coerce_types_turns_junk_into_null(spark):
     # made-up text cells, some deliberately corrupted
     df = spark.createDataFrame([(1, "QAB", "12.5"), (2, "QAB", "12,5"), (3, "QAB", "nan"), (4, "QAB", ""), (5, "QAB", "1e3")], "record_id long, iso_code string, p string")
@@ -104,11 +131,11 @@ def test_workbooks_read_first_sheet_in_parallel(spark, tmp_path):
 
 
 def test_jdbc_append_is_explicit_and_doubles(spark):
-    url = "jdbc:derby:memory:pf_test_append;create=true"
+    database = jdbc.Database("jdbc:derby:memory:pf_test_append;create=true", "org.apache.derby.jdbc.EmbeddedDriver")
     df = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
-    assert jdbc.append_table(df, url, "T_APPEND", "org.apache.derby.jdbc.EmbeddedDriver") == 2
-    jdbc.append_table(df, url, "T_APPEND", "org.apache.derby.jdbc.EmbeddedDriver")
-    assert jdbc.read_table(spark, url, "T_APPEND", "org.apache.derby.jdbc.EmbeddedDriver").count() == 4
+    assert jdbc.append_table(df, database, "T_APPEND") == 2
+    jdbc.append_table(df, database, "T_APPEND")
+    assert jdbc.read_table(spark, database, "T_APPEND").count() == 4
 
 
 def test_stream_validates_and_restarts(spark, tmp_path):
