@@ -42,9 +42,9 @@ _LOG_GAMMA = np.round(np.log(_gamma_table()), 6).astype(np.float32)
 
 
 def _values(terms: np.ndarray, counts: np.ndarray, salts: np.ndarray) -> np.ndarray:
-    """Logarithm of each term's value in each sample (terms x samples)."""
-    log_weight = np.round(np.log(1 + np.log(counts)), 6).astype(np.float32)[:, None]
-    draws = mix(terms[:, None] ^ salts[None, :])
+    """Logarithm of each term's value in each sample (samples x terms)."""
+    log_weight = np.round(np.log(1 + np.log(counts)), 6).astype(np.float32)
+    draws = mix(terms ^ salts[:, None])
     r = _GAMMA[draws & np.uint64(0xFFFF)]
     beta = ((draws >> np.uint64(16)) & np.uint64(0xFFFFFF)).astype(np.float32) / np.float32(1 << 24)
     step = np.floor(log_weight / r + beta)
@@ -65,12 +65,14 @@ def fingerprints(texts: list[str]) -> np.ndarray:
     # each (term, count) is drawn for once per chunk, however many texts hold it
     _, one, where = np.unique(mix(hashes) + counts.astype(np.uint64), return_index=True, return_inverse=True)
     begins = np.flatnonzero(np.concatenate([[True], owner[1:] != owner[:-1]]))
+    terms, weights = hashes[one], counts[one]
     for at in range(0, SAMPLES, 16):  # 16 samples at a time keep the arrays small
-        salts = _SALTS[at : at + 16]
-        # blocks that fit the processor's cache
-        values = np.concatenate([_values(hashes[one[i : i + 2048]], counts[one[i : i + 2048]], salts) for i in range(0, len(one), 2048)])
-        least = np.minimum.reduceat(values[where], begins, axis=0)
-        out[owner[begins], at : at + 16] = 1 + (mix(least.view(np.uint32).astype(np.uint64)) % np.uint64(255)).astype(np.uint8)
+        values = np.empty((16, len(one)), np.float32)
+        for i in range(0, len(one), 2048):  # blocks that fit the processor's cache
+            values[:, i : i + 2048] = _values(terms[i : i + 2048], weights[i : i + 2048], _SALTS[at : at + 16])
+        for k, row in enumerate(values, at):
+            least = np.minimum.reduceat(row[where], begins)
+            out[owner[begins], k] = 1 + (mix(least.view(np.uint32).astype(np.uint64)) % np.uint64(255)).astype(np.uint8)
     return out
 
 
