@@ -1,11 +1,10 @@
 """Near-duplicate documents: a MinHash LSH forest over five-word shingles, then exact verification.
 
-Each text has one label of DEPTH MinHash values per tree. Texts that share a label's prefix are in
-one node of the tree's trie. The shortest prefix is chosen so that a pair at the wanted similarity
-meets in some tree with the target recall. In a node of few texts all pairs are verified; a larger
-node is a hot group, so each of its texts is compared with one pivot, and the prefix grows by one
-value until the groups are small. Trees have different pivots, which links large groups of copies by
-work that grows with their size, not its square.
+Each text has one label of DEPTH MinHash values per tree. Texts with equal labels in some tree are
+candidates; a pair at the wanted similarity meets with the target recall. Under a label of few texts
+all pairs are listed and verified. Labels of more texts are hot: the texts that they connect form a
+family, cut into blocks, and every two blocks are compared as a whole. That verifies each pair of the
+family once and returns counts and a few links per text, so no list of pairs grows with its square.
 
 Defined results: equal texts are copies whatever their length. A text of one to four words is one
 shingle. Texts without words have no near duplicates but copies. NULL counts as empty.
@@ -26,23 +25,21 @@ from panelforge.llm.words import Words, mix, split_words, text_chunks
 
 SHINGLE = 5
 SIMILARITY = 0.8
-TREES, DEPTH = 16, 8
+TREES = 16
 RECALL = 0.995
-#: Texts in one trie node whose pairs are all verified; larger nodes are split by longer prefixes.
+#: The longest labels with which a pair at SIMILARITY still meets in some tree with the recall.
+DEPTH = max(d for d in range(1, 9) if 1 - (1 - SIMILARITY**d) ** TREES >= RECALL)
+#: Texts under one label whose pairs are listed; more make a family that is compared by blocks.
 ALL_PAIRS = 12
+#: Texts in a block of a family, on average.
+BLOCK = 128
+#: Cells of the tables of texts and shingles that a comparison holds at a time.
+CELLS = 1 << 23
 #: Bits of the filter that tells tasks which texts have candidates, whatever the corpus's size.
 FILTER_BITS = 1 << 23
 _FACTORS = np.random.Generator(np.random.PCG64(5)).integers(0, 2**63, (TREES * DEPTH, 2), np.uint64) | np.uint64(1)
 
 
-def shortest_prefix(similarity: float = SIMILARITY, recall: float = RECALL) -> int:
-    """The longest prefix with which a pair of that similarity still meets in some tree with the recall."""
-    depth = DEPTH
-    while depth > 1 and 1 - (1 - similarity**depth) ** TREES < recall:
-        depth -= 1
-    return depth
-
-
 def text_key(text: Column) -> Column:
     """64-bit identity of a text; NULL counts as empty."""
     return F.xxhash64(F.coalesce(text.cast("string"), F.lit("")))
@@ -83,28 +80,25 @@ def _sign(docs: DataFrame) -> DataFrame:
     return source.mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, key long, label binary")
 
 
-def candidates(texts: DataFrame) -> DataFrame:
-    """Pairs (a, b) of text keys that the forest proposes, a < b; texts has key and label."""
-    depth = shortest_prefix()
+def candidates(texts: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Pairs (a, b) of text keys, a < b, and families (key, family), None without hot labels.
+
+    Together they hold every pair with an equal label; no pair lies within a family. texts has key
+    and label.
+    """
     tree = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
-    rows = texts.where("label is not null").select("key", tree, "label").select("key", "tree", F.substring("label", F.col("tree") * (2 * DEPTH) + 1, F.lit(2 * DEPTH)).alias("label"))
-    found = []
-    while True:
-        node = F.xxhash64("tree", F.substring("label", 1, 2 * depth))
-        rows = rows.select("key", "tree", "label", node.alias("node"))
-        nodes = rows.groupBy("node").agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("key", "node"), "key"))["key"].alias("pivot")).where("n > 1")
-        rows = staged(rows.join(nodes, "node"), "forest")
-        few = rows.where(F.col("n") <= ALL_PAIRS).groupBy("node").agg(F.collect_list("key").alias("keys"))  # ALL_PAIRS at most
-        found.append(few.select(F.explode("keys").alias("a"), "keys").select("a", F.explode("keys").alias("b")).where("a < b"))
-        rows = rows.where(F.col("n") > ALL_PAIRS)
-        found.append(rows.where("key != pivot").select(F.least("key", "pivot").alias("a"), F.greatest("key", "pivot").alias("b")))
-        if depth == DEPTH or rows.isEmpty():
-            break
-        depth += 1
-    pairs = found[0]
-    for more in found[1:]:
-        pairs = pairs.union(more)
-    return pairs.distinct()
+    own = F.substring("label", F.col("tree") * (2 * DEPTH) + 1, F.lit(2 * DEPTH))
+    rows = texts.where("label is not null").select("key", tree, "label").select("key", F.xxhash64("tree", own).alias("node"))
+    nodes = rows.groupBy("node").agg(F.count("*").alias("n"), F.min("key").alias("pivot")).where("n > 1")
+    rows = staged(rows.join(nodes, "node"), "forest")
+    few = rows.where(F.col("n") <= ALL_PAIRS).groupBy("node").agg(F.collect_list("key").alias("keys"))  # ALL_PAIRS at most
+    pairs = few.select(F.explode("keys").alias("a"), "keys").select("a", F.explode("keys").alias("b")).where("a < b").distinct()
+    hot = rows.where((F.col("n") > ALL_PAIRS) & (F.col("key") != F.col("pivot"))).select("key", "pivot")
+    if hot.isEmpty():
+        return pairs, None
+    families = staged(connected_components(hot).toDF("key", "family"), "families")
+    pairs = pairs.join(families.toDF("a", "of_a"), "a", "left").join(families.toDF("b", "of_b"), "b", "left")
+    return pairs.where(F.coalesce(F.col("of_a") != F.col("of_b"), F.lit(True))).select("a", "b"), families
 
 
 def _shingle_sets(docs: DataFrame, bits: np.ndarray) -> DataFrame:
@@ -124,26 +118,74 @@ def _shingle_sets(docs: DataFrame, bits: np.ndarray) -> DataFrame:
     return source.mapInArrow(run, "key long, shingles array<long>").dropDuplicates(["key"])
 
 
-def verified_links(docs: DataFrame, pairs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """The pairs whose shingle sets have at least that Jaccard similarity, with it."""
-    pairs = staged(pairs, "pairs")
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("key"))
+def shingles_of(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """(key, shingles) of the texts with these keys."""
     bits = np.zeros(FILTER_BITS, bool)
-    bits[ends.select(F.col("key").bitwiseAND(FILTER_BITS - 1).cast("int").alias("bit")).distinct().toArrow()["bit"].to_numpy()] = True
-    sets = staged(_shingle_sets(docs, bits).join(ends.distinct(), "key", "left_semi"), "shingles")
+    bits[keys.select(F.col("key").bitwiseAND(FILTER_BITS - 1).cast("int").alias("bit")).distinct().toArrow()["bit"].to_numpy()] = True
+    return staged(_shingle_sets(docs, bits).join(keys.distinct(), "key", "left_semi"), "shingles")
+
+
+def verified_links(pairs: DataFrame, sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """The pairs whose shingle sets have at least that Jaccard similarity."""
     both = pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
     shared = F.size(F.array_intersect("of_a", "of_b"))
     both = both.select("a", "b", F.size("of_a").alias("na"), F.size("of_b").alias("nb"), shared.alias("n"))
-    return both.withColumn("jaccard", F.col("n") / (F.col("na") + F.col("nb") - F.col("n"))).where(F.col("jaccard") >= similarity).select("a", "b", "jaccard")
+    return both.where(F.col("n") / (F.col("na") + F.col("nb") - F.col("n")) >= similarity).select("a", "b")
+
+
+def similar(sets: pa.ChunkedArray, similarity: float) -> np.ndarray:
+    """Whether each two of the shingle sets have at least that Jaccard similarity, as a square table."""
+    sizes = sets.combine_chunks().value_lengths().to_numpy().astype(np.int64)
+    _, column, times = np.unique(sets.combine_chunks().flatten().to_numpy(), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    met = times[column] > 1  # a shingle of one text alone is shared with none
+    column, row = np.unique(column[met], return_inverse=True)[1], row[met]
+    order = np.argsort(column, kind="stable")
+    column, row = column[order], row[order]
+    shared, width = np.zeros((len(sizes), len(sizes))), max(1, CELLS // len(sizes))
+    for at in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+        part = slice(*np.searchsorted(column, [at, at + width]))
+        holds = np.zeros((len(sizes), min(width, int(column[-1]) + 1 - at)), np.float32)
+        holds[row[part], column[part] - at] = 1
+        shared += holds @ holds.T
+    return shared / (sizes[:, None] + sizes - shared) >= similarity
+
+
+def family_links(families: DataFrame, sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """(key, top, n) per text and pair of blocks: how many texts it is similar to, and one it is connected with."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        keys, block = table["key"].to_numpy(), table["block"].to_numpy()
+        links = similar(table["shingles"], similarity)
+        np.fill_diagonal(links, False)
+        if table["low"][0] != table["high"][0]:
+            links &= block[:, None] != block  # pairs within a block are compared where it meets itself
+        n, top, before = links.sum(1), keys, None
+        while before is None or (top != before).any():
+            before, top = top, np.minimum(top, np.where(links, top, np.iinfo(np.int64).max).min(1))
+        some = n > 0
+        return pa.table({"key": keys[some], "top": top[some], "n": n[some].astype(np.int64)})
+
+    blocks = families.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    rows = families.join(blocks, "family").withColumn("block", F.pmod(F.xxhash64("key"), "blocks").cast("int"))
+    rows = rows.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")).join(sets, "key")
+    rows = rows.select("family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "key", "shingles")
+    return rows.groupBy("family", "low", "high").applyInArrow(compare, "key long, top long, n long")
 
 
 def group_texts(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(doc_id, key) of every row, and (key, class, n_links) of the texts with a near duplicate."""
     signed = staged(_sign(docs), "labels")
-    texts = signed.groupBy("key").agg(F.first("label").alias("label"))
-    links = staged(verified_links(docs, candidates(texts)).select("a", "b"), "links")
-    degree = links.union(links.select("b", "a")).groupBy("a").agg(F.count("*").alias("n_links"))
-    classes = connected_components(links).join(degree, F.col("node") == F.col("a")).select(F.col("node").alias("key"), F.col("component").alias("class"), "n_links")
+    pairs, families = candidates(signed.groupBy("key").agg(F.first("label").alias("label")))
+    pairs = staged(pairs, "pairs")
+    keys = pairs.select(F.explode(F.array("a", "b")).alias("key"))
+    sets = shingles_of(docs, keys if families is None else keys.union(families.select("key")))
+    links = verified_links(pairs, sets).select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("l")).select("l.a", "l.b", F.lit(1).cast("long").alias("n"))
+    if families is not None:
+        links = links.union(family_links(families, sets))
+    links = staged(links, "links")
+    degree = links.groupBy("a").agg(F.sum("n").alias("n_links"))
+    classes = connected_components(links.select("a", "b")).join(degree, F.col("node") == F.col("a")).select(F.col("node").alias("key"), F.col("component").alias("class"), "n_links")
     return signed.select("doc_id", "key"), classes
 
 
@@ -160,8 +202,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its class of near duplicates.
 
     class_id is the least doc_id of the class; n_links counts the other texts that were verified as
-    similar to this one, n_copies the documents with this very text. In a hot group links are those
-    to pivots, enough to hold the class together.
+    similar to this one, n_copies the documents with this very text.
     """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     ids, texts = _grouped(docs)

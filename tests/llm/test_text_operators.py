@@ -74,6 +74,20 @@ def test_a_large_group_of_near_copies_is_one_class(spark):
     rows = [(i, " ".join([*words[: i % 150], f"new{i}", *words[i % 150 + 1 :]])) for i in range(200)]
     _, found = near_duplicates._grouped(spark.createDataFrame(rows, "doc_id long, text string"))
     assert found.select("class_id").distinct().collect() == [(0,)]
+    assert found.select("n_links").distinct().collect() == [(199,)]  # any two differ in two words at most
+
+
+def test_all_links_of_a_large_family_are_found(spark):
+    # pages of one template, most of them just less similar to each other than wanted, and pairs that are similar
+    template = prose(200).split()
+    pages = [" ".join([*template, *prose(26).split()]) for _ in range(150)]
+    pages += [p.rsplit(" ", 12)[0] + " " + prose(12) for p in pages]
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in map(str.split, pages)]
+    want = [sum(len(a & b) >= 0.8 * len(a | b) for b in sets) - 1 for a in sets]
+    _, found = near_duplicates._grouped(spark.createDataFrame(list(enumerate(pages)), "doc_id long, text string").repartition(4))
+    ids = {r.key: r.doc_id for r in spark.createDataFrame(list(enumerate(pages)), "doc_id long, text string").select("doc_id", near_duplicates.text_key(F.col("text")).alias("key")).collect()}
+    got = {ids[r.key]: r.n_links for r in found.collect()}
+    assert 0 < sum(want) < len(pages) ** 2 / 2 and [got[i] for i in range(len(pages))] == want
 
 
 def test_fingerprints_follow_the_next_document(spark, data_dir, texts):
