@@ -122,6 +122,16 @@ def test_secrets_and_personal_data_positions(spark, tmp_path):
     assert key not in masked and "abcDEF12345" not in masked and masked.endswith("1111.") and masked.startswith("é😀 ")
 
 
+def test_random_keys_without_a_format_are_secrets(spark):
+    # made-up keys; most long tokens of this corpus are secrets
+    letters = random.Random(8)
+    keys = ["".join(letters.choices(secrets.ALPHABET[:62], k=32)) for _ in range(40)]
+    names = ["read_configuration_from_file", "sendNotificationToSubscribers", "Donaudampfschifffahrt", "content/uploads/2022/05/holiday", "-" * 40, "12345678901234567890"]
+    docs = spark.createDataFrame([(f"before {t} after",) for t in keys + names], "text string")
+    masked = [r.text for r in secrets.mask_secrets(spark, docs, "").collect()]
+    assert sum(secrets.MASK in t for t in masked) >= 38 and set(masked) - {f"before {secrets.MASK} after"} >= {f"before {n} after" for n in names}
+
+
 def test_license_notices(spark):
     docs = spark.createDataFrame([(1, prose(50) + "\nReleased under the MIT License. " + prose(9)), (2, prose(60)), (3, None), (4, "MIT")], "doc_id long, text string")
     notices = spark.createDataFrame([("MIT", "Released under the MIT License")], "license string, text string")
