@@ -30,8 +30,8 @@ SHORT_LIST = CLASSES * PER_CLASS
 #: Words whose counts every task holds; counts of rarer ones are joined.
 COMMON = 1 << 16
 EMBEDDING, STATE = 16, 24
-#: In each of ROUNDS passes the network learns from another one in SHARE of the training documents.
-ROUNDS, SHARE = 2, 8
+#: The training documents are dealt over so many rounds; the replicas are averaged after each.
+ROUNDS = 4
 STEPS, LANES, SCORING_LANES, RATE = 24, 64, 512, 0.01
 END, OTHER = 0, 1
 _END_HASH = np.uint64(0x656E64)
@@ -213,7 +213,7 @@ def vocabulary(counts: DataFrame) -> tuple[Vocabulary, np.ndarray]:
 
 
 def train(docs: DataFrame, known: Vocabulary, frequencies: np.ndarray) -> Network:
-    """Average the replicas that the tasks train, ROUNDS times, each time on other documents."""
+    """Average the replicas that the tasks train, ROUNDS times; each document is learned from in one round."""
     network = Network(frequencies)
     shared = docs.sparkSession.sparkContext.broadcast(known)
 
@@ -240,7 +240,7 @@ def train(docs: DataFrame, known: Vocabulary, frequencies: np.ndarray) -> Networ
                 flat = own.flat().astype(np.float64)
                 yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat * seen), pa.array(np.full(len(flat), seen))], ["at", "weight", "seen"])
 
-        some = docs.where(F.pmod(F.xxhash64("text"), F.lit(SHARE)) == turn).select("text")
+        some = docs.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == turn).select("text")
         learned = some.mapInArrow(learn, "at long, weight double, seen long").groupBy("at").agg((F.sum("weight") / F.sum("seen")).alias("weight")).toArrow()
         if learned.num_rows:
             flat = np.empty(learned.num_rows)

@@ -152,6 +152,15 @@ def test_language_model_and_toxicity_score_every_row(spark, data_dir, texts):
     assert toxicity.toxicity(spark, data_dir).count() == len(texts)
 
 
+def test_the_language_model_learns_from_every_part_of_the_documents(spark):
+    docs = spark.createDataFrame([(prose(30),) for _ in range(400)], "text string")
+    known, frequencies = language_model.vocabulary(language_model.count_words(docs))
+    untrained = language_model.Network(frequencies).flat()
+    for part in (2, 3, 6, 7):
+        some = docs.where(F.pmod(F.xxhash64("text"), F.lit(8)) == part)
+        assert (language_model.train(some, known, frequencies).flat() != untrained).any(), part
+
+
 def test_mixing_reaches_equal_shares(spark):
     rows = [(i, prose(20), "en", "big" if i % 4 else "small") for i in range(1200)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
