@@ -1,10 +1,11 @@
 """License scans: MinHash bands over overlapping windows retrieve notices, exact containment confirms.
 
 A shingle is two neighbouring words, lower-cased and without closing punctuation. Windows hold 4, 8,
-16 or 32 shingles and begin every quarter window; a notice is looked up among the windows of the next
-size up, so the two share at least 0.44 of their shingles. With BANDS bands of two MinHash values
-such a pair meets with a probability of 0.98 or more, and in practice several windows cover a notice.
-A document carries a notice when one window and the words next to it hold MIN_CONTAINED of its shingles.
+16 or 32 shingles and begin at each document's first shingle and every quarter window from there to its
+end, where they are cut short. A notice is looked up among the windows of the next size up, a longer one
+than those by several windows of its own, so the two share half of their shingles. With BANDS bands of
+two MinHash values such a pair meets with a probability of 0.99 or more. A document carries a notice
+when one window and the words next to it hold MIN_CONTAINED of all its shingles.
 
 Defined results: NULL and empty texts and texts of one word carry nothing. Repeated rows are each
 reported, rows without an id together under NULL. A notice of one word can't be found.
@@ -69,27 +70,38 @@ def _bands(hashes: np.ndarray, size: int) -> Iterator[np.ndarray]:
         pair = least
 
 
-def _window_rows(rows: DataFrame, names: list[str], bits: np.ndarray | None = None) -> DataFrame:
-    """Every row's band keys and shingles: of its windows for documents (with bits), else of the whole notice."""
+def _window_rows(rows: DataFrame, names: list[str], bits: np.ndarray | None = None, longest: int = 0) -> DataFrame:
+    """Every row's band keys and shingles: of its windows for documents (with bits), else of the whole notice.
+
+    longest is the number of words in the longest notice; windows that may be a part of it bring as many neighbours.
+    """
     source = rows.select(*names, F.col("text").cast("string").alias("text"))
     schema = StructType([*(source.schema[n] for n in names), *StructType.fromDDL("band long, shingles array<long>").fields])
 
     def of_notice(hashes: np.ndarray) -> list[tuple[int, np.ndarray]]:
         size = next((s for s in SIZES if s >= len(hashes)), SIZES[-1])
         # repeating shingles up to the window's size leaves every MinHash value as it is
-        padded = np.resize(hashes[:size], size)
-        return [(int(keys[0]), hashes[:size]) for keys in _bands(padded, size)]
+        parts = [np.resize(hashes, size)] if len(hashes) <= size else [hashes[min(at, len(hashes) - size) :][:size] for at in range(0, len(hashes), size)]
+        return [(int(keys[0]), hashes) for part in parts for keys in _bands(part, size)]
 
     def of_document(hashes: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        lengths = np.diff(first)
+        if not len(hashes):
+            return
         for size in SIZES:
-            if len(hashes) < size:
-                continue
-            begin = np.arange(0, len(hashes) - size + 1, size // 4)
-            for keys in _bands(hashes, size):
-                keys = keys[begin]
+            step = size // 4
+            # the last shingle of each document is repeated, so windows at its end hold nothing of the next one
+            times = np.ones(len(hashes), np.int64)
+            times[first[1:][lengths > 0] - 1] += size
+            windows = -(-lengths // step)
+            owner = np.repeat(np.arange(len(lengths)), windows)
+            begin = first[owner] + (np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)) * step
+            place = begin + size * (np.cumsum(lengths > 0) - 1)[owner]
+            near = step if size < SIZES[-1] else max(step, longest if longest > size else 0)
+            for keys in _bands(np.repeat(hashes, times), size):
+                keys = keys[place]
                 for at in np.flatnonzero(bits[(keys & np.uint64(FILTER_BITS - 1)).astype(np.int64)]):
-                    owner = int(np.searchsorted(first, begin[at], "right")) - 1
-                    yield owner, int(keys[at]), max(first[owner], begin[at] - size // 4), min(first[owner + 1], begin[at] + size + size // 4)
+                    yield int(owner[at]), int(keys[at]), max(first[owner[at]], begin[at] - near), min(first[owner[at] + 1], begin[at] + size + near)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
@@ -116,7 +128,8 @@ def find_notices(docs: DataFrame, notices: DataFrame, min_contained: float = MIN
     wanted = _window_rows(notices, ["license"]).withColumnRenamed("shingles", "notice")
     bits = np.zeros(FILTER_BITS, bool)
     bits[wanted.select(F.col("band").bitwiseAND(FILTER_BITS - 1).cast("int").alias("bit")).distinct().toArrow()["bit"].to_numpy()] = True
-    met = _window_rows(docs, ["doc_id"], bits).join(wanted, "band")
+    longest = notices.agg(F.max(F.size(F.split("text", r"\s+")))).first()[0] or 0
+    met = _window_rows(docs, ["doc_id"], bits, longest).join(wanted, "band")
     contained = F.size(F.array_intersect("notice", "shingles")) / F.size("notice")
     return met.withColumn("contained", contained).where(F.col("contained") >= min_contained).groupBy("doc_id", "license").agg(F.max("contained").alias("contained"))
 

@@ -138,6 +138,16 @@ def test_license_notices(spark):
     assert [(r.doc_id, r.license) for r in licenses.find_notices(docs, notices).collect()] == [(1, "MIT")]
 
 
+def test_notices_at_the_edges_of_documents_and_long_ones(spark):
+    short, long = "Licensed under the Apache License, Version 2.0", prose(100)
+    notices = spark.createDataFrame([("short", short), ("long", long)], "license string, text string")
+    other = " ".join([*long.split()[:40], *prose(60).split()])
+    found = lambda rows: {(r.doc_id, r.license) for r in licenses.find_notices(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), notices).collect()}
+    assert found([(1, short)]) == {(1, "short")}
+    rows = [(1, prose(33) + " " + long + " " + prose(20)), (2, other), (3, ""), (4, long), (5, prose(7) + " " + short)]
+    assert found(rows) == {(1, "long"), (4, "long"), (5, "short")}
+
+
 def test_toxicity_learns_marked_words():
     ordinary, toxic = [prose(60) for _ in range(300)], [prose(30) + " zorgblat you zorgblat " + prose(30) for _ in range(150)]
     model = toxicity.train(ordinary[:200] + toxic[:100], [0] * 200 + [1] * 100)
