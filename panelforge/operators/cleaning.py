@@ -183,6 +183,8 @@ class AuditedFrame:
         """
         step = "forward_fill"
         present = [c for c in columns if c in self.df.columns]
+        if not present:
+            return self._with(self.df, step)
         filled = scans.forward_fill(self.df, present, entity, self.row_id, chunk=chunk, eligible=self.active)
         entries = [F.when(F.col(f"__filled_{c}"), _entry(step, c, F.lit(None), audit_text(c))) for c in present]
         df = filled.withColumns({"_audit": self._append(entries)}).drop(*[f"__filled_{c}" for c in present])

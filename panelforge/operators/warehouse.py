@@ -132,6 +132,17 @@ def orphan_gate(
     return df
 
 
+#: The derived measures of the fact, and the stored ones that each needs.
+DERIVED_FROM = {
+    "cases_per_million": ["total_cases"],
+    "deaths_per_million": ["total_deaths"],
+    "tests_per_thousand": ["new_tests"],
+    "vaccination_coverage_pct": ["people_vaccinated"],
+    "cfr_pct": ["total_cases", "total_deaths"],
+}
+FACT_MEASURES = ["new_cases", "total_cases", "new_deaths", "total_deaths", "new_tests", "stringency_index", "people_vaccinated", *DERIVED_FROM]
+
+
 def per_capita(total_cases: Column, total_deaths: Column, new_tests: Column, vaccinated: Column, population: Column) -> dict[str, Column]:
     """Population-normalised measures: divide, then scale, then round half-even.
 
@@ -186,11 +197,12 @@ def fact_enriched(keyed: DataFrame, run_ts: dt.datetime, numbered: bool = True)
     date order, cumulatives become their running maximum (NULL stays NULL); negative flows
     become 0; per-capita measures and the fatality ratio use the repaired values. ``fact_sk`` is 1..N
     in (location, date) order; ``numbered=False`` leaves it out for callers that don't need
-    it. ``__repairs`` counts the repaired cells of a row.
+    it. Measures that ``keyed`` lacks are left out, and so are those derived from them.
+    ``__repairs`` counts the repaired cells of a row.
 
     A location has one row per day, so a window over one location never exceeds the calendar.
     """
-    cumulative = ["total_cases", "total_deaths", "people_vaccinated"]
+    cumulative = [c for c in ("total_cases", "total_deaths", "people_vaccinated") if c in keyed.columns]
     if numbered:
         keyed = scans.dense_keys(keyed, "fact_sk", ["date", "record_id"], F.col("location_sk"))
     so_far = Window.partitionBy("location_sk").orderBy("date", "record_id").rowsBetween(Window.unboundedPreceding, 0)
@@ -199,29 +211,19 @@ def fact_enriched(keyed: DataFrame, run_ts: dt.datetime, numbered: bool = True)
     repaired = best.withColumn("__repairs", repairs).withColumns(
         {c: F.when(F.col(c).isNotNull(), F.col(f"__max_{c}")) for c in cumulative}
     )
-    flows = ["new_cases", "new_deaths", "new_tests"]
+    flows = [c for c in ("new_cases", "new_deaths", "new_tests") if c in keyed.columns]
     clipped = repaired.withColumns({c: F.when(F.col(c) < 0, F.lit(0.0)).otherwise(F.col(c)) for c in flows})
     derived = per_capita(
         F.col("total_cases"), F.col("total_deaths"), F.col("new_tests"), F.col("people_vaccinated"), F.col("__pop")
     )
     derived["cfr_pct"] = fatality_ratio(F.col("total_cases"), F.col("total_deaths"))
+    derived = {name: c for name, c in derived.items() if set(DERIVED_FROM[name]) <= set(keyed.columns)}
     enriched = clipped.withColumns(derived)
     return enriched.select(
         *([F.col("fact_sk").cast("long")] if numbered else []),
         F.col("location_sk").cast("int"),
         F.col("time_sk").cast("int"),
-        "new_cases",
-        "total_cases",
-        "new_deaths",
-        "total_deaths",
-        "new_tests",
-        "stringency_index",
-        "people_vaccinated",
-        "cases_per_million",
-        "deaths_per_million",
-        "tests_per_thousand",
-        "vaccination_coverage_pct",
-        "cfr_pct",
+        *[m for m in FACT_MEASURES if m in enriched.columns],
         F.lit(run_ts).cast("timestamp").alias("etl_loaded_at"),
         "__repairs",
     )

@@ -95,16 +95,17 @@ def clean_prevention_frame(records: DataFrame) -> AuditedFrame:
 PANEL_COLUMNS = ["record_id", "iso_code", "date", *EPIDEMIC_MEASURES, "people_vaccinated", "new_tests", "stringency_index"]
 
 
-def clean_panels_frame(records: DataFrame, audited: bool = True) -> AuditedFrame:
-    """Both daily panels cleaned in one pass over the raw rows.
+def clean_panels_frame(records: DataFrame, audited: bool = True, measures: list[str] | None = None) -> AuditedFrame:
+    """Both daily panels cleaned in one pass over the raw rows; with ``measures``, only those of their columns.
 
     The epidemic and prevention presets touch disjoint columns and remove the same rows
     (aggregates, then all but the first row per key), so one chain with the union of their
     steps yields, column for column, the rows of both presets: one scan and one duplicate
     grouping instead of two, and the two panels need no join to be put side by side.
     """
+    wanted = [c for c in PANEL_COLUMNS if measures is None or c in ["record_id", "iso_code", "date", *measures]]
     return (
-        AuditedFrame.start(records.select(*PANEL_COLUMNS), "Daily_Panels", audited=audited)
+        AuditedFrame.start(records.select(*wanted), "Daily_Panels", audited=audited)
         .remove_aggregates()
         .parse_dates()
         .clip([*EPIDEMIC_MEASURES, "new_tests"], 0.0)

@@ -31,22 +31,26 @@ STAR_TABLES = ["Dim_Time", "Dim_Location_Context", "Fact_Daily_Trend"]
 _TS = f"TIMESTAMP '{DEFAULT_RUN_TS:%Y-%m-%d %H:%M:%S}'"
 
 
+def clean_layer(raw: DataFrame, out_dir: str, measures: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Both cleaned daily panels side by side, and the entity table, written under ``out_dir``.
+
+    Both panels come out of one cleaning pass and are written once; every dimension, fact and check
+    reads the written copy instead of repeating the cleaning. ``measures`` limits the columns that
+    are read, cleaned and written.
+    """
+    spark = raw.sparkSession
+    panel = panels.clean_panels_frame(raw, audited=False, measures=measures).clean()
+    locations = panels.clean_locations_frame(raw, audited=False).clean()
+    return _staged(spark, panel, os.path.join(out_dir, "Daily_Panels")), _staged(spark, locations, os.path.join(out_dir, "Locations"))
+
+
 def clean_inputs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The cleaned daily panels and entity table: the warehouse's staging layer.
+    """The cleaned epidemic and prevention panels and the entity table: the warehouse's staging layer.
 
-    Both daily panels come out of one cleaning pass and are written once as a single Parquet
-    table under ``out_dir`` (a fresh job folder by default), the entity table beside it; every
-    dimension, fact and check built on them reads the written copy instead of repeating the
-    cleaning. The returned epidemic frame also carries the prevention measures of its row.
+    The epidemic frame also carries the prevention measures of its row.
     """
-    out_dir = out_dir or job_dir(spark, "clean_layer")
-    raw = panels.raw(spark, data_dir)
-    panel_path = os.path.join(out_dir, "Daily_Panels")
-    panels.clean_panels_frame(raw, audited=False).clean().write.mode("overwrite").parquet(panel_path)
-    loc_path = os.path.join(out_dir, "Locations")
-    panels.clean_locations_frame(raw, audited=False).clean().write.mode("overwrite").parquet(loc_path)
-    both = spark.read.parquet(panel_path)
-    return both, both.select(*panels.PREVENTION_COLUMNS), spark.read.parquet(loc_path)
+    both, locations = clean_layer(panels.raw(spark, data_dir), out_dir or job_dir(spark, "clean_layer"))
+    return both, both.select(*panels.PREVENTION_COLUMNS), locations
 
 
 def _staged(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
@@ -58,23 +62,30 @@ def _keyed_rows(df: DataFrame) -> DataFrame:
     return df.filter(F.col("iso_code").isNotNull() & F.col("date").isNotNull())
 
 
-def build_star(
-    spark: SparkSession, data_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS, numbered: bool = True
-) -> dict[str, DataFrame]:
-    """Dimensions (written) and the enriched fact (lazy), with the fact's repaired-cell count kept.
+def star_of(raw: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS, numbered: bool = True, measures: list[str] | None = None) -> dict[str, DataFrame]:
+    """The star of raw panel rows: dimensions (written) and the enriched fact (lazy), repaired cells counted.
 
     The key lookup is written once; the fact reads the written rows. ``numbered=False`` leaves out
-    ``fact_sk``.
+    ``fact_sk``. ``measures`` names the stored measures to build; derived ones come with what they
+    are derived from.
     """
+    spark = raw.sparkSession
     out_dir = job_dir(spark, "star")
-    epidemic, _, locations = clean_inputs(spark, data_dir, os.path.join(out_dir, "clean"))
-    day = _staged(spark, warehouse.dim_time(epidemic, run_ts), os.path.join(out_dir, "Dim_Time"))
+    panel, locations = clean_layer(raw, os.path.join(out_dir, "clean"), measures)
+    day = _staged(spark, warehouse.dim_time(panel, run_ts), os.path.join(out_dir, "Dim_Time"))
     loc = _staged(spark, warehouse.dim_location(locations, run_ts), os.path.join(out_dir, "Dim_Location_Context"))
-    looked_up = warehouse.lookup_keys(_keyed_rows(epidemic), loc, day, {"population": "__pop"})
+    looked_up = warehouse.lookup_keys(_keyed_rows(panel), loc, day, {"population": "__pop"})
     keyed = warehouse.orphan_gate(_staged(spark, looked_up, os.path.join(out_dir, "keyed")), ["location_sk", "time_sk"])
     return {"Dim_Time": day, "Dim_Location_Context": loc, "Fact_Daily_Trend": warehouse.fact_enriched(keyed, run_ts, numbered)}
 
 
+def build_star(
+    spark: SparkSession, data_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS, numbered: bool = True, measures: list[str] | None = None
+) -> dict[str, DataFrame]:
+    """The star of the raw panel in ``data_dir``, as ``star_of`` builds it."""
+    return star_of(panels.raw(spark, data_dir), run_ts, numbered, measures)
+
+
 def _cleaned_dates(raw: DataFrame) -> DataFrame:
     """The dates of the cleaned panel, repeated as in the raw rows: deduplication loses no date."""
     return panels.parsed(panels.without_aggregates(raw)).select("date")
@@ -300,7 +311,7 @@ FROM p JOIN l ON p.iso_code = l.iso_code, b
 
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows joined to both dimensions: code, continent, date and year with cases."""
-    star = build_star(spark, data_dir)
+    star = build_star(spark, data_dir, measures=["new_cases", "total_cases"])
     return warehouse.star_join(
         star["Fact_Daily_Trend"],
         star["Dim_Location_Context"],
@@ -317,7 +328,7 @@ FROM ({FACT_ENRICHED_SQL}) f JOIN ({DIM_LOCATION}) l ON f.location_sk = l.locati
 
 def olap_cases_by_continent_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """New cases by continent and year over the star built from the raw panel; year, then cases."""
-    star = build_star(spark, data_dir, numbered=False)
+    star = build_star(spark, data_dir, numbered=False, measures=["new_cases"])
     rows = warehouse.star_join(
         star["Fact_Daily_Trend"], star["Dim_Location_Context"], star["Dim_Time"], ["continent", "year", "new_cases"]
     ).filter(F.col("continent").isNotNull())
