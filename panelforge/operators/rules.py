@@ -8,14 +8,19 @@ Callers may add their own rules: any boolean ``Column`` or SQL expression text w
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelforge.functions import AGGREGATE_PREFIX, CONTINENTS, parse_iso_date
 from panelforge.functions.columns import NATIONAL_CODE_PATTERN
 
+LOG = logging.getLogger(__name__)
+
 Rule = Column | str | Callable[[], Column]
 
 
@@ -28,6 +33,29 @@ def as_column(rule: Rule) -> Column:
     return rule()
 
 
+@dataclass(frozen=True)
+class SuiteRule:
+    """A caller's rule and its policy: whether a NULL verdict passes."""
+
+    rule: Rule
+    null_passes: bool
+
+
+def applicable(df: DataFrame, suite: Mapping[str, SuiteRule]) -> dict[str, SuiteRule]:
+    """The rules whose columns ``df`` has; the others are skipped. Any other fault in a rule is an error."""
+    found = {}
+    for name, entry in suite.items():
+        try:
+            df.select(as_column(entry.rule)).schema
+        except AnalysisException as exc:
+            if not (exc.getCondition() or "").startswith("UNRESOLVED_COLUMN"):
+                raise
+            LOG.info("rule %s skipped: %s", name, exc.getMessageParameters())
+        else:
+            found[name] = entry
+    return found
+
+
 def code_ok(c: str = "iso_code", prefix: str = AGGREGATE_PREFIX) -> Column:
     """Three capitals with an optional ``-`` and six digits, or the aggregate prefix; NULL fails."""
     col = F.col(c)

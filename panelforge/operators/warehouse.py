@@ -306,6 +306,43 @@ def additivity_rollup(rows: DataFrame, catalog: DataFrame, group: list[str], ent
     return per_entity.groupBy(*group).agg(*exprs)
 
 
+def rollup_cube(
+    fact: DataFrame, dim_loc: DataFrame, dim_day: DataFrame, geography: list[str], calendar: list[str], additivity: dict[str, str], measures: list[str]
+) -> DataFrame:
+    """Roll-ups at every pair of a geography and a calendar level, with members as text.
+
+    ``additivity`` gives the class of the measures to aggregate; others come out NULL. Each location is
+    rolled up per period first: sums and maxima of that step serve all geography levels, and a
+    semi-additive measure needs its maximum per location anyway. NULL members have no row.
+    """
+
+    def members(levels: list[str], level: str, member: str) -> Column:
+        return F.inline(F.array(*[F.struct(F.lit(c).alias(level), F.col(c).cast("string").alias(member)) for c in levels]))
+
+    kinds = {m: additivity.get(m) for m in measures if m in fact.columns}
+    rows = fact.join(dim_day.select("time_sk", *[F.col(c) for c in calendar]), "time_sk")
+    per_location = (
+        rows.select("location_sk", *[m for m, k in kinds.items() if k], members(calendar, "time_level", "time_member"))
+        .where("time_member IS NOT NULL")
+        .groupBy("location_sk", "time_level", "time_member")
+        .agg(
+            F.count(F.lit(1)).alias("__rows"),
+            *[(F.max(m) if k == "semi_additive" else F.sum(m)).alias(m) for m, k in kinds.items() if k],
+            *[F.count(m).alias(f"__n_{m}") for m, k in kinds.items() if k == "non_additive"],
+        )
+    )
+    places = dim_loc.select("location_sk", members(geography, "geo_level", "geo_member")).where("geo_member IS NOT NULL")
+
+    def total(m: str) -> Column:
+        kind = kinds.get(m)
+        if kind is None:
+            return F.lit(None).cast("double").alias(m)
+        return (F.try_divide(F.sum(m), F.sum(f"__n_{m}")) if kind == "non_additive" else F.sum(m)).alias(m)
+
+    keys = ["geo_level", "geo_member", "time_level", "time_member"]
+    return per_location.join(places, "location_sk").groupBy(*keys).agg(*[total(m) for m in measures]).select(*keys, *measures)
+
+
 def constraint_checks(
     spark: SparkSession, table: DataFrame, pk: list[str], not_null: list[str], fk: tuple[str, DataFrame, str]
 ) -> DataFrame:

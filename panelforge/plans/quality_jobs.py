@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from panelforge.functions import parse_iso_date
@@ -366,3 +367,97 @@ SELECT dimension, max(score) FILTER (WHERE table_name = 'Locations') AS location
        max(score) FILTER (WHERE table_name = 'Epidemic_Trend') AS epidemic_score
 FROM ({_REPORT_CARDS_SQL}) r GROUP BY dimension
 """
+
+
+# -- two readings of missing values ---------------------------------------------------------
+
+UNIFORM_COMPLETENESS = ["iso_code", "location", "continent", "population", "gdp_per_capita", "hospital_beds_per_thousand"]
+
+
+def null_uniform_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entity table's scorecard twice: a missing continent counts as invalid, or for completeness only."""
+    path = os.path.join(job_dir(spark, "null_uniform_scorecard"), "locations")
+    _report_inputs(spark, data_dir)[0].write.parquet(path)
+    locations = spark.read.parquet(path)
+    strict = rules.select_rules(rules.domain_rules(), rules.LOCATION_VALIDITY)
+    uniform = strict | {"continent_ok": rules.nullable(strict["continent_ok"], "continent")}
+    consistency = rules.select_rules(rules.cross_column_rules(), rules.LOCATION_CONSISTENCY)
+    cards = [
+        quality.scorecard(locations, "Locations", UNIFORM_COMPLETENESS, ["iso_code"], validity, consistency).select(
+            "dimension", F.col("score").alias(f"{name}_score"), F.col("issues").alias(f"{name}_issues")
+        )
+        for name, validity in (("strict", strict), ("uniform", uniform))
+    ]
+    return cards[0].join(cards[1], "dimension").select("dimension", "strict_score", "uniform_score", "strict_issues", "uniform_issues")
+
+
+def _entity_scores_sql(name: str, null_continent: str) -> str:
+    valid = (
+        f"coalesce({NATIONAL_CODE} OR starts_with(iso_code, 'AGG_'), false) AND coalesce(continent IN ('Africa', 'Asia', 'Europe', 'North America', "
+        f"'South America', 'Oceania'), {null_continent}) AND coalesce(population > 0, false) AND coalesce(gdp_per_capita > 0, true) "
+        "AND coalesce(hospital_beds_per_thousand BETWEEN 0 AND 30, true)"
+    )
+    consistent = f"((iso_code IS NULL) = (location IS NULL)) AND NOT (coalesce({NATIONAL_CODE}, false) AND continent IS NULL)"
+    nulls = " + ".join(f"({c} IS NULL)::INT" for c in UNIFORM_COMPLETENESS)
+    issues = [("Completeness", f"sum({nulls})", 6), ("Uniqueness", "0", 1), ("Validity", f"count(*) FILTER (WHERE NOT ({valid}))", 1), ("Consistency", f"count(*) FILTER (WHERE NOT ({consistent}))", 1)]
+    parts = " UNION ALL ".join(
+        f"SELECT '{d}' AS dimension, {_r4(f'1 - ({n}) / (count(*) * {k}.0)')} AS score, CAST({n} AS BIGINT) AS issues FROM l" for d, n, k in issues
+    )
+    return f"{name} AS (SELECT * FROM ({parts}) p UNION ALL SELECT 'Overall', {_r4('avg(score)')}, NULL FROM ({parts}) q)"
+
+
+NULL_UNIFORM_SCORECARD_SQL = f"""
+WITH l AS ({_LOCATION_ROWS_SQL}), {_entity_scores_sql("a", "false")}, {_entity_scores_sql("b", "continent IS NULL")}
+SELECT a.dimension, a.score AS strict_score, b.score AS uniform_score, a.issues AS strict_issues, b.issues AS uniform_issues FROM a JOIN b ON a.dimension = b.dimension
+"""
+
+
+# -- rules that callers bring ----------------------------------------------------------------
+
+#: A suite for the raw panel: rules as SQL text or as functions, each with its policy for NULL verdicts.
+RAW_SUITE = {
+    "population_positive": rules.SuiteRule(lambda: F.col("population") > 0, null_passes=False),
+    "gdp_positive": rules.SuiteRule("gdp_per_capita > 0", null_passes=True),
+    "beds_in_range": rules.SuiteRule("hospital_beds_per_thousand BETWEEN 0 AND 30", null_passes=True),
+    "cases_cover_new": rules.SuiteRule(lambda: F.col("total_cases") >= F.col("new_cases"), null_passes=True),
+    "admissions_valid": rules.SuiteRule("weekly_icu_admissions >= 0", null_passes=True),
+}
+
+
+def rule_suite_report(spark: SparkSession, data_dir: str, suite: Mapping[str, rules.SuiteRule] | None = None, out_dir: str | None = None) -> DataFrame:
+    """Score the raw panel with the caller's own rules; rules on columns it lacks are skipped.
+
+    Every row that fails is written to ``out_dir`` with the names of the rules it fails. The counts of the
+    report are observed in the same pass.
+    """
+    out_dir = out_dir or job_dir(spark, "rule_suite_report")
+    raw = panels.raw(spark, data_dir)
+    suite = rules.applicable(raw, RAW_SUITE if suite is None else suite)
+    verdicts = {name: rules.as_column(entry.rule) for name, entry in suite.items()}
+    failed = {name: ~F.coalesce(verdict, F.lit(suite[name].null_passes)) for name, verdict in verdicts.items()}
+    seen = Observation("rule_suite")
+    counts = [F.count_if(v.isNull()).alias(f"null__{n}") for n, v in verdicts.items()] + [F.count_if(f).alias(f"fail__{n}") for n, f in failed.items()]
+    names = F.array_compact(F.array(*[F.when(f, F.lit(n)) for n, f in failed.items()])) if failed else F.array().cast("array<string>")
+    judged = raw.observe(seen, F.count(F.lit(1)).alias("rows"), *counts).select("record_id", names.alias("failed_rules"))
+    judged.where(F.size("failed_rules") > 0).write.mode("overwrite").parquet(os.path.join(out_dir, "failing_rows"))
+    found = seen.get
+    report = spark.createDataFrame(
+        [(n, found[f"null__{n}"], found[f"fail__{n}"], found["rows"]) for n in suite], "rule_name string, null_verdicts bigint, failing_rows bigint, n bigint"
+    )
+    return report.select("rule_name", "null_verdicts", "failing_rows", quality.score_of(F.col("failing_rows"), F.col("n")).alias("score"))
+
+
+def _suite_sql(name: str, verdict: str, null_passes: str) -> str:
+    failing = f"count(*) FILTER (WHERE NOT coalesce({verdict}, {null_passes}))"
+    return f"SELECT '{name}' AS rule_name, count(*) FILTER (WHERE ({verdict}) IS NULL) AS null_verdicts, {failing} AS failing_rows, {_r4(f'1 - {failing} / count(*)')} AS score FROM r"
+
+
+RULE_SUITE_REPORT_SQL = f"WITH r AS (SELECT {', '.join(f'{nn(c)} AS {c}' for c in ('population', 'gdp_per_capita', 'hospital_beds_per_thousand', 'total_cases', 'new_cases'))} FROM daily_records) " + " UNION ALL ".join(
+    _suite_sql(*rule)
+    for rule in [
+        ("population_positive", "population > 0", "false"),
+        ("gdp_positive", "gdp_per_capita > 0", "true"),
+        ("beds_in_range", "hospital_beds_per_thousand BETWEEN 0 AND 30", "true"),
+        ("cases_cover_new", "total_cases >= new_cases", "true"),
+    ]
+)

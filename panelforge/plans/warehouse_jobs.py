@@ -381,6 +381,41 @@ FROM pe GROUP BY continent, year
 """
 
 
+def rollup_cube_from_spec(spark: SparkSession, data_dir: str, geography: str = "geography", calendar: str = "calendar") -> DataFrame:
+    """The warehouse's roll-ups at every pair of levels of two hierarchies, computed in advance.
+
+    The hierarchy table names the levels, the measure catalog says how each measure adds up; both are
+    small specifications. Measures outside the fact's catalog come out NULL.
+    """
+    levels: dict[str, list[str]] = {}
+    for r in read_hierarchy_levels(spark, data_dir).orderBy("hierarchy", "level_no").collect():
+        levels.setdefault(r["hierarchy"], []).append(r["column_name"])
+    catalog = read_measure_catalog(spark, data_dir).where("in_fact").collect()
+    star = build_star(spark, data_dir, numbered=False)
+    return warehouse.rollup_cube(
+        star["Fact_Daily_Trend"], star["Dim_Location_Context"], star["Dim_Time"], levels.get(geography, []), levels.get(calendar, []),
+        {r["measure"]: r["additivity"] for r in catalog}, warehouse.FACT_MEASURES,
+    )
+
+
+def _rolled_up_sql(m: str) -> str:
+    kind = f"(SELECT any_value(additivity) FROM measure_catalog WHERE measure = '{m}' AND in_fact)"
+    return f"CASE {kind} WHEN 'additive' THEN sum(s_{m}) WHEN 'semi_additive' THEN sum(x_{m}) WHEN 'non_additive' THEN sum(s_{m}) / nullif(sum(n_{m}), 0) END AS {m}"
+
+
+ROLLUP_CUBE_FROM_SPEC_SQL = f"""
+WITH s AS (SELECT f.*, l.iso_code, l.location, l.continent, t.date, t.month, t.quarter, t.year
+           FROM ({FACT_ENRICHED_SQL}) f JOIN ({DIM_LOCATION}) l ON f.location_sk = l.location_sk JOIN ({DIM_TIME}) t ON f.time_sk = t.time_sk),
+p AS (SELECT g.column_name AS geo_level, CASE g.column_name WHEN 'iso_code' THEN iso_code WHEN 'location' THEN location ELSE continent END AS geo_member,
+             c.column_name AS time_level, CASE c.column_name WHEN 'date' THEN CAST(date AS VARCHAR) WHEN 'month' THEN month WHEN 'quarter' THEN quarter ELSE CAST(year AS VARCHAR) END AS time_member,
+             location_sk, {", ".join(f"sum({m}) AS s_{m}, max({m}) AS x_{m}, count({m}) AS n_{m}" for m in warehouse.FACT_MEASURES)}
+      FROM s, (SELECT DISTINCT column_name FROM hierarchy_levels WHERE hierarchy = 'geography') g,
+           (SELECT DISTINCT column_name FROM hierarchy_levels WHERE hierarchy = 'calendar') c GROUP BY ALL)
+SELECT geo_level, geo_member, time_level, time_member, {", ".join(map(_rolled_up_sql, warehouse.FACT_MEASURES))}
+FROM p WHERE geo_member IS NOT NULL AND time_member IS NOT NULL GROUP BY geo_level, geo_member, time_level, time_member
+"""
+
+
 def constraint_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of the epidemic table's primary key, not-null and foreign-key constraints."""
     raw = panels.raw(spark, data_dir)
