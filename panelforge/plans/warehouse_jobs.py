@@ -22,7 +22,8 @@ from panelforge.plans import panels
 from panelforge.plans.sql import CLEAN_EPIDEMIC, CLEAN_PREVENTION, DIM_LOCATION, DIM_TIME, NOT_AGGREGATE, PARSED_DATE, nn
 from panelforge.session import DEFAULT_RUN_TS, job_dir
 from panelforge.sources import files, jdbc
-from panelforge.sources.raw import read_hierarchy_levels, read_measure_catalog
+from panelforge.sources.deliveries import scan_deliveries
+from panelforge.sources.raw import nan_as_null, read_hierarchy_levels, read_measure_catalog
 
 LOG = logging.getLogger(__name__)
 
@@ -137,11 +138,11 @@ def orphan_gate(spark: SparkSession, data_dir: str, policy: str = "drop") -> Dat
 ORPHAN_GATE_SQL = f"SELECT * FROM ({LOOKUP_SURROGATE_KEYS_SQL}) k WHERE location_sk IS NOT NULL AND time_sk IS NOT NULL"
 
 
-def _write_fact(spark: SparkSession, data_dir: str, path: str, log: RunLog, run_ts: dt.datetime) -> dict[str, DataFrame]:
+def _write_fact(raw: DataFrame, path: str, log: RunLog, run_ts: dt.datetime) -> dict[str, DataFrame]:
     """The star with its fact written to ``path``; rows in and out and repaired cells go to the log."""
-    raw_rows = panels.raw(spark, data_dir).count()
-    with log.step("build_star", "transform", rows_in=raw_rows) as info:
-        star = build_star(spark, data_dir, run_ts)
+    spark = raw.sparkSession
+    with log.step("build_star", "transform", rows_in=raw.count()) as info:
+        star = star_of(raw, run_ts)
         seen = Observation("fact_enriched")
         fact = star["Fact_Daily_Trend"].observe(seen, F.count(F.lit(1)).alias("rows"), F.sum("__repairs").alias("repairs"))
         star["Fact_Daily_Trend"] = _staged(spark, fact, path).drop("__repairs")
@@ -159,7 +160,7 @@ def fact_enriched(spark: SparkSession, data_dir: str, out_dir: str | None = None
     out_dir = out_dir or job_dir(spark, "fact_enriched")
     log = RunLog(DEFAULT_RUN_TS)
     try:
-        return _write_fact(spark, data_dir, os.path.join(out_dir, "fact"), log, DEFAULT_RUN_TS)["Fact_Daily_Trend"]
+        return _write_fact(panels.raw(spark, data_dir), os.path.join(out_dir, "fact"), log, DEFAULT_RUN_TS)["Fact_Daily_Trend"]
     finally:
         log.to_dataframe(spark).write.mode("overwrite").parquet(os.path.join(out_dir, "run_log"))
 
@@ -559,23 +560,38 @@ def write_star(spark: SparkSession, star: dict, out_dir: str, log: RunLog, table
     return written
 
 
-def star_etl_load(spark: SparkSession, data_dir: str, out_dir: str | None = None, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
-    """Build the star from the cleaned tables, verify keys, write it and its run log.
+def load_star(raw: DataFrame, out_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> tuple[dict[str, DataFrame], dict[str, int]]:
+    """Build the star of raw panel rows, verify keys, write its tables and run log; returns both with their row counts.
 
     The fact is written to a staging Parquet copy first, so the repaired-cell count for the log
     and the CSV write read the same rows without recomputing the build.
     """
-    out_dir = out_dir or job_dir(spark, "star_etl_load")
     log = RunLog(run_ts)
     try:
-        star = _write_fact(spark, data_dir, os.path.join(out_dir, "_staging", "fact"), log, run_ts)
+        star = _write_fact(raw, os.path.join(out_dir, "_staging", "fact"), log, run_ts)
         star["__rows"] = {name: star[name].count() for name in STAR_TABLES}
-        written = write_star(spark, star, out_dir, log)
+        written = write_star(raw.sparkSession, star, out_dir, log)
     finally:
-        log.to_dataframe(spark).write.mode("overwrite").parquet(os.path.join(out_dir, "run_log"))
+        log.to_dataframe(raw.sparkSession).write.mode("overwrite").parquet(os.path.join(out_dir, "run_log"))
+    return star, written
+
+
+def star_etl_load(spark: SparkSession, data_dir: str, out_dir: str | None = None, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Build the star from the cleaned tables, verify keys, write it and its run log."""
+    _, written = load_star(panels.raw(spark, data_dir), out_dir or job_dir(spark, "star_etl_load"), run_ts)
     return spark.createDataFrame([(t, int(written[t])) for t in STAR_TABLES], "table_name string, rows_written bigint")
 
 
+def star_from_files(spark: SparkSession, folder: str, out_dir: str | None = None, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """The star of a folder of delivered files, text and workbooks side by side; returns the fact with codes and days.
+
+    The files are read once, into a Parquet copy that the build starts from.
+    """
+    out_dir = out_dir or job_dir(spark, "star_from_files")
+    raw = nan_as_null(_staged(spark, scan_deliveries(spark, folder), os.path.join(out_dir, "_staging", "rows")))
+    star, _ = load_star(raw, out_dir, run_ts)
+    return warehouse.star_join(star["Fact_Daily_Trend"], star["Dim_Location_Context"], star["Dim_Time"], ["iso_code", "date", *warehouse.FACT_MEASURES])
+
 
 STAR_ETL_LOAD_SQL = f"""
 SELECT 'Dim_Time' AS table_name, CAST(count(*) AS BIGINT) AS rows_written FROM ({DIM_TIME}) t
@@ -657,3 +673,39 @@ def load_star_database(spark: SparkSession, data_dir: str, database: jdbc.Databa
     for name in ["Dim_Location_Context", "Dim_Time", "Fact_Daily_Trend"]:
         jdbc.append_table(tables[name], database, name)
     return jdbc.read_table(spark, database, "Fact_Daily_Trend", "fact_sk")
+
+
+STAR_KEYS = {"Dim_Time": "time_sk", "Dim_Location_Context": "location_sk", "Fact_Daily_Trend": "fact_sk"}
+
+
+def publish_star(raw: DataFrame, database: jdbc.Database, out_dir: str | None = None, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Put the star of raw panel rows in the place of the one that a database holds, then check its keys there.
+
+    Dimensions are written before the fact. The database counts rows, distinct keys and fact rows without a
+    dimension row, which are logged as a warning. Publishing again leaves the same tables.
+    """
+    spark = raw.sparkSession
+    out_dir = out_dir or job_dir(spark, "publish_star")
+    log = RunLog(run_ts)
+    try:
+        star = _write_fact(raw, os.path.join(out_dir, "fact"), log, run_ts)
+        for name in STAR_TABLES:
+            with log.step(f"publish_{name}", "load", rows_in=star[name].count()) as info:
+                info["rows_out"] = jdbc.replace_table(star[name], database, name)
+        orphans = " OR ".join(f'NOT EXISTS (SELECT 1 FROM {dim} d WHERE d."{STAR_KEYS[dim]}" = f."{STAR_KEYS[dim]}")' for dim in STAR_TABLES[:2])
+        found = []
+        for name, key in STAR_KEYS.items():
+            counts = jdbc.read_query(spark, database, f'SELECT COUNT(*) AS "n", COUNT(DISTINCT "{key}") AS "k" FROM {name}').first()
+            lost = jdbc.read_query(spark, database, f'SELECT COUNT(*) AS "n" FROM {name} f WHERE {orphans}').first()["n"] if name == "Fact_Daily_Trend" else 0
+            found.append((name, int(counts["n"]), int(counts["k"]), int(lost)))
+        if found[-1][3]:
+            note = f"{found[-1][3]} fact rows without a dimension row"
+            LOG.warning("check_keys: %s", note)
+            log.add("check_keys", "check", found[-1][1], None, 0.0, "warning", note)
+    finally:
+        log.to_dataframe(spark).write.mode("overwrite").parquet(os.path.join(out_dir, "run_log"))
+    return spark.createDataFrame(found, "table_name string, table_rows bigint, distinct_keys bigint, orphan_rows bigint")
+
+
+#: Row counts of the published star; keys are as many, and no fact row lacks a dimension row.
+PUBLISHED_STAR_SQL = f"SELECT table_name, rows_written AS table_rows, rows_written AS distinct_keys, CAST(0 AS BIGINT) AS orphan_rows FROM ({STAR_ETL_LOAD_SQL}) s"

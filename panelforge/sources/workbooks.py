@@ -103,20 +103,20 @@ def read_first_sheet(content: bytes) -> list[list]:
     return rows
 
 
-def scan_workbooks(spark: SparkSession, path: str, schema: T.StructType = WORKBOOK_PANEL_SCHEMA) -> DataFrame:
+def scan_workbooks(spark: SparkSession, path: str, schema: T.StructType = WORKBOOK_PANEL_SCHEMA, parse_dates: bool = True) -> DataFrame:
     """Rows of the first sheet of every workbook under ``path``, one task per group of files.
 
     Columns are matched to the header by name; ``source_file`` is the workbook's file name.
-    Text cells come back exactly as written and empty cells as NULL; the ``date`` column, if
-    present, is parsed (``YYYY-MM-DD`` naming a real day, else NULL).
+    Text cells come back exactly as written, empty cells and columns that a workbook lacks as NULL. The
+    ``date`` column, if present, is parsed (``YYYY-MM-DD`` naming a real day, else NULL) or left as text.
     """
     names = [f.name for f in schema.fields]
     kinds = {f.name: f.dataType for f in schema.fields}
 
     def decode(batches):
         for pdf in batches:
-            out = []
             for file_path, content in zip(pdf["path"], pdf["content"]):
+                out = []
                 rows = read_first_sheet(bytes(content))
                 if not rows:
                     continue
@@ -137,11 +137,11 @@ def scan_workbooks(spark: SparkSession, path: str, schema: T.StructType = WORKBO
                             v = int(v)
                         rec[n] = v
                     out.append(rec)
-            yield pd.DataFrame(out, columns=names).astype({n: _pandas_type(kinds[n]) for n in names})
+                yield pd.DataFrame(out, columns=names).astype({n: _pandas_type(kinds[n]) for n in names})
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").option("recursiveFileLookup", "true").load(path)
     decoded = files.select("path", "content").mapInPandas(decode, schema)
-    if "date" in names:
+    if "date" in names and parse_dates:
         decoded = decoded.withColumn("date", parse_iso_date("date"))
     return decoded
 
