@@ -11,9 +11,11 @@ per chunk of texts; Spark adds the chunks up. Each chunk then gets back the coun
 neither a common pair nor the table of all pairs ever has to fit in one task.
 
 Defined results: NULL and empty texts have no tokens, and neither has a text that one of the tokenizers
-doesn't give back byte for byte (B reads U+2581 as a space, for example). Texts longer than PART_BYTES
-are cut at single spaces, where neither tokenizer joins; one without such spaces is a single part.
-Repeated rows count as often as they stand in the table. Strings of special tokens are plain text.
+doesn't give back byte for byte (B reads U+2581 as a space, for example). Repeated rows count as often as
+they stand in the table. Strings of special tokens are plain text.
+
+Neither tokenizer joins anything across a single space between two words. So texts are cut there, and a
+task tokenizes each different word once. A very long text is aligned in parts that end at such spaces.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import cache
 
@@ -35,10 +38,11 @@ from panelforge.llm.staging import staged
 from panelforge.llm.words import text_chunks
 
 BYTE_LEVEL, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
-PART_BYTES = 1 << 16
 #: Bytes of text that are aligned at a time, and how many such pieces share their pair counts.
 PIECE_BYTES, PIECES_PER_CHUNK = 1 << 20, 16
-_SINGLE_SPACE = re.compile(r"(?<=[!-~]) (?=[!-~])")
+#: Different words whose tokens a task remembers. Beyond that it starts afresh.
+WORDS_KEPT = 400_000
+_SINGLE_SPACE = re.compile(r"(?<=[!-~\w]) (?=[!-~\w])")
 
 
 def _byte_letters() -> dict[str, int]:
@@ -90,73 +94,111 @@ def pieces(path: str) -> Vocabulary:
     return Vocabulary(lambda texts: model.encode(texts, num_threads=1), tokens)
 
 
-def _parts(texts: list[str]) -> tuple[list[str], np.ndarray]:
-    """Texts with long ones cut at single spaces, which are left out, and the text each part belongs to."""
-    parts, owner = [], []
-    for i, text in enumerate(texts):
-        at = 0
-        while len(text) - at > PART_BYTES:
-            space = _SINGLE_SPACE.search(text, at + PART_BYTES)
-            if not space:
-                break
-            parts.append(text[at : space.start()])
-            owner.append(i)
-            at = space.end()
-        parts.append(text[at:])
-        owner.append(i)
-    return parts, np.array(owner, np.int64)
-
-
-def _tokens(vocabulary: Vocabulary, parts: list[str], owner: np.ndarray, wanted: list[bytes]) -> tuple[pa.Table, np.ndarray]:
+class Lexicon:
+    """The tokens of words under both vocabularies, each word tokenized once."""
+
+    def __init__(self, a: Vocabulary, b: Vocabulary):
+        self.vocabularies = (a, b)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.lists = [pa.array([], pa.large_list(pa.int32()))] * 2
+
+    def tokens(self, words: list[str]) -> list[pa.Array]:
+        """For each vocabulary, one list of ids per word. A word is read with the space before it."""
+        new = [w for w in dict.fromkeys(words) if w not in self.known]
+        if len(self.known) + len(new) > WORDS_KEPT:
+            self._forget()
+            new = list(dict.fromkeys(words))
+        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
+        made = [pa.array(v.encode(new), pa.large_list(pa.int32())) for v in self.vocabularies]
+        self.lists = [pa.concat_arrays(pair) for pair in zip(self.lists, made, strict=True)]
+        at = pa.array([self.known[w] for w in words], pa.int64())
+        return [pc.take(lists, at) for lists in self.lists]
+
+
+def _ended(vocabulary: Vocabulary, lists: pa.Array, owner: np.ndarray, wanted: list[bytes]) -> tuple[pa.Table, np.ndarray]:
     """All tokens as rows of text, id and the byte of the text where they end; and which texts they give back."""
-    lists = pa.array(vocabulary.encode(parts), pa.large_list(pa.int32()))
     ids = pc.list_flatten(lists)
     text = owner[pc.list_parent_indices(lists).to_numpy()]
     written = pc.take(vocabulary.tokens, ids)
-    length = pc.binary_length(written)
-    total = pc.cumulative_sum(length).to_numpy() if len(ids) else np.zeros(0, np.int64)
+    total = pc.cumulative_sum(pc.binary_length(written)).to_numpy()
     begin = np.concatenate([[0], total])[np.searchsorted(text, np.arange(len(wanted) + 1))]
     data = memoryview(written.buffers()[2] or b"").cast("B")
     same = np.array([data[a:b] == w for a, b, w in zip(begin[:-1], begin[1:], wanted, strict=True)], bool)
     return pa.table({"text": text, "end": total - begin[text], "id": ids}), same
 
 
-def align(texts: pa.Array, a: Vocabulary, b: Vocabulary) -> dict[str, pa.Array]:
-    """Per text: tokens, groups and links, the digest of its groups, and its linked pairs with their number."""
-    plain = [t or "" for t in texts.to_pylist()]
-    n = len(plain)
-    parts, owner = _parts(plain)
-    wanted = [b" " + t.encode() for t in plain]
-    left, given_a = _tokens(a, parts, owner, wanted)
-    right, given_b = _tokens(b, parts, owner, wanted)
-    kept = given_a & given_b & np.array([bool(t) for t in plain], bool)
-    left = left.filter(pa.array(kept[left["text"].to_numpy()]))
-    right = right.filter(pa.array(kept[right["text"].to_numpy()]))
+def _link(texts: list[str], lexicon: Lexicon) -> dict:
+    """Per text: whether both vocabularies give it back, its tokens, its groups in writing, and its linked pairs."""
+    n = len(texts)
+    words = [_SINGLE_SPACE.split(t) for t in texts]
+    owner = np.repeat(np.arange(n), [len(w) for w in words])
+    wanted = [b" " + t.encode() for t in texts]
+    lists = lexicon.tokens([w for of_text in words for w in of_text])
+    sides = [_ended(v, ids, owner, wanted) for v, ids in zip(lexicon.vocabularies, lists, strict=True)]
+    kept = sides[0][1] & sides[1][1] & np.array([bool(t) for t in texts], bool)
+    left, right = (
+        tokens.filter(pa.array(kept[tokens["text"].to_numpy()])).combine_chunks() for tokens, _ in sides
+    )
     left = left.append_column("at_a", pa.array(np.arange(len(left))))
     right = right.append_column("at_b", pa.array(np.arange(len(right))))
+    links = left.join(right, ["text", "end"], join_type="inner", right_suffix="_b").sort_by("at_a")
 
-    links = left.join(right, ["text", "end"], join_type="inner", right_suffix="_b").sort_by([("at_a", "ascending"), ("at_b", "ascending")])
+    def listed(vocabulary: Vocabulary, tokens: pa.Table, at: str) -> pa.Array:
+        cuts = pa.array(np.concatenate([[0], links[at].to_numpy() + 1]), pa.int32())
+        return pc.binary_join(pa.ListArray.from_arrays(cuts, pc.take(vocabulary.numbers, tokens["id"].combine_chunks())), ",")
+
+    groups = pc.binary_join_element_wise(*map(listed, lexicon.vocabularies, (left, right), ("at_a", "at_b")), "|")
     text = links["text"].to_numpy()
     per_text = np.bincount(text, minlength=n)
+    cuts = pa.array(np.concatenate([[0], np.cumsum(per_text)]), pa.int32())
+    return {
+        "kept": kept,
+        "n_a": np.bincount(left["text"].to_numpy(), minlength=n),
+        "n_b": np.bincount(right["text"].to_numpy(), minlength=n),
+        "n_links": per_text,
+        "groups": pc.binary_join(pa.ListArray.from_arrays(cuts, groups), ";").to_pylist(),
+        "pairs": pa.table({"text": text, "pair": (links["id_b"].to_numpy().astype(np.int64) << 32) | links["id"].to_numpy()}),
+    }
 
-    def joined(vocabulary: Vocabulary, tokens: pa.Table, at: str) -> pa.Array:
-        cuts = pa.array(np.concatenate([[0], links[at].to_numpy() + 1]), pa.int32())
-        numbers = pc.take(vocabulary.numbers, tokens["id"].combine_chunks())
-        return pc.binary_join(pa.ListArray.from_arrays(cuts, numbers), ",")
 
-    groups = pc.binary_join_element_wise(joined(a, left, "at_a"), joined(b, right, "at_b"), "|")
-    of_text = pa.array(np.concatenate([[0], np.cumsum(per_text)]), pa.int32())
-    written = pc.binary_join(pa.ListArray.from_arrays(of_text, groups), ";").to_pylist()
+def _parts(text: str) -> Iterator[str]:
+    """A text in parts of about PIECE_BYTES that end before a single space, which is left out."""
+    at = 0
+    while space := _SINGLE_SPACE.search(text, at + PIECE_BYTES):
+        yield text[at : space.start()]
+        at = space.end()
+    yield text[at:]
 
-    pair = (links["id_b"].to_numpy().astype(np.int64) << 32) | links["id"].to_numpy()
-    counted = pa.table({"text": text, "pair": pair}).group_by(["text", "pair"]).aggregate([([], "count_all")])
-    counted = counted.sort_by([("text", "ascending"), ("pair", "ascending")])
+
+def align(texts: pa.Array, lexicon: Lexicon) -> dict[str, pa.Array]:
+    """Per text: tokens and links, the digest of its groups, and its linked pairs with their number."""
+    plain = [t or "" for t in texts.to_pylist()]
+    n = len(plain)
+    if n == 1 and len(plain[0]) > PIECE_BYTES:
+        found, digest = {"kept": np.ones(1, bool)}, hashlib.sha256()
+        counts = Counter()
+        for i, part in enumerate(_parts(plain[0])):
+            made = _link([part], lexicon)
+            digest.update((";" if i else "").encode() + made["groups"][0].encode())
+            found = {k: found.get(k, 0) + made[k] for k in ("n_a", "n_b", "n_links")} | {"kept": found["kept"] & made["kept"]}
+            pair, uses = np.unique(made["pairs"]["pair"].to_numpy(), return_counts=True)
+            counts.update(dict(zip(pair.tolist(), uses.tolist(), strict=True)))
+        if not found["kept"][0]:
+            counts.clear()
+            found |= {k: np.zeros(1, np.int64) for k in ("n_a", "n_b", "n_links")}
+        digests = [digest.hexdigest()]
+        counted = pa.table({"text": np.zeros(len(counts), np.int64), "pair": pa.array(counts.keys(), pa.int64()), "count_all": pa.array(counts.values(), pa.int64())})
+    else:
+        found = _link(plain, lexicon)
+        digests = [hashlib.sha256(g.encode()).hexdigest() for g in found["groups"]]
+        counted = found["pairs"].group_by(["text", "pair"]).aggregate([([], "count_all")]).sort_by([("text", "ascending"), ("pair", "ascending")])
     cuts = pa.array(np.concatenate([[0], np.cumsum(np.bincount(counted["text"].to_numpy(), minlength=n))]), pa.int32())
     return {
-        "n_a": pa.array(np.bincount(left["text"].to_numpy(), minlength=n)),
-        "n_b": pa.array(np.bincount(right["text"].to_numpy(), minlength=n)),
-        "n_links": pa.array(per_text),
-        "groups_sha256": pa.array([hashlib.sha256(w.encode()).hexdigest() if k else "" for w, k in zip(written, kept, strict=True)]),
+        **{k: pa.array(found[k]) for k in ("n_a", "n_b", "n_links")},
+        "groups_sha256": pa.array([d if k else "" for d, k in zip(digests, found["kept"], strict=True)]),
         "pairs": pa.ListArray.from_arrays(cuts, counted["pair"].combine_chunks()),
         "uses": pa.ListArray.from_arrays(cuts, counted["count_all"].combine_chunks().cast(pa.int32())),
     }
@@ -167,11 +209,12 @@ def _aligned(docs: DataFrame, byte_level_path: str | None, pieces_path: str | No
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folder = os.environ.get("TOKENIZER_DIR", "")
-        a = byte_level(byte_level_path or os.path.join(folder, BYTE_LEVEL))
-        b = pieces(pieces_path or os.path.join(folder, PIECES))
+        lexicon = Lexicon(
+            byte_level(byte_level_path or os.path.join(folder, BYTE_LEVEL)), pieces(pieces_path or os.path.join(folder, PIECES))
+        )
         task = TaskContext.get().partitionId() << 32
         for i, piece in enumerate(text_chunks(batches, limit=PIECE_BYTES)):
-            found = align(piece.column("text"), a, b)
+            found = align(piece.column("text"), lexicon)
             chunk = pa.array(np.full(piece.num_rows, task + i // PIECES_PER_CHUNK))
             yield pa.RecordBatch.from_arrays([piece.column("key"), chunk, *found.values()], ["key", "chunk", *found])
 
@@ -193,9 +236,7 @@ def _partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _weigh(texts: pa.Table, counts: pa.Table) -> pa.Table:
     """The texts of one chunk with the corpus counts of their links added up."""
-    texts = texts.combine_chunks()
-    pairs = texts["pairs"].combine_chunks() if texts["pairs"].num_chunks != 1 else texts["pairs"].chunk(0)
-    uses = texts["uses"].combine_chunks() if texts["uses"].num_chunks != 1 else texts["uses"].chunk(0)
+    pairs, uses = (pa.concat_arrays(texts[c].chunks) for c in ("pairs", "uses"))
     flat = pa.table({"row": pc.list_parent_indices(pairs), "pair": pc.list_flatten(pairs), "uses": pc.list_flatten(uses)})
     met = flat.join(counts.select(["pair", "total", "best"]), "pair", join_type="inner")
     row, n = met["row"].to_numpy(), met["uses"].to_numpy().astype(np.int64)

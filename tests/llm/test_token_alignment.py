@@ -7,6 +7,7 @@ import os
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from panelforge.llm import token_alignment
@@ -67,16 +68,24 @@ def test_alignment_matches_loops(spark, tmp_path, texts):
     assert got == dict(enumerate(brute_force(texts)))
 
 
-def test_long_texts_are_cut_where_no_token_joins(monkeypatch, texts):
-    monkeypatch.setattr(token_alignment, "PART_BYTES", 10)
-    plain = [t or "" for t in texts]
-    parts, owner = token_alignment._parts(plain)
-    assert len(parts) > len(plain)
-    assert [" ".join(p for p, o in zip(parts, owner, strict=True) if o == i) for i in range(len(plain))] == plain
+def test_words_and_parts_tokenize_like_whole_texts(monkeypatch, texts):
     folder = os.environ["TOKENIZER_DIR"]
-    for v in (token_alignment.byte_level(f"{folder}/{token_alignment.BYTE_LEVEL}"), token_alignment.pieces(f"{folder}/{token_alignment.PIECES}")):
-        whole, cut = v.encode(plain), v.encode(parts)
-        assert [[i for ids, o in zip(cut, owner, strict=True) if o == k for i in ids] for k in range(len(plain))] == whole
+    lexicon = token_alignment.Lexicon(
+        token_alignment.byte_level(f"{folder}/{token_alignment.BYTE_LEVEL}"), token_alignment.pieces(f"{folder}/{token_alignment.PIECES}")
+    )
+    for text in texts:
+        words = token_alignment._SINGLE_SPACE.split(text or "")
+        for v, lists in zip(lexicon.vocabularies, lexicon.tokens(words), strict=True):
+            assert [i for ids in lists.to_pylist() for i in ids] == v.encode([text or ""])[0]
+
+    def aligned() -> list[dict]:
+        found = [token_alignment.align(pa.array([t], pa.string()), lexicon) for t in texts]
+        return [{k: v.to_pylist() for k, v in f.items() if k not in ("pairs", "uses")} | {"n": dict(zip(f["pairs"].to_pylist()[0], f["uses"].to_pylist()[0], strict=True))} for f in found]
+
+    whole = aligned()
+    monkeypatch.setattr(token_alignment, "PIECE_BYTES", 10)
+    monkeypatch.setattr(token_alignment, "WORDS_KEPT", 5)
+    assert aligned() == whole
 
 
 def test_empty_table(spark):
