@@ -32,7 +32,10 @@ COMMON = 1 << 16
 EMBEDDING, STATE = 16, 24
 #: The training documents are dealt over so many rounds; the replicas are averaged after each.
 ROUNDS = 4
-STEPS, LANES, SCORING_LANES, RATE = 24, 64, 512, 0.01
+#: Tasks that add the replicas up; so many sums reach the driver.
+AVERAGED_IN = 16
+STEPS, LANES, RATE = 12, 192, 0.01
+SCORING_LANES, SCORED_AT_ONCE = 512, 1 << 14
 END, OTHER = 0, 1
 _END_HASH = np.uint64(0x656E64)
 
@@ -101,33 +104,30 @@ class Network:
     def losses(self, states: np.ndarray, targets: np.ndarray, grads: dict | None = None) -> tuple[np.ndarray, np.ndarray | None]:
         """Natural-log probability of each target after its state, and with grads the slope by state."""
         w, kind = self.weights, targets // PER_CLASS
-        logits = states @ w["to_class"] + w["class_bias"]
-        logits -= logits.max(1, keepdims=True)
-        odds = np.exp(logits)
-        total = odds.sum(1)
-        rows = np.arange(len(targets))
-        score = logits[rows, kind] - np.log(total)
-        slope = None
-        if grads is not None:
-            odds /= total[:, None]
-            odds[rows, kind] -= 1
-            grads["to_class"], grads["class_bias"] = states.T @ odds, odds.sum(0)
-            slope = odds @ w["to_class"].T
+        score = np.zeros(len(targets), np.float32)
+        slope = np.zeros_like(states) if grads is not None else None
+
+        def choose(rows, chosen: np.ndarray, weights: str, bias: str, of: int | tuple) -> None:
+            """Add the score of one choice for some rows; entries lie by column, where numpy adds up fastest."""
+            own, out, at = states[rows], w[weights][of], np.arange(len(chosen))
+            logits = out.T @ own.T + w[bias][of][:, None]
+            logits -= logits.max(0)
+            odds = np.exp(logits)
+            total = odds.sum(0)
+            score[rows] += logits[chosen, at] - np.log(total)
+            if grads is not None:
+                odds /= total
+                odds[chosen, at] -= 1
+                grads[weights][of], grads[bias][of] = (odds @ own).T, odds.sum(1)
+                slope[rows] += (out @ odds).T
+
+        choose(slice(None), kind, "to_class", "class_bias", ())
         order = np.argsort(kind, kind="stable")
         cuts = np.searchsorted(kind[order], np.arange(CLASSES + 1))
         for c in range(CLASSES):
-            own = order[cuts[c] : cuts[c + 1]]
-            if len(own):
-                logits = states[own] @ w["to_word"][c] + w["word_bias"][c]
-                logits -= logits.max(1, keepdims=True)
-                odds, at = np.exp(logits), targets[own] % PER_CLASS
-                total, rows = odds.sum(1), np.arange(len(own))
-                score[own] += logits[rows, at] - np.log(total)
-                if grads is not None:
-                    odds /= total[:, None]
-                    odds[rows, at] -= 1
-                    grads["to_word"][c], grads["word_bias"][c] = states[own].T @ odds, odds.sum(0)
-                    slope[own] += odds @ w["to_word"][c].T
+            rows = order[cuts[c] : cuts[c + 1]]
+            if len(rows):
+                choose(rows, targets[rows] % PER_CLASS, "to_word", "word_bias", c)
         return score, slope
 
     def gradient(self, inputs: np.ndarray, fresh: np.ndarray, targets: np.ndarray, real: np.ndarray, state: np.ndarray) -> tuple[dict, np.ndarray]:
@@ -175,6 +175,21 @@ def lanes(entries: np.ndarray, first: np.ndarray, most: int) -> tuple[np.ndarray
     return inputs, targets, fresh, real, place
 
 
+def streams(entries: np.ndarray, first: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+    """For training, all documents end to end and cut into lanes of one length: inputs, targets, fresh and real.
+
+    A document that is cut goes on in the next lane from a fresh state.
+    """
+    steps = -(-len(entries) // width)
+    pad = steps * width - len(entries)
+    begins = np.zeros(len(entries) + pad, bool)
+    begins[first[:-1]] = True
+    begins[::steps] = True
+    inputs = np.concatenate([[END], entries[:-1], np.full(pad, END)])  # a document's first word follows the end of another
+    lay = lambda values: np.ascontiguousarray(values.reshape(width, steps).T)
+    return lay(inputs), lay(np.append(entries, np.full(pad, END))), lay(begins), lay(np.arange(len(inputs)) < len(entries))
+
+
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes of all texts, an end after each, and where those of each text begin."""
     words = split_words(texts, lower=True)
@@ -212,6 +227,20 @@ def vocabulary(counts: DataFrame) -> tuple[Vocabulary, np.ndarray]:
     return Vocabulary(hashes[order], n[order], entries[order], total[0] or 0, total[1]), frequencies
 
 
+def _weights_row(weights: np.ndarray, seen: int) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([weights.tobytes()], pa.binary()), pa.array([seen], pa.int64())], ["weights", "seen"])
+
+
+def _added_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sum of the replicas in a partition, one at a time."""
+    total, seen = 0.0, 0
+    for batch in batches:
+        for weights, n in zip(batch["weights"], batch["seen"].to_pylist(), strict=True):
+            total, seen = total + np.frombuffer(weights.as_buffer()), seen + n
+    if seen:
+        yield _weights_row(total, seen)
+
+
 def train(docs: DataFrame, known: Vocabulary, frequencies: np.ndarray) -> Network:
     """Average the replicas that the tasks train, ROUNDS times; each document is learned from in one round."""
     network = Network(frequencies)
@@ -226,7 +255,7 @@ def train(docs: DataFrame, known: Vocabulary, frequencies: np.ndarray) -> Networ
             mean, square = {k: 0.0 for k in own.weights}, {k: 0.0 for k in own.weights}
             for chunk in text_chunks(batches):
                 tokens, first = _tokens(chunk["text"])
-                inputs, targets, fresh, real, _ = lanes(shared.value.look_up(tokens)[1], first, LANES)
+                inputs, targets, fresh, real = streams(shared.value.look_up(tokens)[1], first, LANES)
                 state = np.zeros((inputs.shape[1], STATE), np.float32)
                 for at in range(0, len(inputs), STEPS):
                     window = slice(at, at + STEPS)
@@ -237,15 +266,13 @@ def train(docs: DataFrame, known: Vocabulary, frequencies: np.ndarray) -> Networ
                         own.weights[k] = own.weights[k] - RATE * (mean[k] / (1 - 0.9**step)) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-5)
                 seen += len(tokens)
             if seen:
-                flat = own.flat().astype(np.float64)
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat * seen), pa.array(np.full(len(flat), seen))], ["at", "weight", "seen"])
+                yield _weights_row(own.flat() * np.float64(seen), seen)
 
         some = docs.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == turn).select("text")
-        learned = some.mapInArrow(learn, "at long, weight double, seen long").groupBy("at").agg((F.sum("weight") / F.sum("seen")).alias("weight")).toArrow()
-        if learned.num_rows:
-            flat = np.empty(learned.num_rows)
-            flat[learned["at"].to_numpy()] = learned["weight"].to_numpy()
-            network.load(flat)
+        replicas = some.mapInArrow(learn, "weights binary, seen long").repartition(AVERAGED_IN)
+        sums = [(np.frombuffer(r.weights), r.seen) for r in replicas.mapInArrow(_added_up, "weights binary, seen long").collect()]
+        if sums:
+            network.load(sum(w for w, _ in sums) / sum(n for _, n in sums))
     return network
 
 
@@ -260,14 +287,18 @@ def score_documents(docs: DataFrame, counts: DataFrame, known: Vocabulary, netwo
         known, network = shared.value
         # a long document fills one lane, so larger chunks give each step more lanes
         for chunk in text_chunks(batches, limit=2 * CHUNK_BYTES):
-            tokens, first = _tokens(chunk["text"])
+            # hashing takes many times a text's size, so it goes in smaller steps
+            parts = [_tokens(part["text"]) for part in text_chunks([chunk], limit=CHUNK_BYTES // 4)]
+            tokens = np.concatenate([t for t, _ in parts])
+            first = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(f) for _, f in parts]))])
             count, entries = known.look_up(tokens)
             inputs, targets, fresh, _, place = lanes(entries, first, SCORING_LANES)
             state, odds = np.zeros((inputs.shape[1], STATE), np.float32), []
-            for at in range(0, len(inputs), 64):
-                states = network.run(inputs[at : at + 64], fresh[at : at + 64], state)
+            steps = max(1, SCORED_AT_ONCE // inputs.shape[1])
+            for at in range(0, len(inputs), steps):
+                states = network.run(inputs[at : at + steps], fresh[at : at + steps], state)
                 state = states[-1]
-                odds.append(network.losses(states.reshape(-1, STATE), targets[at : at + 64].ravel())[0])
+                odds.append(network.losses(states.reshape(-1, STATE), targets[at : at + steps].ravel())[0])
             by_network = np.concatenate(odds)[place].astype(np.float64) / np.log(10)
             common = count >= 0
             own = np.where(common, np.log10(np.maximum(count, 0) + 1), 0.0)
