@@ -4,10 +4,12 @@ Numbers, names and units become typed placeholders, so a question keeps its temp
 parameters are changed. Windows of template words are hash-joined between documents and benchmark
 items. A window only counts when its slots agree in which of them hold equal values: "3 and 3" is
 no re-parameterised "4 and 5". An item counts as leaked into a document that holds at least half of
-the item's windows.
+the item's windows. An item without a usable window, being short or mostly numbers, is looked for as a
+whole: its template at its own length.
 
-Defined results: NULL and empty texts match nothing. An item or document of fewer words than a
-window matches nothing. Repeated documents are each reported; repeated items likewise. Rows
+Defined results: NULL and empty texts match nothing. Items of fewer than LEAST_WORDS words stand in too many
+texts to tell anything and match nothing; whole items with fewer plain words than that match only word for
+word. Repeated documents are each reported; repeated items likewise. Rows
 without an id are reported together under NULL.
 """
 
@@ -22,10 +24,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from panelforge.llm.staging import staged
 from panelforge.llm.words import Words, split_words, text_chunks
 
 WINDOW = 8
 MIN_SHARE = 0.5
+LEAST_WORDS = 3
 #: Bits of the filter of benchmark windows that every task holds, whatever the benchmark's size.
 FILTER_BITS = 1 << 20
 #: Unit words and signs that count as a slot when they follow a number.
@@ -67,43 +71,61 @@ def slots(words: Words) -> np.ndarray:
     return kind
 
 
-def template_windows(texts: pa.Array, keep=None) -> tuple[np.ndarray, dict]:
-    """Text number of each template window, and its template, position, slot pattern and wording.
+FIELDS = "template long, position long, pattern long, wording long, plain long"
 
-    Windows of more slots than plain words say nothing of the question and are left out. keep sees
+
+def template_windows(words: Words, kind: np.ndarray, size: int = WINDOW, most_slots: int | None = None, keep=None) -> tuple[np.ndarray, dict]:
+    """Text number of each template window, and its template, position, slot pattern, wording and plain words.
+
+    kind has the slots of the words. Windows of more than most_slots slots say nothing of the question and are left out. keep sees
     the template hashes and tells which windows to go on with.
     """
-    words = split_words(texts)
-    kind = slots(words)
-    template, at = replace(words, hashes=np.where(kind > 0, _SLOTS[kind], words.hashes)).windows(WINDOW)
+    template, at = replace(words, hashes=np.where(kind > 0, _SLOTS[kind], words.hashes)).windows(size)
     filled = np.concatenate([[0], np.cumsum(kind > 0)])
-    good = filled[at + WINDOW] - filled[at] <= WINDOW // 2
+    filled = filled[at + size] - filled[at]
+    good = filled <= (size if most_slots is None else most_slots)
     if keep is not None:
         good &= keep(template)
-    template, at = template[good], at[good]
-    inside = at[:, None] + np.arange(WINDOW)
-    values, slot = words.hashes[inside] if len(at) else np.empty((0, WINDOW), np.uint64), kind[inside] > 0 if len(at) else np.empty((0, WINDOW), bool)
-    pattern, bit = np.zeros(len(at), np.int64), 0
-    for a in range(WINDOW):
-        for b in range(a + 1, WINDOW):  # one bit for each pair of slots that hold the same value
-            pattern |= (slot[:, a] & slot[:, b] & (values[:, a] == values[:, b])).astype(np.int64) << bit
-            bit += 1
-    wording = (values * (2 * np.arange(WINDOW, dtype=np.uint64) + 1)).sum(1, dtype=np.uint64)
+    template, at, filled = template[good], at[good], filled[good]
+    # each pair of slots that hold the same value adds its own random number
+    pattern, pairs = np.zeros(len(at), np.uint64), np.random.Generator(np.random.PCG64(size))
+    wording = np.zeros(len(at), np.uint64)
+    for a in range(size):
+        value, slot = words.hashes[at + a], kind[at + a] > 0
+        wording += value * np.uint64(2 * a + 1)
+        codes = pairs.integers(0, 2**64, size, np.uint64)
+        for b in range(a + 1, size) if slot.any() else ():
+            pattern += np.where(slot & (kind[at + b] > 0) & (value == words.hashes[at + b]), codes[b], np.uint64(0))
     owner = words.owner[at]
-    return owner, {"template": template.view(np.int64), "position": at - words.first[owner], "pattern": pattern, "wording": wording.view(np.int64)}
+    return owner, {
+        "template": template.view(np.int64), "position": at - words.first[owner], "pattern": pattern.view(np.int64), "wording": wording.view(np.int64), "plain": size - filled,
+    }
 
 
-def _windows(rows: DataFrame, key: str, bits: np.ndarray | None = None) -> DataFrame:
-    """(key, template, position, pattern, wording) of the windows whose bit is set, or of all."""
+def _windows(rows: DataFrame, key: str, sizes: list[int] | None, bits: np.ndarray | None = None) -> DataFrame:
+    """(key, size, template, position, pattern, wording, plain) of all windows of some sizes whose bit is set.
+
+    Without sizes, each text is one window as long as itself. It comes twice, as its first word reads as a
+    name where the text stands inside a sentence.
+    """
     keep = None if bits is None else (lambda h: bits[(h % np.uint64(FILTER_BITS)).astype(np.int64)])
     source = rows.select(F.col(key).alias("key"), F.col("text").cast("string").alias("text"))
-    schema = StructType([source.schema["key"], *StructType.fromDDL("template long, position long, pattern long, wording long").fields])
+    schema = StructType([source.schema["key"], *StructType.fromDDL(f"size int, {FIELDS}").fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            owner, found = template_windows(chunk.column("text"), keep)
-            if len(owner):
-                yield pa.RecordBatch.from_arrays([chunk.column("key").take(pa.array(owner)), *map(pa.array, found.values())], ["key", *found])
+            pieces = [chunk] if sizes else [chunk.slice(i, 1) for i in range(chunk.num_rows)]
+            for piece in pieces:
+                words = split_words(piece.column("text"))
+                kind = slots(words)
+                named = np.append(_NAME, kind[1:]).astype(np.int8)
+                for size, kind in [(n, kind) for n in sizes] if sizes else [(len(kind), kind), (len(kind), named)]:
+                    if size < LEAST_WORDS:
+                        continue
+                    owner, found = template_windows(words, kind, size, WINDOW // 2 if sizes and size == WINDOW else None, keep)
+                    if len(owner):
+                        columns = [piece.column("key").take(pa.array(owner)), pa.array(np.full(len(owner), size, np.int32)), *map(pa.array, found.values())]
+                        yield pa.RecordBatch.from_arrays(columns, ["key", "size", *found])
 
     return source.mapInArrow(run, schema)
 
@@ -114,16 +136,23 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", min_s
     verbatim tells whether every matched window has the item's own wording; otherwise a number,
     name or unit was changed. Only documents' windows that pass the benchmark's filter are shuffled.
     """
-    items = _windows(benchmark, "item_id").withColumnRenamed("key", "item_id")
+    items = staged(_windows(benchmark, "item_id", [WINDOW]), "benchmark_windows")
+    rest = benchmark.join(items.select("key").distinct(), benchmark["item_id"].eqNullSafe(F.col("key")), "left_anti")
+    items = staged(items.unionByName(_windows(rest, "item_id", None)).withColumn("whole", F.col("size") != WINDOW), "benchmark_templates")
     # 1 where a template's hash falls on the bit: FILTER_BITS values at most reach the driver
     low = F.col("template").bitwiseAND(FILTER_BITS - 1).cast("int").alias("bit")
     bits = np.zeros(FILTER_BITS, bool)
     bits[items.select(low).distinct().toArrow().column("bit").to_numpy()] = True
-    total = items.groupBy("item_id").agg(F.countDistinct("position").alias("in_item"))
-    items = items.select("item_id", "template", "pattern", F.col("position").alias("at"), F.col("wording").alias("asked"))
+    # a short list: the lengths of items, not the items
+    sizes = sorted({WINDOW, *(r[0] for r in items.select("size").distinct().collect())})
+    total = items.groupBy(F.col("key").alias("item_id")).agg(F.countDistinct("position").alias("in_item"))
+    loose = (~F.col("whole") | (F.col("plain") >= LEAST_WORDS)).alias("loose")
+    items = items.select(F.col("key").alias("item_id"), "size", "template", "pattern", F.col("position").alias("at"), F.col("wording").alias("asked"), loose)
     return (
-        _windows(docs, key, bits)
-        .join(items, ["template", "pattern"])
+        _windows(docs, key, sizes, bits)
+        .drop("plain")
+        .join(items, ["size", "template", "pattern"])
+        .where(F.col("loose") | (F.col("wording") == F.col("asked")))
         .groupBy("key", "item_id", "at")
         .agg(F.max(F.col("wording") == F.col("asked")).alias("same"))
         .groupBy("key", "item_id")

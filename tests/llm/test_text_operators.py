@@ -107,6 +107,17 @@ def test_templates_match_other_numbers_but_not_other_equalities(spark):
     assert got[1] is False and got[None] is True and 3 not in got and 4 not in got
 
 
+def test_short_and_number_rich_items_are_found_as_a_whole(spark):
+    # made-up items: a short sum, one that is mostly numbers, one without words of its own, and one too short to tell
+    items = [(1, "What is 17 + 25?"), (2, "Please add up 1 2 3 4 5 6 7 8 9 now"), (3, "12 + 15 = 27"), (4, "Yes")]
+    docs = [
+        (1, prose(20) + " What is 17 + 25? " + prose(20)), (2, "What is 3 + 40?"), (3, "x Please add up 9 8 7 6 5 4 3 2 1 now y"), (4, "12 + 15 = 27"),
+        (5, "13 + 15 = 28"), (6, "Yes"), (7, "Please add up 1 1 3 4 5 6 7 8 9 now"), (8, None),
+    ]
+    found = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.verbatim) for r in found.collect()} == {(1, 1, True), (2, 1, False), (3, 2, False), (4, 3, True)}
+
+
 def test_secrets_and_personal_data_positions(spark, tmp_path):
     # made-up credentials and contact details
     key = "AKIA" + "Q7" * 8
@@ -177,3 +188,18 @@ def test_mixing_reaches_equal_shares(spark):
     even = lambda cells, margin: mixing.tempered(cells, margin, 0.0 if margin == "source" else 1.0)
     drawn = {r.source: r.n for r in mixing.mix(docs, even, 0.4).groupBy("row.source").agg(F.count("*").alias("n")).collect()}
     assert abs(drawn["small"] - drawn["big"]) < 60
+
+
+def test_a_scarce_category_makes_the_mixture_smaller_not_unequal(spark):
+    rows = [(i, prose(20), "en", "rare" if i % 20 == 0 else "common", "old") for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, Mix_Probability string")
+    even = lambda cells, margin: mixing.tempered(cells, margin, 0.0 if margin == "source" else 1.0)
+    drawn = mixing.mix(docs, even, 0.5).select("row.source", "shares.*").groupBy("source").agg(F.count("*").alias("n"), F.first("target_source").alias("t"), F.first("reached_source").alias("r")).collect()
+    assert len(drawn) == 2 and all(abs(r.t - 0.5) < 1e-9 and abs(r.r - 0.5) < 0.02 and 80 <= r.n <= 120 for r in drawn)
+
+
+def test_the_last_stage_replaces_a_clashing_column(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").withColumn("Mix_Probability", F.lit("old"))
+    mixed = mixing.draw_mixture(spark, docs, data_dir)
+    assert [c for c in mixed.columns if c.lower() == "mix_probability"] == ["mix_probability"] and mixed.count() > 0
+    assert mixing.draw_mixture(spark, docs.limit(0), data_dir).count() == 0
