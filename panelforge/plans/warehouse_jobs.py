@@ -405,7 +405,7 @@ def _rolled_up_sql(m: str) -> str:
 
 
 ROLLUP_CUBE_FROM_SPEC_SQL = f"""
-WITH s AS (SELECT f.*, l.iso_code, l.location, l.continent, t.date, t.month, t.quarter, t.year
+WITH s AS MATERIALIZED (SELECT f.*, l.iso_code, l.location, l.continent, t.date, t.month, t.quarter, t.year
            FROM ({FACT_ENRICHED_SQL}) f JOIN ({DIM_LOCATION}) l ON f.location_sk = l.location_sk JOIN ({DIM_TIME}) t ON f.time_sk = t.time_sk),
 p AS (SELECT g.column_name AS geo_level, CASE g.column_name WHEN 'iso_code' THEN iso_code WHEN 'location' THEN location ELSE continent END AS geo_member,
              c.column_name AS time_level, CASE c.column_name WHEN 'date' THEN CAST(date AS VARCHAR) WHEN 'month' THEN month WHEN 'quarter' THEN quarter ELSE CAST(year AS VARCHAR) END AS time_member,
