@@ -13,6 +13,7 @@ from panelforge.plans import surveillance
 from panelforge.sources import files
 from panelforge.sources.deliveries import scan_deliveries
 from panelforge.sources.files import raw_csv_schema
+from panelforge.sources.raw import RAW_SCHEMA
 
 
 @pytest.mark.parametrize("size", [1, 3, 1000])
@@ -67,3 +68,19 @@ def test_any_csv_reader_sees_only_the_new_rows(spark, tmp_path):
     assert files.write_csv(spark.range(100, 105, 1, 2), path) == 5
     plain = spark.read.option("header", "true").option("recursiveFileLookup", "true").csv(path)
     assert sorted(int(r.id) for r in plain.collect()) == list(range(100, 105))
+
+
+def test_published_figures_are_set_against_their_members(spark, tmp_path):
+    # made-up nations: one with an odd spelling, one without a known continent, an area, and a repeated row
+    day = "2021-01-01"
+    rows = [
+        (1, "QAA", " EUROPE ", day, 5.0), (2, "QAB", "Europe", day, 7.0), (3, "QAB", "Europe", day, 900.0), (4, "QAC", "Atlantis", day, 11.0),
+        (5, "QAD", None, day, None), (6, "QAA-000001", "Europe", day, 400.0), (7, "AGG_WLD", None, day, 25.0), (8, "AGG_EUR", None, day, 12.0),
+        (9, "AGG_ASI", None, day, 3.0), (10, "AGG_HIC", None, day, 8.0), (11, "AGG_WLD", None, "2021-01-02", None), (12, "AGG_EUR", None, "2021-02-30", 1.0),
+    ]
+    small = spark.createDataFrame(rows, "record_id long, iso_code string, continent string, date string, new_cases double")
+    small.select(*[F.col(f.name) if f.name in small.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in RAW_SCHEMA.fields]).write.parquet(f"{tmp_path}/daily_records.parquet")
+    got = {(r[0], str(r[1])): tuple(r)[2:] for r in surveillance.aggregate_reconciliation(spark, str(tmp_path)).collect()}
+    assert got == {
+        ("AGG_WLD", day): (25.0, 23.0, 3, 2.0), ("AGG_EUR", day): (12.0, 12.0, 2, 0.0), ("AGG_ASI", day): (3.0, None, 0, None), ("AGG_WLD", "2021-01-02"): (None, None, 0, None),
+    }
