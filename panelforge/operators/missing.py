@@ -57,6 +57,29 @@ def null_profile(df: DataFrame, missing: dict[str, Column] | None = None) -> Dat
     )
 
 
+def missing_together(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """For every two columns, rows where both or either is NULL, and the correlation of the two indicators.
+
+    Rows are first counted by their pattern of NULLs, so each pair of columns looks at the patterns and
+    not at the rows. Columns without a NULL, or with nothing else, are left out.
+    """
+    names = sorted(columns or df.columns)
+    pattern = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in names])
+    patterns = df.groupBy(pattern.alias("pattern")).agg(F.count("*").alias("n"))
+    pairs = patterns.withColumn("a", F.explode(F.sequence(F.lit(1), F.lit(len(names))))).withColumn("b", F.explode(F.sequence(F.lit(1), F.lit(len(names)))))
+    in_a, in_b = (F.substring("pattern", F.col(side), F.lit(1)) == "1" for side in "ab")
+    rows = lambda where: F.coalesce(F.sum(F.when(where, F.col("n"))), F.lit(0))
+    counts = pairs.where("a < b").groupBy("a", "b").agg(
+        rows(in_a & in_b).alias("both_missing"), rows(in_a | in_b).alias("either_missing"), rows(in_a).alias("of_a"), rows(in_b).alias("of_b"), F.sum("n").cast("double").alias("n")
+    )
+    spread = lambda k: F.col(k) * (F.col("n") - F.col(k))
+    name = lambda side: F.element_at(F.array(*map(F.lit, names)), F.col(side))
+    correlation = (F.col("n") * F.col("both_missing") - F.col("of_a").cast("double") * F.col("of_b")) / (F.sqrt(spread("of_a")) * F.sqrt(spread("of_b")))
+    return counts.where((spread("of_a") > 0) & (spread("of_b") > 0)).select(
+        name("a").alias("column_a"), name("b").alias("column_b"), "both_missing", "either_missing", round_half_even(correlation, 4).alias("correlation")
+    )
+
+
 def missing_pct_by_column(df: DataFrame, columns: list[str]) -> DataFrame:
     """Missing percentage (2 decimals) per listed column present in ``df``."""
     present = [c for c in columns if c in df.columns]

@@ -119,8 +119,13 @@ def metrics(
     date_col: str | None = None,
     as_of: dt.date | None = None,
     max_age_days: int = 1825,
+    by: str | None = None,
 ) -> DataFrame:
-    """All counts behind a scorecard, as one row: one pass over ``df`` and one key grouping."""
+    """All counts behind a scorecard, as one row: one pass over ``df`` and one key grouping.
+
+    With ``by`` there is one row per value of that column, each counted as a table of its own.
+    """
+    parts = [by] if by else []
     exprs = [F.count(F.lit(1)).alias("n_rows")]
     nulls = [F.col(c).isNull() for c in columns]
     exprs += [F.count_if(F.col(c).isNull()).alias(f"null__{c}") for c in columns]
@@ -136,18 +141,19 @@ def metrics(
             F.count_if(future).alias("future_rows"),
             F.count_if(stale | future).alias("timeliness_issues"),
         ]
-    one_pass = df.agg(*exprs)
+    one_pass = df.groupBy(*parts).agg(*exprs)
     repeated = (
-        df.groupBy(*keys)
+        df.groupBy(*parts, *keys)
         .agg(F.count(F.lit(1)).alias("__n"))
+        .groupBy(*parts)
         .agg(
             F.coalesce(F.sum(F.when(F.col("__n") > 1, F.col("__n"))), F.lit(0)).cast("long").alias("dup_rows"),
             F.count(F.lit(1)).alias("distinct_keys"),
         )
     )
-    # Two one-row results side by side: stack them and take each column's non-NULL value.
+    # Two results side by side: stack them and take each column's non-NULL value.
     stacked = one_pass.unionByName(repeated, allowMissingColumns=True)
-    return stacked.agg(*[F.max(c).alias(c) for c in stacked.columns])
+    return stacked.groupBy(*parts).agg(*[F.max(c).alias(c) for c in stacked.columns if c != by])
 
 
 def scorecard_from_metrics(

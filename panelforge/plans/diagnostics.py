@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from panelforge.functions import month_label, parse_iso_date
 from panelforge.operators import isolation_forest as iforest
-from panelforge.operators import missing, outliers, scans
+from panelforge.operators import imputation, missing, outliers, scans
 from panelforge.plans import panels
 from panelforge.plans.sql import CLEAN_EPIDEMIC, NOT_AGGREGATE, PARSED_DATE, nn
 from panelforge.session import job_dir
@@ -263,6 +263,41 @@ FROM (SELECT quantile_cont({col}, 0.25) AS q1, quantile_cont({col}, 0.5) AS med,
 BOXPLOT_STATS_SQL = f"WITH p AS ({_NATIONAL_PANEL_SQL}) {_box_sql('new_cases')} UNION ALL {_box_sql('new_deaths')}"
 
 
+def nullity_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns go missing together: the numbers behind a nullity heatmap. Texts that are no date are missing dates."""
+    return missing.missing_together(panels.parsed(panels.without_aggregates(panels.raw(spark, data_dir))))
+
+
+def _missing_sql(field) -> str:
+    column = PARSED_DATE if field.name == "date" else nn(field.name) if field.dataType.simpleString() == "double" else field.name
+    return f"({column}) IS NULL"
+
+
+NULLITY_CORRELATION_SQL = f"""
+WITH r AS (SELECT row_number() OVER () AS i, * FROM daily_records WHERE {NOT_AGGREGATE}),
+u AS (SELECT i, unnest([{", ".join(f"'{f.name}'" for f in RAW_SCHEMA)}]) AS c, unnest([{", ".join(map(_missing_sql, RAW_SCHEMA))}]) AS m FROM r),
+k AS (SELECT * FROM u WHERE c IN (SELECT c FROM u GROUP BY c HAVING bool_or(m) AND NOT bool_and(m)))
+SELECT a.c AS column_a, b.c AS column_b, count(*) FILTER (WHERE a.m AND b.m) AS both_missing, count(*) FILTER (WHERE a.m OR b.m) AS either_missing,
+       round_even(corr(CAST(a.m AS INTEGER), CAST(b.m AS INTEGER)) * 10000, 0) / 10000 AS correlation
+FROM k a JOIN k b ON a.i = b.i AND a.c < b.c GROUP BY a.c, b.c
+"""
+
+
+CONTEXT_ATTRIBUTES = ["population_density", "median_age", "gdp_per_capita", "hospital_beds_per_thousand", "human_development_index"]
+
+
+def impute_context_attributes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One row per entity with its context attributes, those it never reported estimated from the others.
+
+    An entity reports the first value that any of its rows holds. ``imputed`` names the estimates.
+    """
+    rows = panels.without_aggregates(panels.raw(spark, data_dir)).where("iso_code IS NOT NULL")
+    first = [F.min_by(c, F.when(F.col(c).isNotNull(), F.col("record_id"))).alias(c) for c in CONTEXT_ATTRIBUTES]
+    path = os.path.join(out_dir or job_dir(spark, "impute_context_attributes"), "reported")
+    rows.groupBy("iso_code").agg(*first).write.mode("overwrite").parquet(path)
+    return imputation.impute_chained(spark.read.parquet(path), CONTEXT_ATTRIBUTES)
+
+
 def outliers_isolation_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Isolation-forest anomaly scores and labels (2% contamination) of complete national rows."""
     df = panels.without_aggregates(panels.raw(spark, data_dir))

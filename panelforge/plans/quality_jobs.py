@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from panelforge.functions import parse_iso_date
 from panelforge.operators import quality, rules
-from panelforge.plans import panels
+from panelforge.operators.runlog import RunLog
+from panelforge.plans import panels, warehouse_jobs
 from panelforge.plans.sql import NATIONAL_CODE, NOT_AGGREGATE, PARSED_DATE, nn
-from panelforge.session import job_dir
+from panelforge.session import DEFAULT_RUN_TS, job_dir
 from panelforge.sources import files
 
 TIMELINESS_AS_OF = dt.date(2024, 6, 30)
@@ -461,3 +462,66 @@ RULE_SUITE_REPORT_SQL = f"WITH r AS (SELECT {', '.join(f'{nn(c)} AS {c}' for c i
         ("cases_cover_new", "total_cases >= new_cases", "true"),
     ]
 )
+
+
+# -- deliveries --------------------------------------------------------------------------------
+
+GATED_DIMENSIONS = {"completeness": "null_cells", "uniqueness": "dup_rows", "validity": "validity_issues", "consistency": "consistency_issues"}
+
+
+def _delivery_scores(raw: DataFrame) -> DataFrame:
+    """Per month of arrival, the rows, the four scores, and the dimensions that fail."""
+    validity, consistency = _panel_rules()
+    panel = raw.select("record_id", "delivery", *PANEL_COLUMNS).withColumn("date", parse_iso_date("date"))
+    counts = quality.metrics(panel, PANEL_COLUMNS, PANEL_KEYS, validity, consistency, by="delivery")
+    counts = counts.withColumn("null_cells", sum((F.col(f"null__{c}") for c in PANEL_COLUMNS), F.lit(0)))
+    cells = {"completeness": F.col("n_rows") * len(PANEL_COLUMNS)}
+    scores = {name: quality.score_of(F.col(issues), cells.get(name, F.col("n_rows"))) for name, issues in GATED_DIMENSIONS.items()}
+    failing = F.concat_ws(", ", *[F.when(F.col(name) < quality.WARNING, name) for name in GATED_DIMENSIONS])
+    return counts.select("delivery", "n_rows", *[score.alias(name) for name, score in scores.items()]).withColumn("failing", failing)
+
+
+def quality_gated_load(spark: SparkSession, data_dir: str, out_dir: str | None = None, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Score each month's delivery by itself, hold failing ones back, and load the star from the others.
+
+    A delivery with a score in the failing band goes to quarantine whole, with the names of the failing
+    dimensions. Its rows neither enter the star nor decide which of several repeated rows is the first.
+    """
+    out_dir = out_dir or job_dir(spark, "quality_gated_load")
+    raw = panels.raw(spark, data_dir).withColumn("delivery", F.date_format(F.to_date("reported_at"), "yyyy-MM"))
+    log = RunLog(run_ts)
+    try:
+        with log.step("score_deliveries", "check") as info:
+            _delivery_scores(raw).write.mode("overwrite").parquet(os.path.join(out_dir, "deliveries"))
+            scores = spark.read.parquet(os.path.join(out_dir, "deliveries"))
+            info["rows_out"] = scores.count()
+        with log.step("quarantine", "load") as info:
+            held = Observation("held")
+            rows = raw.join(scores.where("failing <> ''").select("delivery", "failing"), "delivery")
+            rows.observe(held, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
+            info["rows_out"] = int(held.get["rows"])
+        accepted = raw.join(scores.where("failing = ''"), "delivery", "left_semi")
+        star, _ = warehouse_jobs.load_star(accepted.drop("delivery"), out_dir, run_ts, log)
+    finally:
+        log.to_dataframe(spark).write.mode("overwrite").parquet(os.path.join(out_dir, "run_log"))
+    loaded = star["keyed"].select("record_id").join(raw.select("record_id", "delivery"), "record_id").groupBy("delivery").agg(F.count("*").alias("fact_rows"))
+    return scores.join(loaded, "delivery", "left").select(
+        "delivery", "n_rows", *GATED_DIMENSIONS, (F.col("failing") == "").alias("accepted"), F.coalesce("fact_rows", F.lit(0)).alias("fact_rows")
+    )
+
+
+QUALITY_GATED_LOAD_SQL = f"""
+WITH r AS (SELECT strftime(d.reported_at, '%Y-%m') AS delivery, p.*, f.* EXCLUDE (record_id) FROM daily_records d
+           JOIN ({_PANEL_SQL}) p ON d.record_id = p.record_id JOIN ({_RULES_SQL}) f ON d.record_id = f.record_id),
+k AS (SELECT delivery, sum(n) FILTER (WHERE n > 1) AS repeated FROM (SELECT delivery, count(*) AS n FROM r GROUP BY delivery, iso_code, date) g GROUP BY delivery),
+s AS (SELECT r.delivery, count(*) AS n_rows,
+             {_r4("1 - (count(*) * 6 - count(iso_code) - count(date) - count(new_cases) - count(total_cases) - count(new_deaths) - count(total_deaths)) / (count(*) * 6.0)")} AS completeness,
+             {_r4("1 - coalesce(any_value(k.repeated), 0) / count(*)")} AS uniqueness,
+             {_r4("1 - count(*) FILTER (WHERE NOT (code_ok AND date_ok AND new_cases_ok AND total_cases_ok AND new_deaths_ok AND total_deaths_ok)) / count(*)")} AS validity,
+             {_r4("1 - count(*) FILTER (WHERE NOT (cases_cover_new AND deaths_cover_new)) / count(*)")} AS consistency
+      FROM r JOIN k ON r.delivery = k.delivery GROUP BY r.delivery),
+v AS (SELECT *, least(completeness, uniqueness, validity, consistency) >= {quality.WARNING} AS accepted FROM s),
+w AS (SELECT r.delivery FROM r JOIN v ON r.delivery = v.delivery WHERE accepted AND iso_code IS NOT NULL AND date IS NOT NULL AND {NOT_AGGREGATE}
+      QUALIFY row_number() OVER (PARTITION BY iso_code, date ORDER BY record_id) = 1)
+SELECT v.*, (SELECT count(*) FROM w WHERE w.delivery = v.delivery) AS fact_rows FROM v
+"""

@@ -133,6 +133,34 @@ SELECT iso_code, date, cases_7d, days_reported, cases_7d / nullif(population, 0)
 """
 
 
+def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of days that an entity never reported between two that it did, and the cases hidden in them.
+
+    No row exists for such a day, so completeness scores can't see it. The hidden cases are what the
+    cumulative count rose by over the gap, without the flow of the day that ended it.
+    """
+    days = scans.first_per_key(entity_days(spark, data_dir, ["new_cases", "total_cases"]), ["iso_code", "date"], "record_id")
+    series = Window.partitionBy("iso_code").orderBy("date")  # one row per day at most
+    rows = days.withColumns({"last_day": F.lag("date").over(series), "last_total": F.lag("total_cases").over(series)})
+    return rows.where(F.datediff("date", "last_day") > 1).select(
+        "iso_code",
+        F.date_add("last_day", 1).alias("gap_start"),
+        F.date_sub("date", 1).alias("gap_end"),
+        (F.datediff("date", "last_day") - 1).alias("missing_days"),
+        (F.col("total_cases") - F.col("new_cases") - F.col("last_total")).alias("unreported_cases"),
+    )
+
+
+REPORTING_GAPS_SQL = f"""
+WITH d AS (SELECT iso_code, date, {nn('new_cases')} AS new_cases, {nn('total_cases')} AS total_cases FROM ({_USABLE}) u
+           QUALIFY row_number() OVER (PARTITION BY iso_code, date ORDER BY record_id) = 1),
+n AS (SELECT a.iso_code, a.date AS before, min(b.date) AS after FROM d a JOIN d b ON a.iso_code = b.iso_code AND b.date > a.date GROUP BY ALL)
+SELECT n.iso_code, n.before + 1 AS gap_start, n.after - 1 AS gap_end, CAST(n.after - n.before - 1 AS INTEGER) AS missing_days,
+       b.total_cases - b.new_cases - a.total_cases AS unreported_cases
+FROM n JOIN d a ON a.iso_code = n.iso_code AND a.date = n.before JOIN d b ON b.iso_code = n.iso_code AND b.date = n.after WHERE n.after - n.before > 1
+"""
+
+
 SPIKE_DAYS, SPIKE_SCORE = 28, 3.5
 
 

@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from panelforge.functions import parse_iso_date
+from panelforge.functions import parse_iso_date, round_half_even
 from panelforge.operators import warehouse
 from panelforge.operators.runlog import RunLog
 from panelforge.plans import panels
@@ -68,7 +68,7 @@ def star_of(raw: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS, numbered: bool
 
     The key lookup is written once; the fact reads the written rows. ``numbered=False`` leaves out
     ``fact_sk``. ``measures`` names the stored measures to build; derived ones come with what they
-    are derived from.
+    are derived from. ``keyed`` holds the panel row, by its ``record_id``, behind each fact row.
     """
     spark = raw.sparkSession
     out_dir = job_dir(spark, "star")
@@ -77,7 +77,7 @@ def star_of(raw: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS, numbered: bool
     loc = _staged(spark, warehouse.dim_location(locations, run_ts), os.path.join(out_dir, "Dim_Location_Context"))
     looked_up = warehouse.lookup_keys(_keyed_rows(panel), loc, day, {"population": "__pop"})
     keyed = warehouse.orphan_gate(_staged(spark, looked_up, os.path.join(out_dir, "keyed")), ["location_sk", "time_sk"])
-    return {"Dim_Time": day, "Dim_Location_Context": loc, "Fact_Daily_Trend": warehouse.fact_enriched(keyed, run_ts, numbered)}
+    return {"Dim_Time": day, "Dim_Location_Context": loc, "Fact_Daily_Trend": warehouse.fact_enriched(keyed, run_ts, numbered), "keyed": keyed}
 
 
 def build_star(
@@ -310,6 +310,53 @@ FROM p JOIN l ON p.iso_code = l.iso_code, b
 """
 
 
+COMPARED_MEASURES = ["new_cases", "total_cases", "new_deaths", "total_deaths", "new_tests", "stringency_index", "people_vaccinated"]
+
+
+def compare_fact_builds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Why the two facts of the same raw rows disagree: equal, filled and differing cells of each measure.
+
+    The repaired fact keeps gaps and never lets totals fall; the zero-filled one carries values forward
+    as reported. Every differing cell is written under ``out_dir`` with its code, day and both values.
+    """
+    out_dir = out_dir or job_dir(spark, "compare_fact_builds")
+    builds = {"first": build_star(spark, data_dir, numbered=False, measures=COMPARED_MEASURES), "second": zero_filled_star(spark, data_dir, os.path.join(out_dir, "_staging", "reconciled"))}
+    sides = []
+    for name, star in builds.items():
+        rows = warehouse.star_join(star["Fact_Daily_Trend"], star["Dim_Location_Context"], star["Dim_Time"], ["iso_code", "date", *COMPARED_MEASURES])
+        values = [round_half_even(F.col(c).cast("double"), 3 if c == "stringency_index" else 0).alias(c) for c in COMPARED_MEASURES]
+        sides.append(rows.select("iso_code", F.col("date").cast("date").alias("date"), F.struct(*values).alias(name)))
+    pairs = _staged(spark, sides[0].join(sides[1], ["iso_code", "date"]), os.path.join(out_dir, "_staging", "pairs"))
+    cell = lambda c: F.struct(F.lit(c).alias("measure"), F.col(f"first.{c}").alias("first"), F.col(f"second.{c}").alias("second"))
+    cells = pairs.select("iso_code", "date", F.inline(F.array(*map(cell, COMPARED_MEASURES))))
+    cells.where("first <> second").write.mode("overwrite").parquet(os.path.join(out_dir, "differing_cells"))
+    return cells.groupBy("measure").agg(
+        F.count_if(F.expr("first = second")).alias("n_equal"),
+        F.count_if(F.col("first").isNull()).alias("n_filled"),
+        F.count_if(F.expr("first <> second")).alias("n_differ"),
+        F.coalesce(F.max(F.abs(F.expr("first - second"))), F.lit(0.0)).alias("max_difference"),
+    )
+
+
+def _compared_sql(c: str) -> str:
+    digits = 1000 if c == "stringency_index" else 1
+    return f"SELECT '{c}' AS measure, round_even(e.{c} * {digits}, 0) / {digits} AS a, CAST(z.{c} AS DOUBLE) AS b FROM e JOIN z ON e.iso_code = z.iso_code AND e.date = z.date"
+
+
+COMPARE_FACT_BUILDS_SQL = f"""
+WITH e AS (SELECT l.iso_code, t.date, f.* EXCLUDE (location_sk, time_sk) FROM ({FACT_ENRICHED_SQL}) f
+           JOIN ({DIM_LOCATION}) l ON f.location_sk = l.location_sk JOIN ({DIM_TIME}) t ON f.time_sk = t.time_sk),
+zl AS (SELECT iso_code, row_number() OVER (ORDER BY record_id) AS location_sk FROM ({_RECONCILED_LOCATIONS_SQL}) x),
+zt AS (SELECT min(date) AS lo FROM ({_RECONCILED_PANELS_SQL}) x),
+z AS (SELECT zl.iso_code, zt.lo + CAST(f.time_sk - 1 AS INTEGER) AS date, f.* EXCLUDE (location_sk, time_sk)
+      FROM ({FACT_ZERO_FILLED_SQL}) f JOIN zl ON f.location_sk = zl.location_sk, zt),
+c AS ({" UNION ALL ".join(map(_compared_sql, COMPARED_MEASURES))})
+SELECT measure, count(*) FILTER (WHERE a = b) AS n_equal, count(*) FILTER (WHERE a IS NULL) AS n_filled, count(*) FILTER (WHERE a <> b) AS n_differ,
+       coalesce(max(abs(a - b)), 0) AS max_difference
+FROM c GROUP BY measure
+"""
+
+
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows joined to both dimensions: code, continent, date and year with cases."""
     star = build_star(spark, data_dir, measures=["new_cases", "total_cases"])
@@ -560,13 +607,17 @@ def write_star(spark: SparkSession, star: dict, out_dir: str, log: RunLog, table
     return written
 
 
-def load_star(raw: DataFrame, out_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> tuple[dict[str, DataFrame], dict[str, int]]:
+def load_star(
+    raw: DataFrame, out_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS, log: RunLog | None = None
+) -> tuple[dict[str, DataFrame], dict[str, int]]:
     """Build the star of raw panel rows, verify keys, write its tables and run log; returns both with their row counts.
 
+    A caller with steps of its own before the load passes their ``log`` on.
+
     The fact is written to a staging Parquet copy first, so the repaired-cell count for the log
     and the CSV write read the same rows without recomputing the build.
     """
-    log = RunLog(run_ts)
+    log = log or RunLog(run_ts)
     try:
         star = _write_fact(raw, os.path.join(out_dir, "_staging", "fact"), log, run_ts)
         star["__rows"] = {name: star[name].count() for name in STAR_TABLES}
