@@ -133,6 +133,39 @@ def test_secrets_and_personal_data_positions(spark, tmp_path):
     assert key not in masked and "abcDEF12345" not in masked and masked.endswith("1111.") and masked.startswith("é😀 ")
 
 
+def test_national_phone_numbers_are_learnt_from_their_context(spark, tmp_path):
+    # made-up phone numbers, half of them without a telling word, among days, amounts and a card number with a wrong check sum
+    phones = [f"{'Call me at' if i % 2 else 'We meet, then'} (555) 010-1{i:03}" for i in range(60)]
+    others = [f"{prose(3)} 2021-05-{i % 28 + 1:02} {prose(3)} {7654321 + i} {prose(2)}" for i in range(200)] + ["my card 4111 1111 1111 1112", "call 2021-05-06", "the host 10.0.0.256", None, ""]
+    rows = list(enumerate([*phones, *others, "+1 (555) 010-9999", "a.b@mail.example.com"]))
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r.spans for r in personal_data.personal_data(spark, str(tmp_path)).collect()}
+    for i, text in rows[:60]:
+        assert got[i] == f"number:{text.index('(')}:{len(text)}"
+    assert all(got[i] == "" for i, _ in rows[60:-2]) and got[len(rows) - 2] == "phone:0:17"
+
+
+def test_base_patterns_match_plain_regular_expressions(spark, tmp_path):
+    # made-up contact details, cut and glued at random
+    pieces = ["a.b@mail.example.com", "x@y", "@", "10.0.0.255", "1.2.3.4.5", "300.1.1.1", "4111 1111 1111 1111", "4111-1111-1111-1112", "+1 (555) 010-9999", "+", "12", " ", "é", ".", "-", "word"]
+    texts = ["".join(draw.choices(pieces, k=draw.randint(1, 9))) for _ in range(300)]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+
+    def luhn(digits):
+        return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+    digits = lambda v: re.sub("[^0-9]", "", v)
+    kinds = [
+        ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v: True),
+        ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda v: max(map(int, v.split("."))) <= 255),
+        ("card", r"[0-9]([\x20-]?[0-9])+", lambda v: 14 <= len(digits(v)) <= 19 and luhn(digits(v))),
+        ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: 10 <= len(digits(v)) <= 15),
+    ]
+    for r in personal_data.personal_data(spark, str(tmp_path)).collect():
+        spans = sorted((m.start(), rank, m.end(), kind) for rank, (kind, pattern, keep) in enumerate(kinds) for m in re.finditer(pattern, texts[r.doc_id]) if keep(m.group()))
+        assert r.base_sha256 == hashlib.sha256(",".join(f"{k}:{a}:{b}" for a, _, b, k in spans).encode()).hexdigest(), texts[r.doc_id]
+
+
 def test_random_keys_without_a_format_are_secrets(spark):
     # made-up keys; most long tokens of this corpus are secrets
     letters = random.Random(8)
