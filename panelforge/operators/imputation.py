@@ -41,6 +41,7 @@ def impute_chained(rows: DataFrame, columns: list[str], rounds: int = 10) -> Dat
     middle = np.array([found[f"mean_{c}"] for c in used])
     scale = np.array([found[f"sd_{c}"] or 1.0 for c in used])
     size, fits = len(used) + 1, []
+    known, adders = rows.select(*used), [F.sum(F.col("sums")[i]) for i in range(size * size)]
 
     def products(column: int, fits: list[Fit]) -> np.ndarray:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,8 +52,7 @@ def impute_chained(rows: DataFrame, columns: list[str], rounds: int = 10) -> Dat
                 total += now.T @ now
             yield pa.RecordBatch.from_arrays([pa.array([total.ravel()], pa.list_(pa.float64()))], ["sums"])
 
-        sums = rows.select(*used).mapInArrow(run, "sums array<double>")
-        return np.array(sums.agg(*[F.sum(F.col("sums")[i]) for i in range(size * size)]).first(), float).reshape(size, size)
+        return np.array(known.mapInArrow(run, "sums array<double>").agg(*adders).first(), float).reshape(size, size)
 
     for _ in range(rounds):
         for i, c in enumerate(used):

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import os
 
+import duckdb
 import numpy as np
+import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from panelforge.operators import imputation, missing
@@ -54,15 +57,30 @@ def test_columns_that_go_missing_together(spark):
     assert sorted(map(tuple, got)) == [("a", "b", 1, 1, 1.0), ("a", "c", 0, 3, -1.0), ("b", "c", 0, 3, -1.0)]
 
 
-def test_held_deliveries_lie_in_quarantine(spark, data_root, tmp_path):
-    rows = quality_jobs.quality_gated_load(spark, os.path.join(data_root, "sf0.001"), str(tmp_path)).collect()
-    held = {r.delivery: r.n_rows for r in rows if not r.accepted}
-    kept = spark.read.parquet(str(tmp_path / "quarantine"))
-    assert {r.delivery: r["count"] for r in kept.groupBy("delivery").count().collect()} == held
-    assert kept.where("failing = ''").count() == 0
-    assert sum(r.fact_rows for r in rows) == spark.read.option("header", True).csv(str(tmp_path / "Fact_Daily_Trend")).count()
-    steps = [r.step for r in spark.read.parquet(str(tmp_path / "run_log")).orderBy("step").collect()]
-    assert {"score_deliveries", "quarantine", "build_star", "write_Fact_Daily_Trend"} <= set(steps)
+def test_a_failing_delivery_is_held_back_whole(spark, data_root, tmp_path):
+    # a month whose measures were all lost on the way, and one sent twice over; both are made up for the test
+    rows = pq.read_table(os.path.join(data_root, "sf0.001", "daily_records.parquet")).to_pandas()
+    month = rows.reported_at.dt.strftime("%Y-%m")
+    lost, twice = month.value_counts().index[:2]
+    rows.loc[month == lost, ["new_cases", "total_cases", "new_deaths", "total_deaths"]] = np.nan
+    again = rows[month == twice].assign(record_id=lambda r: r.record_id + 10**6)
+    rows = pd.concat([rows, again])
+    path = str(tmp_path / "daily_records.parquet")
+    rows.to_parquet(path, index=False)
+    out = tmp_path / "out"
+    got = {r.delivery: r for r in quality_jobs.quality_gated_load(spark, str(tmp_path), str(out)).collect()}
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW daily_records AS SELECT * FROM read_parquet('{path}')")
+    want = {r[0]: r for r in con.execute(quality_jobs.QUALITY_GATED_LOAD_SQL).fetchall()}
+    assert {k: tuple(r) for k, r in got.items()} == {k: pytest.approx(r) for k, r in want.items()}
+    assert not got[lost].accepted and not got[twice].accepted and got[lost].fact_rows == got[twice].fact_rows == 0
+    kept = spark.read.parquet(str(out / "quarantine")).groupBy("delivery", "failing").count().collect()
+    reasons = {r.delivery: r.failing for r in kept}
+    assert {r.delivery: r["count"] for r in kept} == {k: r.n_rows for k, r in got.items() if not r.accepted}
+    assert "completeness" in reasons[lost] and "uniqueness" in reasons[twice]
+    assert sum(r.fact_rows for r in got.values()) == spark.read.option("header", True).csv(str(out / "Fact_Daily_Trend")).count()
+    steps = {r.step for r in spark.read.parquet(str(out / "run_log")).collect()}
+    assert {"score_deliveries", "quarantine", "build_star", "write_Fact_Daily_Trend"} <= steps
 
 
 def test_differing_cells_are_kept(spark, data_root, tmp_path):
