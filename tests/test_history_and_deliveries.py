@@ -98,3 +98,8 @@ def test_a_place_without_a_name_stays_in_the_zero_filled_star(spark, tmp_path):
     star = warehouse_jobs.zero_filled_star(spark, _unnamed_place(spark, tmp_path))
     assert sorted(tuple(r)[:4] for r in star["Fact_Daily_Trend"].collect()) == [(1, 1, 1, 5), (2, 1, 2, 7), (3, 2, 1, 0), (4, 3, 3, 2)]
     assert sorted((r.location_sk, r.location) for r in star["Dim_Location_Context"].collect()) == [(1, "QAA"), (2, "Bland"), (3, "QAC")]
+
+
+def test_both_facts_pair_up_although_a_place_has_no_name(spark, tmp_path):
+    got = {r.measure: (r.n_equal, r.n_filled, r.n_differ) for r in warehouse_jobs.compare_fact_builds(spark, _unnamed_place(spark, tmp_path)).collect()}
+    assert got["new_cases"] == (4, 0, 0) and got["total_cases"] == (0, 4, 0)
