@@ -6,6 +6,8 @@ date names no real day; NaN counts as missing.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -164,10 +166,28 @@ FROM n JOIN d a ON a.iso_code = n.iso_code AND a.date = n.before JOIN d b ON b.i
 SPIKE_DAYS, SPIKE_SCORE = 28, 3.5
 
 
-def _middle(values: Column) -> Column:
-    """Median of a sorted array: the middle value, or the mean of the two."""
-    n = F.size(values)
-    return (F.get(values, F.floor((n - 1) / 2).cast("int")) + F.get(values, F.floor(n / 2).cast("int"))) / 2
+def _middle(values: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Median of the first ``n`` values of each row, the others being NaN: the middle one, or the mean of the two."""
+    ordered, row = np.sort(values, axis=1), np.arange(len(values))
+    return (ordered[row, (n - 1) // 2] + ordered[row, n // 2]) / 2
+
+
+def neighbourhood_medians(series: pd.DataFrame, days: int, block: int = 4096) -> pd.DataFrame:
+    """One entity's counts with the median of those up to ``days`` days away, and the median distance from it.
+
+    ``series`` has one row per day at most. Blocks of rows keep the memory small for any length.
+    """
+    series = series.sort_values("day", ignore_index=True)
+    day, cases = series["day"].to_numpy(), series["new_cases"].to_numpy()
+    first = np.searchsorted(day, day - days)
+    n = np.searchsorted(day, day + days, side="right") - first
+    slots, medians, mads = np.arange(2 * days + 1), [], []
+    for at in range(0, len(day), block):
+        start, size = first[at : at + block, None], n[at : at + block]
+        around = np.where(slots < size[:, None], cases[np.minimum(start + slots, len(day) - 1)], np.nan)
+        medians.append(_middle(around, size))
+        mads.append(_middle(np.abs(around - medians[-1][:, None]), size))
+    return series.drop(columns="day").assign(median_cases=np.concatenate(medians), mad=np.concatenate(mads))
 
 
 def local_spike_screen(spark: SparkSession, data_dir: str, days: int = SPIKE_DAYS, score: float = SPIKE_SCORE) -> DataFrame:
@@ -177,11 +197,11 @@ def local_spike_screen(spark: SparkSession, data_dir: str, days: int = SPIKE_DAY
     of such distances. Both medians are exact: a neighbourhood holds 2 x ``days`` + 1 values at most.
     """
     rows = scans.first_per_key(entity_days(spark, data_dir, ["new_cases"]), ["iso_code", "date"], "record_id").where("new_cases IS NOT NULL")
-    near = Window.partitionBy("iso_code").orderBy(F.unix_date("date")).rangeBetween(-days, days)
-    around = rows.withColumn("around", F.sort_array(F.collect_list("new_cases").over(near)))
-    middle = around.withColumn("median_cases", _middle(F.col("around")))
-    off = F.sort_array(F.transform("around", lambda v: F.abs(v - F.col("median_cases"))))
-    scored = middle.withColumn("mad", _middle(off)).withColumn("modified_z", F.try_divide(F.lit(0.6745) * (F.col("new_cases") - F.col("median_cases")), "mad"))
+    series = rows.select("record_id", "iso_code", "date", "new_cases", F.unix_date("date").alias("day")).groupBy("iso_code")
+    middle = series.applyInPandas(
+        lambda pdf: neighbourhood_medians(pdf, days), "record_id long, iso_code string, date date, new_cases double, median_cases double, mad double"
+    )
+    scored = middle.withColumn("modified_z", F.try_divide(F.lit(0.6745) * (F.col("new_cases") - F.col("median_cases")), "mad"))
     return scored.where(F.abs("modified_z") > score).select("record_id", "iso_code", "date", "new_cases", "median_cases", "mad", "modified_z")
 
 

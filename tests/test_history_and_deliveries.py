@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -103,3 +105,13 @@ def test_a_place_without_a_name_stays_in_the_zero_filled_star(spark, tmp_path):
 def test_both_facts_pair_up_although_a_place_has_no_name(spark, tmp_path):
     got = {r.measure: (r.n_equal, r.n_filled, r.n_differ) for r in warehouse_jobs.compare_fact_builds(spark, _unnamed_place(spark, tmp_path)).collect()}
     assert got["new_cases"] == (4, 0, 0) and got["total_cases"] == (0, 4, 0)
+
+
+def test_medians_of_a_neighbourhood_equal_a_plain_loop():
+    draw = np.random.default_rng(5)
+    day = draw.permutation(400)[:250]
+    series = pd.DataFrame({"record_id": range(250), "day": day, "new_cases": draw.integers(0, 90, 250) * 1.0})
+    got = surveillance.neighbourhood_medians(series, 28, block=64).set_index("record_id")
+    for i, d in enumerate(day):
+        near = series.new_cases[abs(day - d) <= 28]
+        assert (got.median_cases[i], got.mad[i]) == (near.median(), (near - near.median()).abs().median())
