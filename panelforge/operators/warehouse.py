@@ -420,7 +420,11 @@ def discover_fd(df: DataFrame, determinants: list[str], dependents: list[str], m
     values; all determinants are tested in one grouping by stacking (X name, X value) pairs and
     comparing ``min(Y)`` with ``max(Y)``. Cardinalities are distinct non-NULL counts of the
     whole column. X with fewer than ``min_support`` distinct values is skipped.
+
+    Repeated rows change none of this, so they are merged first: what follows, sorting included,
+    handles only the distinct combinations.
     """
+    df = df.select(*dict.fromkeys(determinants + dependents)).distinct()
     stacked = df.select(
         F.explode(
             F.array(*[F.struct(F.lit(x).alias("x"), F.col(x).cast("string").alias("xv")) for x in determinants])

@@ -163,6 +163,19 @@ def test_functional_dependency(spark):
     assert warehouse.discover_fd(bad, ["x"], ["y"]).count() == 0
 
 
+def _first_aggregate(df, capsys) -> str:
+    """The plan's aggregate nearest to the input rows."""
+    df.explain()
+    return [line for line in capsys.readouterr().out.splitlines() if "Aggregate(" in line][-1]
+
+
+def test_repeated_rows_merge_before_dependencies_are_sorted(spark, capsys):
+    df = spark.createDataFrame([("a", "u")] * 50 + [("b", "u"), ("b", None)], "x string, y string")
+    found = warehouse.discover_fd(df, ["x"], ["y"])
+    assert sorted(map(tuple, found.collect())) == [("x", "y", 2, 1, 0.5)]
+    assert "HashAggregate" in _first_aggregate(found, capsys)
+
+
 def test_dim_time_spans_gaps(spark):
     df = spark.createDataFrame([(dt.date(2020, 2, 28),), (dt.date(2020, 3, 1),)], "date date")
     out = warehouse.dim_time(df, dt.datetime(2025, 1, 1)).orderBy("time_sk")
