@@ -455,7 +455,8 @@ def validate_hierarchy(df: DataFrame, edges: list[tuple[str, str, str]]) -> Data
     """For each (hierarchy, child column, parent column) edge, count child values with 2+ parents.
 
     All edges are tested in one grouping: rows are stacked as (edge, child, parent) text
-    triples; rows with a NULL child or parent are ignored.
+    triples; rows with a NULL child or parent are ignored. Repeated triples are merged first, so a
+    task holds the distinct ones only, and a child's parents are its triples.
     """
     triples = F.array(
         *[
@@ -468,8 +469,8 @@ def validate_hierarchy(df: DataFrame, edges: list[tuple[str, str, str]]) -> Data
         ]
     )
     stacked = df.select(F.explode(triples).alias("t")).select("t.edge", "t.cv", "t.pv")
-    stacked = stacked.filter(F.col("cv").isNotNull() & F.col("pv").isNotNull())
-    per_child = stacked.groupBy("edge", "cv").agg((F.min("pv") != F.max("pv")).alias("bad"))
+    stacked = stacked.filter(F.col("cv").isNotNull() & F.col("pv").isNotNull()).distinct()
+    per_child = stacked.groupBy("edge", "cv").agg((F.count(F.lit(1)) > 1).alias("bad"))
     per_edge = per_child.groupBy("edge").agg(
         F.count(F.lit(1)).alias("child_values"), F.count_if("bad").alias("violating_values")
     )

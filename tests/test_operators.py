@@ -176,6 +176,13 @@ def test_repeated_rows_merge_before_dependencies_are_sorted(spark, capsys):
     assert "HashAggregate" in _first_aggregate(found, capsys)
 
 
+def test_repeated_rows_merge_before_hierarchies_are_tested(spark, capsys):
+    df = spark.createDataFrame([("a", "u")] * 50 + [("b", "u"), ("b", "v"), ("c", None)], "x string, y string")
+    tested = warehouse.validate_hierarchy(df, [("h", "x", "y")])
+    assert sorted(map(tuple, tested.collect())) == [("h", "x", "y", 2, 1, False)]
+    assert "HashAggregate" in _first_aggregate(tested, capsys)
+
+
 def test_dim_time_spans_gaps(spark):
     df = spark.createDataFrame([(dt.date(2020, 2, 28),), (dt.date(2020, 3, 1),)], "date date")
     out = warehouse.dim_time(df, dt.datetime(2025, 1, 1)).orderBy("time_sk")
