@@ -306,6 +306,10 @@ def additivity_rollup(rows: DataFrame, catalog: DataFrame, group: list[str], ent
     return per_entity.groupBy(*group).agg(*exprs)
 
 
+#: Fact rows that one task of a roll-up takes.
+ROLLUP_ROWS = 1 << 17
+
+
 def rollup_cube(
     fact: DataFrame, dim_loc: DataFrame, dim_day: DataFrame, geography: list[str], calendar: list[str], additivity: dict[str, str], measures: list[str]
 ) -> DataFrame:
@@ -314,13 +318,18 @@ def rollup_cube(
     ``additivity`` gives the class of the measures to aggregate; others come out NULL. Each location is
     rolled up per period first: sums and maxima of that step serve all geography levels, and a
     semi-additive measure needs its maximum per location anyway. NULL members have no row.
+
+    At the finest levels there are as many groups as fact rows, so the number of tasks follows the fact's
+    size and a task's memory stays the same.
     """
+    tasks = max(fact.sparkSession.sparkContext.defaultParallelism, fact.count() // ROLLUP_ROWS + 1)
 
     def members(levels: list[str], level: str, member: str) -> Column:
         return F.inline(F.array(*[F.struct(F.lit(c).alias(level), F.col(c).cast("string").alias(member)) for c in levels]))
 
     kinds = {m: additivity.get(m) for m in measures if m in fact.columns}
-    rows = fact.join(dim_day.select("time_sk", *[F.col(c) for c in calendar]), "time_sk")
+    own = fact.select("location_sk", "time_sk", *[m for m, k in kinds.items() if k]).repartition(tasks, "location_sk")
+    rows = own.join(dim_day.select("time_sk", *[F.col(c) for c in calendar]), "time_sk")
     per_location = (
         rows.select("location_sk", *[m for m, k in kinds.items() if k], members(calendar, "time_level", "time_member"))
         .where("time_member IS NOT NULL")
@@ -340,7 +349,8 @@ def rollup_cube(
         return (F.try_divide(F.sum(m), F.sum(f"__n_{m}")) if kind == "non_additive" else F.sum(m)).alias(m)
 
     keys = ["geo_level", "geo_member", "time_level", "time_member"]
-    return per_location.join(places, "location_sk").groupBy(*keys).agg(*[total(m) for m in measures]).select(*keys, *measures)
+    cells = per_location.join(places, "location_sk").repartition(tasks, *keys)
+    return cells.groupBy(*keys).agg(*[total(m) for m in measures]).select(*keys, *measures)
 
 
 def constraint_checks(

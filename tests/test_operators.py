@@ -249,3 +249,16 @@ def test_seeded_sample_is_exact_and_stable(spark):
     c = {r.record_id for r in profile.seeded_sample(df, 100, 7).collect()}
     assert len(a) == 100 and a == b and a != c
     assert profile.seeded_sample(df.limit(10), 100, 42).count() == 10
+
+
+def test_roll_ups_spread_over_more_tasks_as_the_fact_grows(spark, monkeypatch):
+    monkeypatch.setattr(warehouse, "ROLLUP_ROWS", 10)
+    fact = spark.range(300).selectExpr("CAST(id % 30 AS INT) AS location_sk", "CAST(id DIV 30 AS INT) AS time_sk", "CAST(id AS DOUBLE) AS new_cases")
+    places = spark.range(30).selectExpr("CAST(id AS INT) AS location_sk", "concat('Q', id) AS iso_code", "IF(id < 10, 'North', 'South') AS continent")
+    days = spark.range(10).selectExpr("CAST(id AS INT) AS time_sk", "date_add(DATE '2021-12-27', CAST(id AS INT)) AS date").selectExpr("*", "year(date) AS year")
+    cube = warehouse.rollup_cube(fact, places, days, ["iso_code", "continent"], ["date", "year"], {"new_cases": "additive"}, ["new_cases"])
+    assert cube.rdd.getNumPartitions() >= 31
+    got = {tuple(r)[:4]: r.new_cases for r in cube.collect()}
+    assert len(got) == (30 + 2) * (10 + 2)
+    assert got["continent", "North", "year", "2022"] == sum(i for i in range(150, 300) if i % 30 < 10)
+    assert got["iso_code", "Q7", "date", "2021-12-28"] == 37.0
