@@ -85,73 +85,92 @@ class Network:
             self.weights[name] = flat[at : at + w.size].reshape(w.shape).astype(np.float32)
             at += w.size
 
-    def run(self, entries: np.ndarray, fresh: np.ndarray, state: np.ndarray, keep: list | None = None) -> np.ndarray:
+    def run(self, entries: np.ndarray, fresh: np.ndarray, state: np.ndarray, keep: dict | None = None) -> np.ndarray:
         """States after each step (steps x lanes x STATE); fresh marks where a document begins."""
         w, n = self.weights, STATE
         table = w["embed"] @ w["input"] + w["gates"]
         out = np.empty((*entries.shape, n), np.float32)
+        if keep is not None:
+            keep |= {k: np.empty_like(out) for k in ("before", "h_new", "update", "reset", "new")}
         for t in range(len(entries)):
             before = np.where(fresh[t][:, None], np.float32(0), state) if fresh[t].any() else state
             x, h = table[entries[t]], before @ w["state"]
             gates = _sigmoid(x[:, : 2 * n] + h[:, : 2 * n])
-            update, reset = gates[:, :n], gates[:, n:]
-            new = np.tanh(x[:, 2 * n :] + reset * h[:, 2 * n :])
-            state = out[t] = new + update * (before - new)
+            update, reset, h_new = gates[:, :n], gates[:, n:], h[:, 2 * n :]
+            new = reset * h_new
+            new += x[:, 2 * n :]
+            np.tanh(new, out=new)
+            state = np.subtract(before, new, out=out[t])
+            state *= update
+            state += new
             if keep is not None:
-                keep.append((before, h[:, 2 * n :], update, reset, new))
+                keep["before"][t], keep["h_new"][t], keep["update"][t], keep["reset"][t], keep["new"][t] = before, h_new, update, reset, new
         return out
 
     def losses(self, states: np.ndarray, targets: np.ndarray, grads: dict | None = None) -> tuple[np.ndarray, np.ndarray | None]:
         """Natural-log probability of each target after its state, and with grads the slope by state."""
         w, kind = self.weights, targets // PER_CLASS
+        # sorted by class, the rows of a class are a slice; by column, numpy adds up fastest
+        order = np.argsort(kind.astype(np.uint8), kind="stable")
+        kind, word, own = kind[order], (targets % PER_CLASS)[order], states[order]
+        columns, at = np.ascontiguousarray(own.T), np.arange(len(targets))
         score = np.zeros(len(targets), np.float32)
-        slope = np.zeros_like(states) if grads is not None else None
-
-        def choose(rows, chosen: np.ndarray, weights: str, bias: str, of: int | tuple) -> None:
-            """Add the score of one choice for some rows; entries lie by column, where numpy adds up fastest."""
-            own, out, at = states[rows], w[weights][of], np.arange(len(chosen))
-            logits = out.T @ own.T + w[bias][of][:, None]
-            logits -= logits.max(0)
-            odds = np.exp(logits)
+        slope = np.zeros_like(columns) if grads is not None else None
+
+        def choose(rows: slice, chosen: np.ndarray, weights: str, bias: str, of: int | tuple) -> None:
+            """Add the score of one choice for some rows."""
+            out, here = w[weights][of], at[: len(chosen)]
+            odds = out.T @ columns[:, rows]
+            odds += w[bias][of][:, None]
+            odds -= odds.max(0)
+            score[rows] += odds[chosen, here]
+            np.exp(odds, out=odds)
             total = odds.sum(0)
-            score[rows] += logits[chosen, at] - np.log(total)
+            score[rows] -= np.log(total)
             if grads is not None:
                 odds /= total
-                odds[chosen, at] -= 1
-                grads[weights][of], grads[bias][of] = (odds @ own).T, odds.sum(1)
-                slope[rows] += (out @ odds).T
+                odds[chosen, here] -= 1
+                grads[weights][of], grads[bias][of] = (odds @ own[rows]).T, odds.sum(1)
+                slope[:, rows] += out @ odds
 
         choose(slice(None), kind, "to_class", "class_bias", ())
-        order = np.argsort(kind, kind="stable")
-        cuts = np.searchsorted(kind[order], np.arange(CLASSES + 1))
+        cuts = np.searchsorted(kind, np.arange(CLASSES + 1))
         for c in range(CLASSES):
-            rows = order[cuts[c] : cuts[c + 1]]
-            if len(rows):
-                choose(rows, targets[rows] % PER_CLASS, "to_word", "word_bias", c)
-        return score, slope
+            if cuts[c] < cuts[c + 1]:
+                rows = slice(cuts[c], cuts[c + 1])
+                choose(rows, word[rows], "to_word", "word_bias", c)
+        back = np.empty_like(order)
+        back[order] = at
+        return score[back], None if slope is None else slope.T[back]
 
     def gradient(self, inputs: np.ndarray, fresh: np.ndarray, targets: np.ndarray, real: np.ndarray, state: np.ndarray) -> tuple[dict, np.ndarray]:
         """Slopes of the mean loss over one window of steps, and the state to carry on with."""
-        w, n, steps = self.weights, STATE, []
-        states = self.run(inputs, fresh, state, steps)
+        w, n, kept = self.weights, STATE, {}
+        states = self.run(inputs, fresh, state, kept)
         grads = {k: np.zeros_like(v) for k, v in w.items()}
         by_state = np.zeros_like(states)
         by_state[real] = self.losses(states[real], targets[real], grads)[1]
-        by_input, back = np.empty((*inputs.shape, 3 * n), np.float32), np.zeros_like(state)
+        before, h_new, update, reset, new = kept.values()
+        # what a step's slope is multiplied by, for all steps at once
+        to_new, to_update, to_reset = (1 - update) * (1 - new * new), (before - new) * update * (1 - update), h_new * reset * (1 - reset)
+        by_h, by_new, back = np.empty((*inputs.shape, 3 * n), np.float32), np.empty_like(states), np.zeros_like(state)
         for t in range(len(inputs) - 1, -1, -1):
-            before, h_new, update, reset, new = steps[t]
             d = by_state[t] + back
-            d_new = d * (1 - update) * (1 - new * new)
-            d_update, d_reset = d * (before - new) * update * (1 - update), d_new * h_new * reset * (1 - reset)
-            by_h = np.concatenate([d_update, d_reset, d_new * reset], 1)
-            grads["state"] += before.T @ by_h
-            back = (d * update + by_h @ w["state"].T) * ~fresh[t][:, None]
-            by_input[t] = np.concatenate([d_update, d_reset, d_new], 1)
-        order = np.argsort(inputs, axis=None, kind="stable")
-        entries, begins = np.unique(inputs.ravel()[order], return_index=True)
-        by_table = np.zeros((SHORT_LIST, 3 * n), np.float32)
-        by_table[entries] = np.add.reduceat(by_input.reshape(-1, 3 * n)[order], begins, axis=0)
-        grads["gates"], grads["input"], grads["embed"] = by_table.sum(0), w["embed"].T @ by_table, by_table @ w["input"].T
+            np.multiply(d, to_new[t], out=by_new[t])
+            np.multiply(d, to_update[t], out=by_h[t, :, :n])
+            np.multiply(by_new[t], to_reset[t], out=by_h[t, :, n : 2 * n])
+            np.multiply(by_new[t], reset[t], out=by_h[t, :, 2 * n :])
+            d *= update[t]
+            d += by_h[t] @ w["state"].T
+            back = d * ~fresh[t][:, None] if fresh[t].any() else d
+        by_input = by_h.reshape(-1, 3 * n)
+        grads["state"] = before.reshape(-1, n).T @ by_input
+        by_input[:, 2 * n :] = by_new.reshape(-1, n)  # the rest is alike
+        seen = inputs.ravel()
+        order = np.argsort(seen.astype(np.uint16), kind="stable")
+        begins = np.flatnonzero(np.diff(seen[order], prepend=-1))
+        grads["gates"], grads["input"] = by_input.sum(0), w["embed"][seen].T @ by_input
+        grads["embed"][seen[order[begins]]] = np.add.reduceat((by_input @ w["input"].T)[order], begins, axis=0)
         scale = 1 / max(1, int(real.sum()))
         return {k: g * scale for k, g in grads.items()}, states[-1]
 
@@ -252,7 +271,7 @@ def train(docs: DataFrame, known: Vocabulary, frequencies: np.ndarray) -> Networ
         def learn(batches: Iterator[pa.RecordBatch], start=start) -> Iterator[pa.RecordBatch]:
             own, seen, step = Network(frequencies), 0, 0
             own.load(start)
-            mean, square = {k: 0.0 for k in own.weights}, {k: 0.0 for k in own.weights}
+            mean, square = ({k: np.zeros_like(w) for k, w in own.weights.items()} for _ in range(2))
             for chunk in text_chunks(batches):
                 tokens, first = _tokens(chunk["text"])
                 inputs, targets, fresh, real = streams(shared.value.look_up(tokens)[1], first, LANES)
@@ -262,8 +281,9 @@ def train(docs: DataFrame, known: Vocabulary, frequencies: np.ndarray) -> Networ
                     grads, state = own.gradient(inputs[window], fresh[window], targets[window], real[window], state)
                     step += 1
                     for k, g in grads.items():  # Adam
-                        mean[k], square[k] = 0.9 * mean[k] + 0.1 * g, 0.99 * square[k] + 0.01 * g * g
-                        own.weights[k] = own.weights[k] - RATE * (mean[k] / (1 - 0.9**step)) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-5)
+                        mean[k] += 0.1 * (g - mean[k])
+                        square[k] += 0.01 * (g * g - square[k])
+                        own.weights[k] -= RATE / (1 - 0.9**step) * mean[k] / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-5)
                 seen += len(tokens)
             if seen:
                 yield _weights_row(own.flat() * np.float64(seen), seen)

@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -236,3 +237,26 @@ def test_the_last_stage_replaces_a_clashing_column(spark, data_dir):
     mixed = mixing.draw_mixture(spark, docs, data_dir)
     assert [c for c in mixed.columns if c.lower() == "mix_probability"] == ["mix_probability"] and mixed.count() > 0
     assert mixing.draw_mixture(spark, docs.limit(0), data_dir).count() == 0
+
+
+def test_the_language_models_slopes_match_its_loss():
+    draw = np.random.default_rng(3)
+    network = language_model.Network(draw.integers(1, 99, language_model.SHORT_LIST).astype(float))
+    network.load(network.flat() + draw.normal(0, 0.2, len(network.flat())))
+    shape = (6, 40)
+    inputs, targets = draw.integers(0, language_model.SHORT_LIST, (2, *shape))
+    fresh, real, state = draw.random(shape) < 0.1, draw.random(shape) < 0.9, draw.normal(size=(40, language_model.STATE)).astype(np.float32)
+    slopes, last = network.gradient(inputs, fresh, targets, real, state)
+    assert np.array_equal(last, network.run(inputs, fresh, state)[-1])
+
+    def loss() -> float:
+        return -float(network.losses(network.run(inputs, fresh, state)[real], targets[real])[0].astype(float).mean())
+
+    for name, slope in slopes.items():
+        size, own = np.linalg.norm(slope), network.weights[name]
+        ends = []
+        for step in (0.02, -0.02):
+            network.weights[name] = own + np.float32(step) * slope / size
+            ends.append(loss())
+        network.weights[name] = own
+        assert abs((ends[0] - ends[1]) / 0.04 - size) < 0.02 * size + 1e-4, name
