@@ -44,6 +44,8 @@ SCHEMAS = {
     "Fact_Daily_Trend": f"location_sk int, time_sk int, {_doubles(warehouse.FACT_MEASURES)}, etl_loaded_at timestamp, load_no int, month int",
 }
 PARTITIONS = {"Rows": "load_no", "Daily_Panels": "month", "Fact_Daily_Trend": "month"}
+#: The order of rows in a file: an entity's days next to each other take less room.
+ORDER = {"Daily_Panels": ["month", "iso_code", "date"], "Fact_Daily_Trend": ["month", "location_sk", "time_sk"]}
 
 
 def _month(day: str) -> Column:
@@ -72,12 +74,29 @@ class StarStore:
 
     def write(self, name: str, rows: DataFrame, whole: bool = True) -> None:
         """Replace a table, or with ``whole=False`` only the partitions that ``rows`` has."""
-        columns = self.read(name).columns
-        writer = rows.select(*columns).write.mode("overwrite").option("partitionOverwriteMode", "static" if whole else "dynamic")
+        rows = rows.select(*self.read(name).columns)
+        if name in ORDER:
+            rows = rows.sortWithinPartitions(*ORDER[name])
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static" if whole else "dynamic")
         if name in PARTITIONS:
             writer = writer.partitionBy(PARTITIONS[name])
         writer.parquet(os.path.join(self.path, name))
 
+    def replace(self, name: str, rows: DataFrame, partitions: list[int], folder: str) -> None:
+        """Bring the given partitions of a table to the state that ``rows`` give, which may be read from that table.
+
+        Overwritten files go only once the new ones are complete. That leaves partitions alone that get no
+        rows, so if there are any, the whole table is written anew from a copy.
+        """
+        if not partitions:
+            return
+        key = PARTITIONS[name]
+        part = rows.where(F.col(key).isin(partitions))
+        if part.select(key).distinct().count() == len(partitions):
+            self.write(name, part, whole=False)
+        else:
+            self.write(name, _written(rows, os.path.join(folder, f"all_{name}")))
+
 
 def add_delivery(store: StarStore, rows: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS) -> int:
     """Merge raw panel rows into the star; returns the number of the load that holds them.
@@ -108,9 +127,9 @@ def withdraw_rows(store: StarStore, faulty: Column, run_ts: dt.datetime = DEFAUL
     gone = _written(known.where(faulty), os.path.join(folder, "gone"))
     n = gone.count()
     if n:
-        kept = _written(known.where(~F.coalesce(faulty, F.lit(False))), os.path.join(folder, "kept"))
+        kept = known.where(~F.coalesce(faulty, F.lit(False)))
         _refresh(store, kept.drop("load_no"), gone.drop("load_no"), known.agg(F.max("load_no")).first()[0] + 1, run_ts, folder)
-        store.write("Rows", kept)
+        store.replace("Rows", kept, [r[0] for r in gone.select("load_no").distinct().collect()], folder)
     return n
 
 
@@ -150,14 +169,14 @@ def _refresh(store: StarStore, rows: DataFrame, delivery: DataFrame, load_no: in
     panel = panel.where("date IS NOT NULL").withColumn("month", _month("date"))
     stored_panel = store.read("Daily_Panels")
     both = panel.alias("new").join(stored_panel.join(touched, "iso_code", "left_semi").alias("old"), ["iso_code", "date"], "full")
-    changed_days = both.where(_differs(["month", *_CLEANED], "new", "old")).select("iso_code", "date")
+    changed_days = _written(both.where(_differs(["month", *_CLEANED], "new", "old")).select("iso_code", "date"), os.path.join(folder, "changed_days"))
     resized = places.alias("new").join(old_places.alias("old"), "iso_code").where(_differs(["population"], "new", "old"))
     since = changed_days.unionByName(resized.select("iso_code", F.expr("DATE '0001-01-01'").alias("date"))).groupBy("iso_code").agg(F.min("date").alias("since"))
     since = _written(since.join(places.select("iso_code", "location_sk", F.col("population").alias("__pop")), "iso_code"), os.path.join(folder, "since"))
 
     # running maxima go on from the stored rows before that day
     fact = store.read("Fact_Daily_Trend")
-    dated = fact.join(days.select("time_sk", "date"), "time_sk").join(since.select("location_sk", "since"), "location_sk")
+    dated = fact.join(days.select("time_sk", "date"), "time_sk").join(since.select("location_sk", "since"), "location_sk", "left")
     reached = dated.where("date < since").groupBy("location_sk").agg(*[F.max(c).alias(f"reached_{c}") for c in CUMULATIVE])
     keyed = panel.join(since, "iso_code").where("date >= since").join(days.select("date", "time_sk"), "date", "left").join(reached, "location_sk", "left")
     keyed = keyed.withColumns({c: F.when(F.col(c).isNotNull(), F.greatest(c, f"reached_{c}")) for c in CUMULATIVE})
@@ -179,22 +198,11 @@ def _refresh(store: StarStore, rows: DataFrame, delivery: DataFrame, load_no: in
     # months of the calendar, so a short list
     by_fact = [r[0] for r in news.where("changed").select("month").distinct().collect()]
     by_panel = [r[0] for r in changed_days.select(_month("date")).distinct().collect()]
-    other = fact.join(news.select("location_sk", "time_sk"), ["location_sk", "time_sk"], "left_anti")
+    other = dated.where("since IS NULL OR date < since").select(*fact.columns)
     store.write("Dim_Location_Context", places)
     store.write("Dim_Time", days)
-    _replace_months(store, "Fact_Daily_Trend", other.unionByName(news.where("NOT gone").select(*fact.columns)), by_fact, folder)
-    _replace_months(store, "Daily_Panels", stored_panel.join(touched, "iso_code", "left_anti").unionByName(panel), by_panel, folder)
-
-
-def _replace_months(store: StarStore, name: str, rows: DataFrame, months: list[int], folder: str) -> None:
-    """Write the given months of a table's new state; the whole table if one of them has no rows left."""
-    if not months:
-        return
-    part = _written(rows.where(F.col("month").isin(months)), os.path.join(folder, f"new_{name}"))
-    if part.select("month").distinct().count() == len(months):
-        store.write(name, part, whole=False)
-    else:
-        store.write(name, _written(rows, os.path.join(folder, f"all_{name}")))
+    store.replace("Fact_Daily_Trend", other.unionByName(news.where("NOT gone").select(*fact.columns)), by_fact, folder)
+    store.replace("Daily_Panels", stored_panel.join(touched, "iso_code", "left_anti").unionByName(panel), by_panel, folder)
 
 
 def star_rows(store: StarStore) -> DataFrame:

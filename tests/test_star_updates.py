@@ -86,3 +86,15 @@ def test_a_stopped_delivery_can_be_repeated(spark, raw, whole, tmp_path, monkeyp
     monkeypatch.setattr(star_updates.StarStore, "write", write)
     star_updates.add_delivery(store, raw.where(~early))
     assert measures(store) == whole
+
+
+def test_months_are_replaced_without_a_copy(spark, tmp_path):
+    store, folder = star_updates.StarStore(spark, str(tmp_path / "star")), str(tmp_path / "copies")
+    zeros = [F.lit(0.0).alias(c) for c in panels.EPIDEMIC_MEASURES + ["people_vaccinated", "new_tests", "stringency_index"]]
+    days = spark.range(6).select(F.col("id").alias("record_id"), F.lit("AAA").alias("iso_code"), F.lit(None).cast("date").alias("date"), *zeros, (F.col("id") % 3).cast("int").alias("month"))
+    store.write("Daily_Panels", days)
+    ids = lambda: sorted(r.record_id for r in store.read("Daily_Panels").collect())
+    store.replace("Daily_Panels", store.read("Daily_Panels").where("record_id <> 4"), [0, 1], folder)
+    assert ids() == [0, 1, 2, 3, 5] and not os.path.exists(folder)
+    store.replace("Daily_Panels", store.read("Daily_Panels").where("month <> 1"), [1, 2], folder)  # one month is left without rows
+    assert ids() == [0, 2, 3, 5]
