@@ -70,7 +70,8 @@ class StarStore:
         except AnalysisException as exc:
             if exc.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return self.spark.createDataFrame([], SCHEMAS[name])
+            # with this limit the planner knows that there are no rows, so joins with them move no data
+            return self.spark.createDataFrame([], SCHEMAS[name]).limit(0)
 
     def write(self, name: str, rows: DataFrame, whole: bool = True) -> None:
         """Replace a table, or with ``whole=False`` only the partitions that ``rows`` has."""

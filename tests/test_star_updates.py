@@ -88,6 +88,12 @@ def test_a_stopped_delivery_can_be_repeated(spark, raw, whole, tmp_path, monkeyp
     assert measures(store) == whole
 
 
+def test_a_first_load_joins_no_absent_tables(spark, raw, tmp_path, capsys):
+    store = star_updates.StarStore(spark, str(tmp_path))
+    raw.select("record_id").join(store.read("Rows").select("record_id"), "record_id", "left_anti").explain()
+    assert "Join" not in capsys.readouterr().out
+
+
 def test_months_are_replaced_without_a_copy(spark, tmp_path):
     store, folder = star_updates.StarStore(spark, str(tmp_path / "star")), str(tmp_path / "copies")
     zeros = [F.lit(0.0).alias(c) for c in panels.EPIDEMIC_MEASURES + ["people_vaccinated", "new_tests", "stringency_index"]]
