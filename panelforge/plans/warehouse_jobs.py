@@ -20,7 +20,7 @@ from panelforge.operators import warehouse
 from panelforge.operators.runlog import RunLog
 from panelforge.plans import panels
 from panelforge.plans.sql import CLEAN_EPIDEMIC, CLEAN_PREVENTION, DIM_LOCATION, DIM_TIME, NOT_AGGREGATE, PARSED_DATE, nn
-from panelforge.session import DEFAULT_RUN_TS, job_dir
+from panelforge.session import DEFAULT_RUN_TS, job_dir, partitions_for
 from panelforge.sources import files, jdbc
 from panelforge.sources.deliveries import scan_deliveries
 from panelforge.sources.raw import nan_as_null, read_hierarchy_levels, read_measure_catalog
@@ -42,7 +42,8 @@ def clean_layer(raw: DataFrame, out_dir: str, measures: list[str] | None = None)
     spark = raw.sparkSession
     panel = panels.clean_panels_frame(raw, audited=False, measures=measures).clean()
     locations = panels.clean_locations_frame(raw, audited=False).clean()
-    return _staged(spark, panel, os.path.join(out_dir, "Daily_Panels")), _staged(spark, locations, os.path.join(out_dir, "Locations"))
+    with partitions_for(spark, raw.count()):
+        return _staged(spark, panel, os.path.join(out_dir, "Daily_Panels")), _staged(spark, locations, os.path.join(out_dir, "Locations"))
 
 
 def clean_inputs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:

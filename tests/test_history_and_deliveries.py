@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from panelforge import session
 from panelforge.operators import history, rules
 from panelforge.plans import surveillance, warehouse_jobs
 from panelforge.sources import files
@@ -115,3 +116,13 @@ def test_medians_of_a_neighbourhood_equal_a_plain_loop():
     for i, d in enumerate(day):
         near = series.new_cases[abs(day - d) <= 28]
         assert (got.median_cases[i], got.mad[i]) == (near.median(), (near - near.median()).abs().median())
+
+
+def test_the_cleaned_layer_is_shuffled_into_as_many_partitions_as_its_rows_need(spark, tmp_path, monkeypatch):
+    seen, setting = [], "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    monkeypatch.setattr(session, "PARTITION_ROWS", 1)
+    monkeypatch.setattr(warehouse_jobs, "_staged", lambda spark, df, path: seen.append(int(spark.conf.get(setting))))
+    rows = spark.range(50).selectExpr("id AS record_id", *[f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in RAW_SCHEMA.fields if f.name != "record_id"])
+    warehouse_jobs.clean_layer(rows, str(tmp_path))
+    assert seen == [51, 51] and spark.conf.get(setting) == before
